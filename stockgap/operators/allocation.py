@@ -32,13 +32,14 @@ KIND_ORDER = {"unmatched": 0, "stock": 1, "residual": 2}
 
 
 def allocate(failures: DataFrame, area_stock: DataFrame,
-             rules: AttributionRules = DEFAULT_RULES) -> DataFrame:
+             rules: AttributionRules = DEFAULT_RULES, keep_shortfall: bool = False) -> DataFrame:
     """Allocation rows for every failure row, including rows with nothing remaining.
 
     ``failures``: snapshot_day, dlv_type, material, shortfall.
     ``area_stock``: snapshot_day, dlv_type, material, area, area_rank, avail.
     Returns the columns of ``ALLOCATION_COLUMNS``; ``kind`` is ``unmatched`` (no
     area stock), ``stock`` (one row per area) or ``residual`` (the uncovered rest).
+    ``keep_shortfall`` carries the material's ``shortfall`` on every row.
     """
     joined = failures.join(area_stock, KEYS, "left")
     w = Window.partitionBy(*KEYS).orderBy("area_rank")
@@ -73,8 +74,9 @@ def allocate(failures: DataFrame, area_stock: DataFrame,
     rows = F.when(~matched, F.array(unmatched_row)).otherwise(
         F.when(F.col("_last") & (F.col("_excess") > 0), F.array(stock_row, residual_row))
         .otherwise(F.array(stock_row)))
-    return (step3.select(*KEYS, F.inline(rows))
-            .select(*ALLOCATION_COLUMNS))
+    extra = ["shortfall"] if keep_shortfall else []
+    return (step3.select(*KEYS, *extra, F.inline(rows))
+            .select(*ALLOCATION_COLUMNS, *extra))
 
 
 def allocation_detail(allocation: DataFrame) -> DataFrame:
