@@ -47,18 +47,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return sc.getCheckpointDir() or fallback
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder.
-
-    Local sessions without ``spark.checkpoint.dir`` get a new local temporary
-    folder; cluster sessions must name a shared one.
-    """
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; local sessions naming none get a temporary one."""
     import tempfile
-    import uuid
 
     sc = spark.sparkContext
     fallback = None
     if sc.master.startswith("local") and not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
         fallback = tempfile.mkdtemp(prefix="stockgap-checkpoints-")
-    root = checkpoint_dir(spark, fallback)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return checkpoint_dir(spark, fallback)
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    import uuid
+
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
