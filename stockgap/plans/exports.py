@@ -57,13 +57,16 @@ def snapshot_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.snapshot_gate(_lines(spark, tables_dir))
 
 
-def feeds_from_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def feeds_from_exports(lines: DataFrame, files: DataFrame | None = None
+                       ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Gate-passing demand, despatch and stock parsed from report lines, plus the gate.
 
-    The parsed feeds take the history tables' shapes; columns the exports do
-    not carry (item numbers, document numbers, timestamps) are null.
+    ``files`` (file_name, feed) is the export file listing the gate counts,
+    by default the files the lines come from. The parsed feeds take the
+    history tables' shapes; columns the exports do not carry (item numbers,
+    document numbers, timestamps) are null.
     """
-    gate = exports.snapshot_gate(lines)
+    gate = exports.snapshot_gate(files if files is not None else lines)
     ok_days = gate.where(F.col("day_ok")).select("snapshot_day").distinct()
 
     def passing(df: DataFrame) -> DataFrame:
@@ -82,9 +85,10 @@ def feeds_from_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     return demand, despatch, stock, gate
 
 
-def daily_outputs(lines: DataFrame, exclusions: DataFrame, rules: AttributionRules = DEFAULT_RULES):
+def daily_outputs(lines: DataFrame, exclusions: DataFrame, rules: AttributionRules = DEFAULT_RULES,
+                  files: DataFrame | None = None):
     """Failures, full allocation and area summary of every gate-passing export day."""
-    demand, despatch, stock, gate = feeds_from_exports(lines)
+    demand, despatch, stock, gate = feeds_from_exports(lines, files)
     failures = Reconciliation(demand, despatch, exclusions).failures(rules.reported_types)
     alloc = allocate(failures, area_stock(stock, rules), rules)
     return failures, alloc, area_summary(alloc), gate

@@ -21,7 +21,7 @@ from stockgap.rules import DEFAULT_RULES
 from stockgap.session import work_folder
 from stockgap.sinks import files
 from stockgap.sinks.history import read_days, write_days
-from stockgap.sources.report_files import read_report_files
+from stockgap.sources.report_files import list_export_files, read_report_files
 from stockgap.sources.tables import Feeds, read_exclusions
 from stockgap.streaming.jobs import FAILURES_SCHEMA
 
@@ -41,7 +41,8 @@ def run_daily(spark: SparkSession, export_dir: str, exclusions_dir: str, out_dir
     run status: snapshot_day, status.
     """
     lines = read_report_files(spark, export_dir)
-    fails, alloc, summary, gate = daily_outputs(lines, read_exclusions(spark, exclusions_dir))
+    fails, alloc, summary, gate = daily_outputs(lines, read_exclusions(spark, exclusions_dir),
+                                                files=list_export_files(spark, export_dir))
     status = (gate.groupBy("snapshot_day").agg(F.min("day_ok").alias("ok"))
               .select("snapshot_day", F.when(F.col("ok"), "ok").otherwise("failed").alias("status")))
     failed = [r[0] for r in status.where(F.col("status") == "failed").collect()]

@@ -187,7 +187,10 @@ FEEDS = ("demand", "despatch", "stock")
 
 
 def snapshot_gate(lines: DataFrame, feeds=FEEDS) -> DataFrame:
-    """Per export day and feed: number of report files, and whether the day may run."""
+    """Per export day and feed: number of report files, and whether the day may run.
+
+    ``lines`` needs only ``file_name`` and ``feed``: report lines, or a file listing.
+    """
     files = (lines.select("file_name", "feed").distinct()
              .withColumn("snapshot_day", file_day())
              .where(F.col("snapshot_day").isNotNull()))

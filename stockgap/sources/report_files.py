@@ -17,6 +17,31 @@ from pyspark.sql import functions as F
 FEED_FOLDERS = {"Demand": "demand", "Despatch": "despatch", "Stock": "stock"}
 
 
+def _relative(path_col):
+    return F.regexp_extract(path_col, r"([^/]+/[^/]+)$", 1)
+
+
+def _feed_of(rel):
+    folder = F.regexp_extract(rel, r"^([^/]+)/", 1)
+    lookup = F.create_map(*[x for k, v in FEED_FOLDERS.items() for x in (F.lit(k), F.lit(v))])
+    return F.element_at(lookup, folder)
+
+
+def list_export_files(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every export file (file_name, feed), empty files included; contents are not read.
+
+    Scans skip zero-length files, so the listing comes from the file index:
+    a list of paths, one per export file.
+    """
+    root = export_dir.rstrip("/")
+    paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(root).inputFiles())
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    rel = _relative(F.col("path"))
+    return (listing.select(rel.alias("file_name"), _feed_of(rel).alias("feed"))
+            .where(F.col("feed").isNotNull()))
+
+
 def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF-16") -> DataFrame:
     """Report lines (file_name, feed, line_no, text) of every export under ``export_dir``.
 
@@ -27,10 +52,8 @@ def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF
     root = export_dir.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "content"))
-    rel = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
-    folder = F.regexp_extract(rel, r"^([^/]+)/", 1)
-    feed = F.element_at(F.create_map(*[x for k, v in FEED_FOLDERS.items() for x in (F.lit(k), F.lit(v))]),
-                        folder)
+    rel = _relative(F.col("path"))
+    feed = _feed_of(rel)
     text = F.decode(F.col("content"), encoding)
     parts = F.split(text, r"\r\n|\n|\r", -1)
     lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)

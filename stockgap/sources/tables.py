@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -93,6 +94,21 @@ def read_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], EXCLUSIONS_SCHEMA)
 
 
+def read_exclusions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept exclusions CSV without header: the first field of each line is the entry.
+
+    A missing file means no store is excluded.
+    """
+    try:
+        raw = spark.read.option("header", False).csv(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], EXCLUSIONS_SCHEMA)
+    first = raw.columns[0]
+    return raw.select(raw[first].alias("entry"), F.lit(None).cast("string").alias("note"))
+
+
 class Feeds:
     """The four history tables of one tables folder, read lazily."""
 

@@ -110,3 +110,44 @@ def test_history_upsert_order_and_reruns(spark, scratch):
     runs.upsert_failures(fails.limit(0), history, spark.createDataFrame([(days[3],)], "snapshot_day date"))
     left = runs.read_failures_history(spark, history).where(F.col("snapshot_day") == days[3]).count()
     assert left == 0
+
+
+def test_line_and_stage_exports(spark, scratch):
+    from stockgap.operators.stock import area_stock, stock_rows_by_type
+    from stockgap.plans import lines
+    src = tables(TABLES)
+    failed = lines.failure_line_export(spark, src)
+    files.write_failure_lines(failed, f"{scratch}/lines")
+    whole = spark.read.option("header", True).csv(f"{scratch}/lines/all")
+    assert whole.columns[:8] == files.FAILURE_LINE_COLUMNS
+    assert whole.count() == failed.count()
+    zlfa = spark.read.option("header", True).csv(f"{scratch}/lines/zlfa")
+    assert zlfa.count() == failed.where(F.col("dlv_type") == "ZLFA").count()
+    stock = Feeds(spark, src).stock
+    rows = stock_rows_by_type(stock).drop("taken_at")
+    files.write_stage_export(rows, area_stock(stock), f"{scratch}/stage")
+    assert spark.read.option("header", True).csv(f"{scratch}/stage/area_totals").count() == area_stock(stock).count()
+    assert spark.read.option("header", True).csv(f"{scratch}/stage/stock_rows").count() == rows.count()
+
+
+def test_exclusions_csv(spark, scratch):
+    from stockgap.operators.reconcile import excluded_stores
+    from stockgap.sources.tables import read_exclusions_csv
+    path = f"{scratch}/exclusions.csv"
+    with open(path, "w") as fh:
+        # Hand-typed list, made up for the test: a header word, a blank line, padding, a note.
+        fh.write("Store\n\n 331466\n638563,new store stock build\n")
+    stores = sorted(r[0] for r in excluded_stores(read_exclusions_csv(spark, path)).collect())
+    assert stores == [331466, 638563]
+    assert read_exclusions_csv(spark, f"{scratch}/absent.csv").count() == 0
+
+
+def test_gate_counts_empty_export_files(spark, scratch):
+    from stockgap.sources.exports import snapshot_gate
+    from stockgap.sources.report_files import list_export_files
+    src = tables(TABLES)
+    _stage_exports(src, f"{scratch}/exports")
+    open(f"{scratch}/exports/Stock/stock_20261202_empty.txt", "w").close()
+    gate = {(str(r[0]), r[1]): (r[2], r[4]) for r in snapshot_gate(list_export_files(spark, f"{scratch}/exports")).collect()}
+    assert gate[("2026-12-02", "stock")] == (2, False)
+    assert gate[("2026-12-01", "stock")] == (1, True)
