@@ -4,13 +4,13 @@ Warehouse exports are UTF-16 text (usually little-endian with a byte-order
 mark and CRLF line ends) under one folder per feed: ``Demand/``,
 ``Despatch/`` and ``Stock/``. Every file becomes one row per line with its
 zero-based position, blank lines counted, so header, footer and page-break
-rules can work by position. A file is decoded whole inside one task (exports
-are bounded report files), and files are spread over tasks.
+rules can work by position. Files are read in splits like any text file; no
+file is ever gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Feed folder name -> feed.
@@ -42,22 +42,32 @@ def list_export_files(spark: SparkSession, export_dir: str) -> DataFrame:
             .where(F.col("feed").isNotNull()))
 
 
-def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF-16") -> DataFrame:
+def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF-16LE",
+                      line_sep: str = "\r\n") -> DataFrame:
     """Report lines (file_name, feed, line_no, text) of every export under ``export_dir``.
 
-    ``file_name`` is the path relative to ``export_dir`` (``Demand/demand_20261201.txt``).
-    ``UTF-16`` honours the byte-order mark; a final line terminator does not
-    start an extra empty line.
+    Files are read as text split on the encoded line separator, so a large
+    export is read by many tasks. Line numbers come from per-split line
+    counts: within a split, lines keep their read order; each split is offset
+    by the lines of the file's earlier splits (a running sum over the
+    file's splits, a few rows per file). A leading byte-order mark is dropped.
+    ``file_name`` is the path relative to ``export_dir``
+    (``Demand/demand_20261201.txt``).
     """
     root = export_dir.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "content"))
-    rel = _relative(F.col("path"))
-    feed = _feed_of(rel)
-    text = F.decode(F.col("content"), encoding)
-    parts = F.split(text, r"\r\n|\n|\r", -1)
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select(rel.alias("file_name"), feed.alias("feed"), lines.alias("_lines"))
-            .where(F.col("feed").isNotNull())
-            .select("file_name", "feed", F.posexplode("_lines").alias("line_no", "text"))
-            .withColumn("line_no", F.col("line_no").cast("int")))
+    raw = (spark.read.option("encoding", encoding).option("lineSep", line_sep)
+           .option("recursiveFileLookup", "true").text(root)
+           .select(F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"),
+                   F.decode(F.col("value").cast("binary"), encoding).alias("_text")))
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = raw.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
+    line_no = (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int")
+    rel = _relative(F.col("_path"))
+    text = F.when(line_no == 0, F.regexp_replace(F.col("_text"), "^\ufeff", "")).otherwise(F.col("_text"))
+    return (numbered.select(rel.alias("file_name"), _feed_of(rel).alias("feed"), line_no.alias("line_no"),
+                            text.alias("text"))
+            .where(F.col("feed").isNotNull()))

@@ -32,9 +32,16 @@ def _stage_exports(tables_dir: str, export_dir: str) -> None:
 def test_utf16_exports_round_trip(spark, scratch):
     src = tables(TABLES)
     _stage_exports(src, f"{scratch}/exports")
-    got = read_report_files(spark, f"{scratch}/exports")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")  # many splits per file
+    try:
+        got = read_report_files(spark, f"{scratch}/exports")
+        assert got.rdd.getNumPartitions() > 10
+        rows = spark_rows(got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     expected = Feeds(spark, src).report_lines.distinct()
-    assert_same_rows(spark_rows(got), spark_rows(expected), "report files")
+    assert_same_rows(rows, spark_rows(expected), "report files")
 
 
 def test_daily_run_from_export_folder(spark, scratch):
