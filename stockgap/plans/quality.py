@@ -26,6 +26,7 @@ from stockgap.functions.columns import (
 from stockgap.operators.joins import bounded_broadcast, join_lookup
 from stockgap.operators.reconcile import (
     USABLE_REQUIRED,
+    Reconciliation,
     clean_demand,
     complete_postings,
     excluded_stores,
@@ -38,7 +39,6 @@ from stockgap.operators.stock import (
     typed_stock,
     with_avail,
 )
-from stockgap.plans.daily import reconciliation
 from stockgap.rules import DEFAULT_RULES
 from stockgap.sources.tables import Feeds
 
@@ -159,25 +159,25 @@ STAGES = ["demand_raw", "demand_included", "demand_usable", "despatch_raw", "des
           "area_stock"]
 
 
-def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows after each read and cleaning stage, per demand day, as an audit table."""
-    feeds = Feeds(spark, tables_dir)
-    rec = reconciliation(spark, tables_dir)
+def stage_counts(demand: DataFrame, despatch: DataFrame, stock: DataFrame,
+                 exclusions: DataFrame) -> DataFrame:
+    """Rows after each read and cleaning stage, per demand day (snapshot_day, stage, n_rows)."""
+    rec = Reconciliation(demand, despatch, exclusions)
     rules = DEFAULT_RULES
 
-    flagged = clean_demand(feeds.demand).join(
-        bounded_broadcast(excluded_stores(feeds.exclusions).withColumn("_excluded", F.lit(True))),
+    flagged = clean_demand(demand).join(
+        bounded_broadcast(excluded_stores(exclusions).withColumn("_excluded", F.lit(True))),
         "ship_to", "left")
     included = F.col("_excluded").isNull()
     usable = reduce(lambda a, c: a & F.col(c).isNotNull(), USABLE_REQUIRED, included)
-    demand = flagged.groupBy("snapshot_day").agg(
+    demand_counts = flagged.groupBy("snapshot_day").agg(
         F.count(F.lit(1)).alias("demand_raw"),
         F.count(F.when(included, F.lit(1))).alias("demand_included"),
         F.count(F.when(usable, F.lit(1))).alias("demand_usable"))
 
-    despatch = feeds.despatch.withColumn("material", strip_leading("material"))
+    stripped = despatch.withColumn("material", strip_leading("material"))
     complete = F.col("reference").isNotNull() & F.col("material").isNotNull() & F.col("quantity").isNotNull()
-    desp = despatch.groupBy("snapshot_day").agg(
+    desp = stripped.groupBy("snapshot_day").agg(
         F.count(F.lit(1)).alias("despatch_raw"),
         F.count(F.when(complete, F.lit(1))).alias("despatch_complete"))
     distinct = rec.postings.groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("despatch_distinct"))
@@ -187,23 +187,21 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("diff") != 0, n).otherwise(0)).alias("failure_lines"))
     failures = rec.failures().groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("failures"))
 
-    stock = with_avail(feeds.stock)
+    parsed = with_avail(stock)
     s_complete = reduce(lambda a, c: a & F.col(c).isNotNull(), STOCK_REQUIRED, F.lit(True))
     s_nonzero = s_complete & ~F.col("avail").eqNullSafe(0)
     s_types = s_nonzero & ~F.col("storage_type").isin(*rules.excluded_types)
-    stock_counts = stock.groupBy("snapshot_day").agg(
+    stock_counts = parsed.groupBy("snapshot_day").agg(
         F.count(F.lit(1)).alias("stock_raw"),
         F.count(F.when(s_complete, F.lit(1))).alias("stock_complete"),
         F.count(F.when(s_nonzero, F.lit(1))).alias("stock_nonzero"),
         F.count(F.when(s_types, F.lit(1))).alias("stock_types"),
         F.count(F.when(s_types & bin_kept("ZLFA", rules), F.lit(1))).alias("stock_bins_zlfa"),
         F.count(F.when(s_types & bin_kept("ZLFS", rules), F.lit(1))).alias("stock_bins_zlfs"))
-    areas = area_stock(feeds.stock, rules).groupBy("snapshot_day").agg(
-        F.count(F.lit(1)).alias("area_stock"))
+    areas = area_stock(stock, rules).groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("area_stock"))
 
-    days = feeds.demand.select("snapshot_day").distinct()
-    wide = days
-    for part in (demand, desp, distinct, joined, failures, stock_counts, areas):
+    wide = demand.select("snapshot_day").distinct()
+    for part in (demand_counts, desp, distinct, joined, failures, stock_counts, areas):
         wide = wide.join(part, "snapshot_day", "left")
     stack = F.inline(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("n_rows"))
@@ -211,6 +209,12 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select("snapshot_day", stack)
 
 
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows after each read and cleaning stage, per demand day, as an audit table."""
+    feeds = Feeds(spark, tables_dir)
+    return stage_counts(feeds.demand, feeds.despatch, feeds.stock, feeds.exclusions)
+
+
 def negative_stock_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete, non-zero stock rows with negative quantity (types and bins not excluded)."""
     rows = nonzero_stock(Feeds(spark, tables_dir).stock).where(F.col("avail") < 0)

@@ -16,7 +16,8 @@ from stockgap.operators.report import area_summary
 from stockgap.plans.attribution import backfill_summary
 from stockgap.plans.backfill_schema import RUN_SUMMARY_SCHEMA
 from stockgap.plans.daily import allocation, failures
-from stockgap.plans.exports import daily_outputs
+from stockgap.plans.exports import daily_outputs, feeds_from_exports
+from stockgap.plans.quality import stage_counts
 from stockgap.rules import DEFAULT_RULES
 from stockgap.session import work_folder
 from stockgap.sinks import files
@@ -31,18 +32,22 @@ class GateError(RuntimeError):
 
 
 def run_daily(spark: SparkSession, export_dir: str, exclusions_dir: str, out_dir: str,
-              strict: bool = False) -> DataFrame:
+              strict: bool = False, stage_export: bool = False) -> DataFrame:
     """Gate, parse, reconcile, attribute and write the outputs of every export day.
 
     ``export_dir`` holds the raw ``Demand/``, ``Despatch/`` and ``Stock/``
     exports; ``exclusions_dir`` the folder with the ``store_exclusions`` table.
     Days failing the gate write nothing and are reported with status
-    ``failed`` (or raise ``GateError`` when ``strict``). Returns the per-day
-    run status: snapshot_day, status.
+    ``failed`` (or raise ``GateError`` when ``strict``). The stage row counts
+    are written next to the outputs, and with ``stage_export`` the filtered
+    stock rows and area totals too. Returns the per-day run status:
+    snapshot_day, status.
     """
     lines = read_report_files(spark, export_dir)
-    fails, alloc, summary, gate = daily_outputs(lines, read_exclusions(spark, exclusions_dir),
-                                                files=list_export_files(spark, export_dir))
+    listing = list_export_files(spark, export_dir)
+    exclusions = read_exclusions(spark, exclusions_dir)
+    fails, alloc, summary, gate = daily_outputs(lines, exclusions, files=listing)
+    demand, despatch, stock, _ = feeds_from_exports(lines, listing)
     status = (gate.groupBy("snapshot_day").agg(F.min("day_ok").alias("ok"))
               .select("snapshot_day", F.when(F.col("ok"), "ok").otherwise("failed").alias("status")))
     failed = [r[0] for r in status.where(F.col("status") == "failed").collect()]
@@ -51,6 +56,12 @@ def run_daily(spark: SparkSession, export_dir: str, exclusions_dir: str, out_dir
     files.write_failures(fails, f"{out_dir}/failures")
     files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail")
     files.write_area_summary(summary, f"{out_dir}/area_summary")
+    files.write_report(stage_counts(demand, despatch, stock, exclusions), f"{out_dir}/stage_row_counts",
+                       ["stage"], partition_by=("snapshot_day",))
+    if stage_export:
+        from stockgap.operators.stock import area_stock, stock_rows_by_type
+        files.write_stage_export(stock_rows_by_type(stock).drop("taken_at"), area_stock(stock),
+                                 f"{out_dir}/stage_export")
     return status
 
 
@@ -97,6 +108,8 @@ def run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, days=None,
     write_days(alloc, f"{out_dir}/allocation", day_frame, by, types)
     write_days(allocation_detail(alloc), f"{out_dir}/allocation_detail", day_frame, by, types)
     write_days(area_summary(alloc), f"{out_dir}/area_summary", day_frame, by, types)
+    counts = stage_counts(feeds.demand, feeds.despatch, feeds.stock, feeds.exclusions)
+    write_days(only(counts), f"{out_dir}/stage_row_counts", day_frame)
     write_days(only(backfill_summary(spark, tables_dir)), f"{out_dir}/{RUN_LOG}", day_frame)
     return committed_days(spark, out_dir)
 

@@ -2,8 +2,11 @@
 
 Each output is written partitioned by ``snapshot_day`` and ``dlv_type`` with
 dynamic partition overwrite, so a rerun of a day replaces that day's files and
-leaves every other day alone. Rows of one (day, type) are routed to one task
-and sorted there, giving one file per partition in report order.
+leaves every other day alone. Rows are range-partitioned on the partition
+columns and the report's sort keys and sorted within each task, so a (day,
+type) folder holds one file when small, several when large, and reading its
+part files in name order gives the rows in report order. No (day, type) is
+ever forced through a single task.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ FAILURE_LINE_COLUMNS = ["delivery", "dlv_type", "ship_to", "material", "dlv_qty"
 
 def write_report(df: DataFrame, path: str, order: list, partition_by=("snapshot_day", "dlv_type"),
                  fmt: str = "csv") -> None:
-    """Write ``df`` as one file per partition, rows sorted by ``order``."""
-    writer = (df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order)
+    """Write ``df`` per partition folder, part files in ``order`` (see the module note)."""
+    keys = [*partition_by, *order]
+    writer = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by))
     if fmt == "csv":
@@ -30,7 +34,7 @@ def write_report(df: DataFrame, path: str, order: list, partition_by=("snapshot_
 
 
 def write_failures(failures: DataFrame, path: str) -> None:
-    """The failures hand-off: one CSV per day and delivery type, in material order."""
+    """The failures hand-off: CSV per day and delivery type, in material order."""
     write_report(failures.select("snapshot_day", "dlv_type", "material", "shortfall"), path, ["material"])
 
 

@@ -57,12 +57,14 @@ def test_daily_run_from_export_folder(spark, scratch):
                          F.col("net").cast("decimal(18,3)"), F.col("share_pct").cast("double"),
                          "label", "percent_label")
     assert_same_rows(spark_rows(got), spark_rows(expected), "area summary files")
-    # One failures file per day and type, in material order.
-    for part in glob.glob(f"{out}/failures/snapshot_day=*/dlv_type=*"):
-        csvs = glob.glob(f"{part}/*.csv")
-        assert len(csvs) == 1
-        with open(csvs[0]) as fh:
-            mats = [line.split(",")[0] for line in fh.read().splitlines()[1:]]
+    # Per day and type, part files in name order hold the materials in order.
+    folders = glob.glob(f"{out}/failures/snapshot_day=*/dlv_type=*")
+    assert folders
+    for part in folders:
+        mats = []
+        for csv in sorted(glob.glob(f"{part}/*.csv")):
+            with open(csv) as fh:
+                mats += [line.split(",")[0] for line in fh.read().splitlines()[1:]]
         assert mats == sorted(mats, key=lambda m: m.encode())
     day, dlv_type = "2026-12-01", "ZLFA"
     handoff = files.read_failures(spark, f"{out}/failures", day, dlv_type)
