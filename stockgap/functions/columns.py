@@ -71,26 +71,35 @@ def utc_hour(ts: str | Column) -> Column:
     return F.floor(micros / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
-def storage_area(storage_type: str | Column, rules: AttributionRules) -> Column:
-    """Area of a storage type (exact, case-sensitive); null when unmapped."""
-    c = F.col(storage_type) if isinstance(storage_type, str) else storage_type
-    expr = None
-    for area, types in rules.area_types:
-        if not types:
-            continue
-        cond = c.isin(*types)
-        expr = F.when(cond, F.lit(area)) if expr is None else expr.when(cond, F.lit(area))
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
-def area_rank(area: str | Column, rules: AttributionRules) -> Column:
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_in(column: str, values) -> str:
+    """``column IN (...)`` as Spark SQL text; an empty list is false."""
+    values = list(values)
+    if not values:
+        return "false"
+    return f"`{column}` IN ({', '.join(sql_string(v) for v in values)})"
+
+
+def storage_area(storage_type: str, rules: AttributionRules) -> Column:
+    """Area of a storage type (exact, case-sensitive); null when unmapped.
+
+    Built as one SQL expression so the rule tables cost one call to the JVM.
+    """
+    branches = [f"WHEN {sql_in(storage_type, types)} THEN {sql_string(area)}"
+                for area, types in rules.area_types if types]
+    if not branches:
+        return F.lit(None).cast("string")
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def area_rank(area: str, rules: AttributionRules) -> Column:
     """Priority rank of an area; the no-stock area ranks last."""
-    c = F.col(area) if isinstance(area, str) else area
-    expr = None
-    for name, rank in rules.area_rank().items():
-        cond = c == F.lit(name)
-        expr = F.when(cond, F.lit(rank)) if expr is None else expr.when(cond, F.lit(rank))
-    return expr.cast("int")
+    branches = [f"WHEN {sql_string(name)} THEN {rank}" for name, rank in rules.area_rank().items()]
+    return F.expr(f"CAST(CASE `{area}` {' '.join(branches)} END AS INT)")
 
 
 def area_label(area: str | Column, net: str | Column) -> Column:

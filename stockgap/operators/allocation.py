@@ -47,14 +47,13 @@ def allocate(failures: DataFrame, area_stock: DataFrame,
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
     demand = F.col("shortfall").cast(QTY)
-    step1 = (joined
-             .withColumn("_cum", F.sum("avail").over(upto))
-             .withColumn("_last", F.lead("area_rank").over(w).isNull()))
+    step1 = joined.withColumns({"_cum": F.sum("avail").over(upto),
+                                "_last": F.lead("area_rank").over(w).isNull()})
     step2 = step1.withColumn("_peak", F.max("_cum").over(before))
-    remaining = F.greatest(demand, F.col("_peak")) - (F.col("_cum") - F.col("avail"))
-    step3 = (step2.withColumn("_remaining", remaining.cast(QTY))
-             .withColumn("_net", F.least(F.col("_remaining"), F.col("avail")).cast(QTY))
-             .withColumn("_excess", (F.col("_remaining") - F.col("avail")).cast(QTY)))
+    remaining = (F.greatest(demand, F.col("_peak")) - (F.col("_cum") - F.col("avail"))).cast(QTY)
+    step3 = step2.withColumns({"_remaining": remaining,
+                               "_net": F.least(remaining, F.col("avail")).cast(QTY),
+                               "_excess": (remaining - F.col("avail")).cast(QTY)})
 
     matched = F.col("area").isNotNull()
     null_qty = F.lit(None).cast(QTY)

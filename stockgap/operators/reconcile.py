@@ -24,6 +24,7 @@ multiplies by the weight, and line-level outputs expand it again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,21 +47,33 @@ def excluded_stores(exclusions: DataFrame) -> DataFrame:
 
 def clean_demand(demand: DataFrame) -> DataFrame:
     """Demand lines with leading spaces removed from delivery type and material."""
-    return (demand.withColumn("dlv_type", strip_leading("dlv_type"))
-            .withColumn("material", strip_leading("material")))
+    return demand.withColumns({"dlv_type": strip_leading("dlv_type"), "material": strip_leading("material")})
+
+
+def exclude_stores(demand: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Demand of stores not on the exclusions list (null stores kept).
+
+    The list is broadcast when its raw row count proves it small.
+    """
+    return join_lookup(demand, excluded_stores(exclusions), "ship_to", "left_anti", bound=exclusions)
 
 
 def included_demand(demand: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Cleaned demand of stores not on the exclusions list (null stores kept)."""
-    return join_lookup(clean_demand(demand), excluded_stores(exclusions), "ship_to", "left_anti")
+    return exclude_stores(clean_demand(demand), exclusions)
+
+
+def all_present(columns) -> Column:
+    """True when none of ``columns`` is null."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return cond
 
 
 def usable_lines(demand: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Demand lines that take part in the reconciliation, one row per exported line."""
-    cleaned = clean_demand(demand)
-    for c in USABLE_REQUIRED:
-        cleaned = cleaned.where(F.col(c).isNotNull())
-    return join_lookup(cleaned, excluded_stores(exclusions), "ship_to", "left_anti")
+    return exclude_stores(clean_demand(demand).where(all_present(USABLE_REQUIRED)), exclusions)
 
 
 def weighted_lines(usable: DataFrame) -> DataFrame:
@@ -75,8 +88,7 @@ def weighted_lines(usable: DataFrame) -> DataFrame:
 def complete_postings(despatch: DataFrame) -> DataFrame:
     """Postings with material stripped and reference, material and quantity present."""
     return (despatch.withColumn("material", strip_leading("material"))
-            .where(F.col("reference").isNotNull() & F.col("material").isNotNull()
-                   & F.col("quantity").isNotNull()))
+            .where(all_present(["reference", "material", "quantity"])))
 
 
 def distinct_postings(despatch: DataFrame) -> DataFrame:
@@ -90,13 +102,14 @@ def join_postings(lines: DataFrame, postings: DataFrame) -> DataFrame:
     Adds ``quantity`` (null when unmatched), ``diff`` and ``match`` (``both`` or
     ``left_only``). Works on weighted or unweighted lines alike.
     """
-    right = (postings.withColumnRenamed("reference", "delivery")
-             .withColumn("_posted", F.lit(True)))
+    right = postings.select("snapshot_day", F.col("reference").alias("delivery"), "material", "quantity",
+                            F.lit(True).alias("_posted"))
     joined = lines.join(right, ["snapshot_day", "delivery", "material"], "left")
-    return (joined
-            .withColumn("diff", F.col("dlv_qty") + F.coalesce(F.col("quantity"), F.lit(0)))
-            .withColumn("match", F.when(F.col("_posted"), F.lit("both")).otherwise(F.lit("left_only")))
-            .drop("_posted"))
+    keep = [c for c in joined.columns if c != "_posted"]
+    return joined.select(
+        *keep,
+        (F.col("dlv_qty") + F.coalesce(F.col("quantity"), F.lit(0))).alias("diff"),
+        F.when(F.col("_posted"), F.lit("both")).otherwise(F.lit("left_only")).alias("match"))
 
 
 def expand_copies(df: DataFrame, weight: str = "n_copies") -> DataFrame:
@@ -121,26 +134,29 @@ def shortfall_by_material(joined: DataFrame, dlv_types=DEFAULT_REPORTED_TYPES,
 
 @dataclass
 class Reconciliation:
-    """The stages of one reconciliation, built lazily from the three feeds."""
+    """The stages of one reconciliation, built lazily from the three feeds.
+
+    Each stage is built once per object, so the stages share one plan prefix.
+    """
 
     demand: DataFrame
     despatch: DataFrame
     exclusions: DataFrame
 
-    @property
+    @cached_property
     def usable(self) -> DataFrame:
         return usable_lines(self.demand, self.exclusions)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         """Usable lines, exact repeats collapsed (``n_copies``)."""
         return weighted_lines(self.usable)
 
-    @property
+    @cached_property
     def postings(self) -> DataFrame:
         return distinct_postings(self.despatch)
 
-    @property
+    @cached_property
     def joined(self) -> DataFrame:
         """Joined lines, weighted by ``n_copies``."""
         return join_postings(self.lines, self.postings)

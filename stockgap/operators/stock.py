@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockgap.functions.columns import QTY, area_rank, parse_quantity, storage_area, strip_leading
+from stockgap.functions.columns import QTY, area_rank, parse_quantity, sql_in, storage_area, strip_leading
+from stockgap.operators.reconcile import all_present
 from stockgap.rules import DEFAULT_RULES, AttributionRules
 
 STOCK_REQUIRED = ["material", "sloc", "storage_type", "storage_bin", "avail_raw", "last_placement"]
@@ -25,16 +26,12 @@ STOCK_REQUIRED = ["material", "sloc", "storage_type", "storage_bin", "avail_raw"
 
 def with_avail(stock: DataFrame) -> DataFrame:
     """Stock rows with material stripped and ``avail`` parsed from ``avail_raw``."""
-    return (stock.withColumn("material", strip_leading("material"))
-            .withColumn("avail", parse_quantity("avail_raw")))
+    return stock.withColumns({"material": strip_leading("material"), "avail": parse_quantity("avail_raw")})
 
 
 def complete_stock(stock: DataFrame) -> DataFrame:
     """Rows with none of the six report columns null, ``avail`` parsed."""
-    df = with_avail(stock)
-    for c in STOCK_REQUIRED:
-        df = df.where(F.col(c).isNotNull())
-    return df
+    return with_avail(stock).where(all_present(STOCK_REQUIRED))
 
 
 def nonzero_stock(stock: DataFrame) -> DataFrame:
@@ -45,21 +42,22 @@ def nonzero_stock(stock: DataFrame) -> DataFrame:
 def typed_stock(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> DataFrame:
     """Non-zero rows of storage types that count, with their ``area`` (null if unmapped)."""
     return (nonzero_stock(stock)
-            .where(~F.col("storage_type").isin(*rules.excluded_types))
+            .where(F.expr(f"NOT {sql_in('storage_type', rules.excluded_types)}"))
             .withColumn("area", storage_area("storage_type", rules)))
 
 
 def bin_kept(dlv_type: str, rules: AttributionRules):
     """True when a row's bin counts for ``dlv_type``."""
     bins = rules.bins_for(dlv_type)
-    return ~F.col("storage_bin").isin(*bins) if bins else F.lit(True)
+    return F.expr(f"NOT {sql_in('storage_bin', bins)}") if bins else F.lit(True)
 
 
 def split_by_type(agg: DataFrame, keys: list[str], rules: AttributionRules,
                   value: str = "avail") -> DataFrame:
     """Turn per-type columns ``{value}_{t}`` / ``n_{t}`` into one row per delivery type.
 
-    Types with no contributing row (``n_{t} = 0``) produce no row.
+    Types with no contributing row (``n_{t} = 0``) produce no row. Columns:
+    ``keys``, dlv_type, ``value``, n_rows.
     """
     entries = [
         F.when(F.col(f"n_{t}") > 0, F.struct(
@@ -70,8 +68,7 @@ def split_by_type(agg: DataFrame, keys: list[str], rules: AttributionRules,
         for t in rules.reported_types
     ]
     exploded = agg.select(*keys, F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
-    return exploded.select("snapshot_day", "dlv_type", *[k for k in keys if k != "snapshot_day"],
-                           value, "n_rows")
+    return exploded
 
 
 def area_stock(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> DataFrame:
@@ -89,8 +86,8 @@ def area_stock(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> Dat
         aggs.append(F.count(F.when(keep, F.lit(1))).alias(f"n_{t}"))
     keys = ["snapshot_day", "material", "area"]
     per_type = split_by_type(mapped.groupBy(*keys).agg(*aggs), keys, rules)
-    return (per_type.withColumn("area_rank", area_rank("area", rules))
-            .select("snapshot_day", "dlv_type", "material", "area", "area_rank", "avail"))
+    return per_type.select("snapshot_day", "dlv_type", "material", "area",
+                           area_rank("area", rules).alias("area_rank"), "avail")
 
 
 def stock_rows_by_type(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> DataFrame:

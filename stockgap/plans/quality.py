@@ -79,7 +79,7 @@ def excluded_store_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand removed by the exclusions list, per day and excluded store."""
     feeds = Feeds(spark, tables_dir)
     excluded = excluded_stores(feeds.exclusions)
-    hit = join_lookup(feeds.demand, excluded, "ship_to", "left_semi")
+    hit = join_lookup(feeds.demand, excluded, "ship_to", "left_semi", bound=feeds.exclusions)
     return hit.groupBy("snapshot_day", "ship_to").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("dlv_qty").alias("units"),
@@ -140,10 +140,10 @@ def exclusion_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(status == "valid", store_number("entry")).alias("ship_to"))
     valid = entries.where(F.col("status") == "valid")
     listed = valid.groupBy("ship_to").agg(F.count(F.lit(1)).alias("n_listed"))
-    stores = bounded_broadcast(valid.select("ship_to").distinct())
+    stores = bounded_broadcast(valid.select("ship_to").distinct(), bound=feeds.exclusions)
     demand_rows = (feeds.demand.join(stores, "ship_to", "left_semi")
                    .groupBy("ship_to").agg(F.count(F.lit(1)).alias("_rows")))
-    out = (entries.join(bounded_broadcast(listed), "ship_to", "left")
+    out = (entries.join(bounded_broadcast(listed, bound=feeds.exclusions), "ship_to", "left")
            .join(demand_rows, "ship_to", "left"))
     is_valid = F.col("status") == "valid"
     return out.select(
@@ -166,7 +166,7 @@ def stage_counts(demand: DataFrame, despatch: DataFrame, stock: DataFrame,
     rules = DEFAULT_RULES
 
     flagged = clean_demand(demand).join(
-        bounded_broadcast(excluded_stores(exclusions).withColumn("_excluded", F.lit(True))),
+        bounded_broadcast(excluded_stores(exclusions).withColumn("_excluded", F.lit(True)), bound=exclusions),
         "ship_to", "left")
     included = F.col("_excluded").isNull()
     usable = reduce(lambda a, c: a & F.col(c).isNotNull(), USABLE_REQUIRED, included)
