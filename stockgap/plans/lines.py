@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockgap.functions.columns import utc_date
 from stockgap.operators.outcomes import line_outcomes, top_k
 from stockgap.operators.reconcile import (
     complete_postings,
@@ -163,3 +164,30 @@ def top_short_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (ranked.join(positive, ["snapshot_day", "dlv_type"], "left")
             .select("snapshot_day", "dlv_type", F.col("rank").cast("int").alias("rank"), "material",
                     "shortfall", share.alias("share_pct")))
+
+
+def shortfall_after_late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily shortfall re-credited with postings reported in a later export.
+
+    A goods issue posted late in the evening is reported in the next day's
+    despatch export, so the day it belongs to counts its line as short. Per
+    reconcile_failures row: late_units = units sent (negated quantity) by the
+    distinct (mat_doc, doc_item) postings whose UTC posting date is the row's
+    day, reported in a later export, for a delivery and material of one of
+    the day's usable lines of that delivery type; adjusted_shortfall =
+    shortfall - late_units.
+    """
+    rec = reconciliation(spark, tables_dir)
+    posted = utc_date("posted_at")
+    late = (complete_postings(rec.despatch)
+            .where(posted < F.col("snapshot_day"))
+            .dropDuplicates(["mat_doc", "doc_item"])
+            .select(posted.alias("snapshot_day"), F.col("reference").alias("delivery"), "material", "quantity"))
+    line_keys = rec.usable.select("snapshot_day", "delivery", "material", "dlv_type").distinct()
+    credited = (late.join(line_keys, ["snapshot_day", "delivery", "material"])
+                .groupBy("snapshot_day", "dlv_type", "material")
+                .agg((-F.sum("quantity")).cast("bigint").alias("late_units")))
+    out = rec.failures().join(credited, ["snapshot_day", "dlv_type", "material"], "left")
+    late_units = F.coalesce(F.col("late_units"), F.lit(0)).cast("bigint")
+    return out.select("snapshot_day", "dlv_type", "material", "shortfall", late_units.alias("late_units"),
+                      (F.col("shortfall") - late_units).alias("adjusted_shortfall"))

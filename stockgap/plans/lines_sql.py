@@ -131,3 +131,24 @@ FROM (
   FROM failures
 ) WHERE rank <= 20
 """
+
+SHORTFALL_AFTER_LATE_POSTINGS_SQL = _WITH + """,
+late AS (
+  SELECT DISTINCT mat_doc, doc_item, CAST(timezone('UTC', posted_at) AS DATE) AS snapshot_day,
+         reference AS delivery, ltrim(material, ' ') AS material, quantity
+  FROM despatch_postings
+  WHERE reference IS NOT NULL AND material IS NOT NULL AND quantity IS NOT NULL
+    AND CAST(timezone('UTC', posted_at) AS DATE) < snapshot_day
+),
+credited AS (
+  SELECT l.snapshot_day, k.dlv_type, l.material, CAST(-sum(l.quantity) AS BIGINT) AS late_units
+  FROM late l
+  JOIN (SELECT DISTINCT snapshot_day, delivery, material, dlv_type FROM usable) k
+    USING (snapshot_day, delivery, material)
+  GROUP BY l.snapshot_day, k.dlv_type, l.material
+)
+SELECT f.snapshot_day, f.dlv_type, f.material, f.shortfall,
+       CAST(coalesce(c.late_units, 0) AS BIGINT) AS late_units,
+       f.shortfall - CAST(coalesce(c.late_units, 0) AS BIGINT) AS adjusted_shortfall
+FROM failures f LEFT JOIN credited c USING (snapshot_day, dlv_type, material)
+"""

@@ -20,6 +20,7 @@ CASES = [
     (lines.store_failure_rates, lines_sql.STORE_FAILURE_RATES_SQL),
     (lines.top_short_stores, lines_sql.TOP_SHORT_STORES_SQL),
     (lines.top_short_materials, lines_sql.TOP_SHORT_MATERIALS_SQL),
+    (lines.shortfall_after_late_postings, lines_sql.SHORTFALL_AFTER_LATE_POSTINGS_SQL),
     (quality.repeated_demand_lines, quality_sql.REPEATED_DEMAND_LINES_SQL),
     (quality.late_postings, quality_sql.LATE_POSTINGS_SQL),
     (quality.late_demand_lines, quality_sql.LATE_DEMAND_LINES_SQL),
