@@ -135,3 +135,45 @@ def failures_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = Feeds(spark, tables_dir).demand.select("snapshot_day").distinct()
     upsert_failures(failures(spark, tables_dir), history, days)
     return read_failures_history(spark, history)
+
+
+class MissingFeedError(RuntimeError):
+    """A day's demand or despatch export has no rows."""
+
+
+def run_reconcile_day(spark: SparkSession, tables_dir: str, day, out_dir: str) -> DataFrame:
+    """Step one of a day: reconcile and write the failures hand-off per delivery type.
+
+    Raises ``MissingFeedError`` when the day has no demand or no despatch rows.
+    A missing or empty exclusions list excludes no store. Returns the failures.
+    """
+    feeds = Feeds(spark, tables_dir)
+    on_day = F.col("snapshot_day") == F.lit(day).cast("date")
+    for name, df in (("demand", feeds.demand), ("despatch", feeds.despatch)):
+        if df.where(on_day).limit(1).count() == 0:
+            raise MissingFeedError(f"no {name} rows for {day}")
+    result = failures(spark, tables_dir).where(on_day)
+    files.write_failures(result, f"{out_dir}/failures")
+    return result
+
+
+def run_attribution_day(spark: SparkSession, tables_dir: str, day, out_dir: str,
+                        rules=DEFAULT_RULES) -> DataFrame:
+    """Step two of a day: read each type's failures hand-off, attribute, write detail and summary.
+
+    A missing hand-off raises (run step one first). Returns the area summary.
+    """
+    from stockgap.operators.allocation import allocate
+    from stockgap.operators.stock import area_stock
+
+    iso = str(day)
+    handoff = None
+    for t in rules.reported_types:
+        part = files.read_failures(spark, f"{out_dir}/failures", iso, t)
+        handoff = part if handoff is None else handoff.unionByName(part)
+    stock = Feeds(spark, tables_dir).stock.where(F.col("snapshot_day") == F.lit(iso).cast("date"))
+    alloc = allocate(handoff, area_stock(stock, rules), rules)
+    summary = area_summary(alloc)
+    files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail")
+    files.write_area_summary(summary, f"{out_dir}/area_summary")
+    return summary

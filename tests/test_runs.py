@@ -160,3 +160,26 @@ def test_gate_counts_empty_export_files(spark, scratch):
     gate = {(str(r[0]), r[1]): (r[2], r[4]) for r in snapshot_gate(list_export_files(spark, f"{scratch}/exports")).collect()}
     assert gate[("2026-12-02", "stock")] == (2, False)
     assert gate[("2026-12-01", "stock")] == (1, True)
+
+
+def test_two_step_day_with_hand_off(spark, scratch):
+    import datetime as dt
+    src = tables(TABLES)
+    day = dt.date(2026, 11, 10)
+    out = f"{scratch}/twostep"
+    try:
+        runs.run_attribution_day(spark, src, day, out).count()
+    except Exception as err:
+        assert "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+    else:
+        raise AssertionError("attribution without a hand-off must fail")
+    runs.run_reconcile_day(spark, src, day, out)
+    summary = runs.run_attribution_day(spark, src, day, out)
+    expected = daily.area_report(spark, src).where(F.col("snapshot_day") == F.lit(day))
+    assert_same_rows(spark_rows(summary), spark_rows(expected), "two-step day")
+    try:
+        runs.run_reconcile_day(spark, src, dt.date(2030, 1, 1), out)
+    except runs.MissingFeedError:
+        pass
+    else:
+        raise AssertionError("a day without demand must fail")
