@@ -28,7 +28,6 @@ from stockgap.rules import DEFAULT_RULES, AttributionRules
 KEYS = ["snapshot_day", "dlv_type", "material"]
 ALLOCATION_COLUMNS = ["snapshot_day", "dlv_type", "kind", "material", "area", "area_rank",
                       "match", "remaining", "avail", "net"]
-KIND_ORDER = {"unmatched": 0, "stock": 1, "residual": 2}
 
 
 def allocate(failures: DataFrame, area_stock: DataFrame,

@@ -42,7 +42,6 @@ def area_report_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "share_pct", "n_days")
 
 
-ROLLUP_LEVEL = {0: 3, 1: 2, 3: 1, 7: 0}
 
 
 def area_report_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
