@@ -42,8 +42,6 @@ def area_report_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "share_pct", "n_days")
 
 
-
-
 def area_report_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area summary with subtotals per day and type, per day, and overall."""
     report = area_summary(allocation(spark, tables_dir))
