@@ -1,4 +1,4 @@
-"""Restartable production runs: the daily run from exports, the backfill, the failures history.
+"""Restartable production runs: export loading, the daily run, the backfill, the failures history.
 
 Outputs are written with dynamic partition overwrite per day (and delivery
 type), so a rerun replaces exactly its own days. The backfill records each
@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from stockgap.operators.allocation import allocation_detail
+from stockgap.operators.allocation import allocate, allocation_detail
 from stockgap.operators.report import area_summary
+from stockgap.operators.stock import area_stock, stock_rows_by_type
 from stockgap.plans.attribution import backfill_summary
 from stockgap.plans.backfill_schema import RUN_SUMMARY_SCHEMA
 from stockgap.plans.daily import allocation, failures
@@ -22,6 +24,7 @@ from stockgap.rules import DEFAULT_RULES
 from stockgap.session import work_folder
 from stockgap.sinks import files
 from stockgap.sinks.history import read_days, write_days
+from stockgap.sources import exports as ex
 from stockgap.sources.report_files import list_export_files, read_report_files
 from stockgap.sources.tables import Feeds, read_exclusions
 from stockgap.streaming.jobs import FAILURES_SCHEMA
@@ -59,7 +62,6 @@ def run_daily(spark: SparkSession, export_dir: str, exclusions_dir: str, out_dir
     files.write_report(stage_counts(demand, despatch, stock, exclusions), f"{out_dir}/stage_row_counts",
                        ["stage"], partition_by=("snapshot_day",))
     if stage_export:
-        from stockgap.operators.stock import area_stock, stock_rows_by_type
         files.write_stage_export(stock_rows_by_type(stock).drop("taken_at"), area_stock(stock),
                                  f"{out_dir}/stage_export")
     return status
@@ -163,9 +165,6 @@ def run_attribution_day(spark: SparkSession, tables_dir: str, day, out_dir: str,
 
     A missing hand-off raises (run step one first). Returns the area summary.
     """
-    from stockgap.operators.allocation import allocate
-    from stockgap.operators.stock import area_stock
-
     iso = str(day)
     handoff = None
     for t in rules.reported_types:
@@ -177,3 +176,59 @@ def run_attribution_day(spark: SparkSession, tables_dir: str, day, out_dir: str,
     files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail")
     files.write_area_summary(summary, f"{out_dir}/area_summary")
     return summary
+
+
+MANIFEST = "_loaded_files"
+
+
+def _manifest_schema() -> StructType:
+    return StructType([StructField("snapshot_day", DateType()), StructField("file_name", StringType()),
+                       StructField("feed", StringType())])
+
+
+def load_exports(spark: SparkSession, export_dir: str, history_dir: str) -> DataFrame:
+    """Parse raw exports into day-partitioned history tables, replacing whole days.
+
+    A day is (re)loaded when any of its export files is not yet in the
+    manifest of loaded files; all of that day's files are then parsed
+    together and replace the day's rows in ``history_dir/demand``,
+    ``despatch``, ``stock`` and ``quarantine``, after which the manifest
+    records the day's files. Days whose files were all loaded are skipped, so
+    a restart after a stop only does the remaining days, and a second file
+    arriving for a loaded day reloads that day with both files.
+    Returns the manifest rows of the days loaded by this call.
+    """
+    listing = list_export_files(spark, export_dir).withColumn("snapshot_day", ex.file_day())
+    listing = listing.where(F.col("snapshot_day").isNotNull())
+    manifest_path = f"{history_dir}/{MANIFEST}"
+    try:
+        loaded = read_days(spark, manifest_path, _manifest_schema())
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        loaded = spark.createDataFrame([], _manifest_schema())
+    new_days = sorted(r[0] for r in listing.join(loaded, ["snapshot_day", "file_name"], "left_anti")
+                      .select("snapshot_day").distinct().collect())
+    if not new_days:
+        return loaded.limit(0)
+    day_frame = spark.createDataFrame([(d,) for d in new_days], "snapshot_day date")
+    lines = (read_report_files(spark, export_dir)
+             .where(ex.file_day().isin(*new_days)))
+    for layout in ex.LAYOUTS.values():
+        write_days(ex.parse_export(lines, layout), f"{history_dir}/{layout.feed}", day_frame)
+    quarantined = (ex.quarantine(lines, ex.DEMAND_LAYOUT).unionByName(ex.quarantine(lines, ex.DESPATCH_LAYOUT))
+                   .withColumn("snapshot_day", ex.file_day()))
+    write_days(quarantined, f"{history_dir}/quarantine", day_frame)
+    todays = listing.where(F.col("snapshot_day").isin(*new_days)).select("snapshot_day", "file_name", "feed")
+    write_days(todays, manifest_path, day_frame)
+    return read_days(spark, manifest_path, _manifest_schema()).where(F.col("snapshot_day").isin(*new_days))
+
+
+def read_history(spark: SparkSession, history_dir: str, feed: str) -> DataFrame:
+    """Rows of one loaded feed (demand, despatch or stock), as the parser returns them."""
+    layout = ex.LAYOUTS[feed]
+    fields = [StructField("snapshot_day", DateType()), StructField("file_name", StringType()),
+              StructField("line_no", IntegerType())]
+    fields += [StructField(col, LongType() if name in layout.integers else StringType())
+               for name, col in layout.columns]
+    return read_days(spark, f"{history_dir}/{feed}", StructType(fields))

@@ -183,3 +183,22 @@ def test_two_step_day_with_hand_off(spark, scratch):
         pass
     else:
         raise AssertionError("a day without demand must fail")
+
+
+def test_load_exports_replaces_days_and_skips_loaded_files(spark, scratch):
+    from stockgap.plans import exports as ex_plans
+    src = tables(TABLES)
+    export_dir, history = f"{scratch}/exports", f"{scratch}/history"
+    _stage_exports(src, export_dir)
+    rerun = os.path.join(export_dir, "Despatch/despatch_20261203_rerun.txt")
+    aside = f"{scratch}/aside.txt"
+    os.replace(rerun, aside)
+    first = runs.load_exports(spark, export_dir, history)
+    assert first.select("snapshot_day").distinct().count() == 3
+    assert runs.load_exports(spark, export_dir, history).count() == 0
+    os.replace(aside, rerun)
+    again = runs.load_exports(spark, export_dir, history)
+    assert {str(r[0]) for r in again.select("snapshot_day").distinct().collect()} == {"2026-12-03"}
+    for feed, job in (("demand", ex_plans.ingest_demand_export), ("despatch", ex_plans.ingest_despatch_export),
+                      ("stock", ex_plans.ingest_stock_export)):
+        assert_same_rows(spark_rows(runs.read_history(spark, history, feed)), spark_rows(job(spark, src)), feed)
