@@ -1,4 +1,4 @@
-"""Command line: ``python -m stockgap daily|backfill ...`` (or through spark-submit)."""
+"""Command line: ``python -m stockgap daily|load|backfill ...``."""
 
 from __future__ import annotations
 
@@ -18,6 +18,10 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--out", required=True, help="output folder")
     daily.add_argument("--strict", action="store_true", help="fail when any export day fails the gate")
 
+    load = sub.add_parser("load", help="parse raw exports into day-partitioned history tables")
+    load.add_argument("--exports", required=True, help="folder with Demand/, Despatch/ and Stock/ exports")
+    load.add_argument("--history", required=True, help="history folder (demand, despatch, stock, quarantine)")
+
     backfill = sub.add_parser("backfill", help="recompute the reports of every history day")
     backfill.add_argument("--tables", required=True, help="folder with the history tables")
     backfill.add_argument("--out", required=True, help="output folder")
@@ -31,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "daily":
         status = runs.run_daily(spark, args.exports, args.exclusions, args.out, strict=args.strict)
+    elif args.command == "load":
+        status = runs.load_exports(spark, args.exports, args.history).groupBy("snapshot_day", "feed").count()
     else:
         import datetime as dt
         days = [dt.date.fromisoformat(d) for d in args.day] if args.day else None
