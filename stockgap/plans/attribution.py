@@ -23,6 +23,9 @@ from stockgap.sources.tables import Feeds
 # the default stock-area order reversed.
 REVERSED_PRIORITY = tuple(reversed(DEFAULT_RULES.stock_areas))
 
+# Reserve areas a ZLFA pick face is replenished from.
+RESERVE_AREAS = ("Mezz", "PBS")
+
 
 def allocation_custom_priority(spark: SparkSession, tables_dir: str,
                                priority=REVERSED_PRIORITY) -> DataFrame:
@@ -138,3 +141,35 @@ def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_report", z).cast("bigint").alias("n_report"),
         F.coalesce("nostock_units", z.cast(QTY)).cast(QTY).alias("nostock_units"),
     )
+
+
+def area_pick_face_gaps(spark: SparkSession, tables_dir: str, reserve=RESERVE_AREAS,
+                        dlv_type: str = "ZLFA") -> DataFrame:
+    """Materials short for ``dlv_type`` while a reserve area holds their stock: a replenishment list.
+
+    Per day and material with a positive shortfall and positive usable stock
+    (after the type's bin exclusions) in at least one reserve area: the stock
+    of each reserve area (``<area>_avail``), the units the attribution places
+    there (``<area>_net``), and ``replenish_units``, the shortfall capped by
+    the positive reserve stock.
+    """
+    zero = F.lit(0).cast(QTY)
+    reserve_rows = (allocation(spark, tables_dir)
+                    .where((F.col("dlv_type") == dlv_type) & (F.col("kind") == "stock")
+                           & F.col("area").isin(*reserve)))
+    aggs = []
+    for area in reserve:
+        here = F.col("area") == area
+        name = area.lower()
+        aggs.append(F.coalesce(F.sum(F.when(here, F.col("avail"))), zero).cast(QTY).alias(f"{name}_avail"))
+        aggs.append(F.coalesce(F.sum(F.when(here, F.col("net"))), zero).cast(QTY).alias(f"{name}_net"))
+    per_material = reserve_rows.groupBy("snapshot_day", "material").agg(*aggs)
+    short = (failures(spark, tables_dir).where((F.col("dlv_type") == dlv_type) & (F.col("shortfall") > 0))
+             .select("snapshot_day", "material", "shortfall"))
+    avails = [F.col(f"{a.lower()}_avail") for a in reserve]
+    positive = sum((F.greatest(c, zero) for c in avails[1:]), F.greatest(avails[0], zero))
+    stocked = avails[0] > 0
+    for c in avails[1:]:
+        stocked = stocked | (c > 0)
+    out = short.join(per_material, ["snapshot_day", "material"]).where(stocked)
+    return out.withColumn("replenish_units", F.least(F.col("shortfall").cast(QTY), positive).cast(QTY))

@@ -71,3 +71,21 @@ SELECT d.snapshot_day, CAST(coalesce(f.n, 0) AS BIGINT) AS n_failures,
        CAST(coalesce(a.nostock, 0) AS DECIMAL(18,3)) AS nostock_units
 FROM days d LEFT JOIN f USING (snapshot_day) LEFT JOIN a USING (snapshot_day) LEFT JOIN r USING (snapshot_day)
 """
+
+AREA_PICK_FACE_GAPS_SQL = ALLOCATION_SQL + """,
+reserve AS (
+  SELECT snapshot_day, material,
+         CAST(coalesce(sum(avail) FILTER (WHERE area = 'Mezz'), 0) AS DECIMAL(18,3)) AS mezz_avail,
+         CAST(coalesce(sum(net) FILTER (WHERE area = 'Mezz'), 0) AS DECIMAL(18,3)) AS mezz_net,
+         CAST(coalesce(sum(avail) FILTER (WHERE area = 'PBS'), 0) AS DECIMAL(18,3)) AS pbs_avail,
+         CAST(coalesce(sum(net) FILTER (WHERE area = 'PBS'), 0) AS DECIMAL(18,3)) AS pbs_net
+  FROM allocation
+  WHERE dlv_type = 'ZLFA' AND kind = 'stock' AND area IN ('Mezz', 'PBS')
+  GROUP BY snapshot_day, material
+)
+SELECT f.snapshot_day, f.material, f.shortfall, r.mezz_avail, r.mezz_net, r.pbs_avail, r.pbs_net,
+       CAST(least(CAST(f.shortfall AS DECIMAL(18,3)), greatest(r.mezz_avail, 0) + greatest(r.pbs_avail, 0))
+            AS DECIMAL(18,3)) AS replenish_units
+FROM failures f JOIN reserve r USING (snapshot_day, material)
+WHERE f.dlv_type = 'ZLFA' AND f.shortfall > 0 AND (r.mezz_avail > 0 OR r.pbs_avail > 0)
+"""

@@ -127,7 +127,8 @@ def daily_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "n_failed_materials", "fill_rate"))
 
 
-def _store_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and store over ZLFA and ZLFS lines: lines, failed lines, units short and over."""
     lines = line_outcomes(reconciliation(spark, tables_dir).joined)
     n = F.col("n_copies")
     per = (lines.where(F.col("dlv_type").isin(*DEFAULT_REPORTED_TYPES))
@@ -141,13 +142,13 @@ def _store_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and store: lines, failed lines, units short and over, failed share."""
-    return _store_rates(spark, tables_dir).select(
+    return store_rates(spark, tables_dir).select(
         "snapshot_day", "ship_to", "n_lines", "n_failed", "short_units", "over_units", "failed_share")
 
 
 def top_short_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten stores losing the most units to failed despatch each day."""
-    rates = _store_rates(spark, tables_dir).where(F.col("short_units") > 0)
+    rates = store_rates(spark, tables_dir).where(F.col("short_units") > 0)
     ranked = top_k(rates, ["snapshot_day"], [F.col("short_units").desc(), F.col("ship_to").asc()], 10)
     return ranked.select("snapshot_day", F.col("rank").cast("int").alias("rank"), "ship_to",
                          "short_units", "n_failed", "n_lines")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockgap.functions.columns import (
@@ -284,3 +284,38 @@ def stock_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("avail").alias("prev_avail"))
     return (daily.join(prev, ["snapshot_day", "material", "area"], "left")
             .withColumn("change", (F.col("avail") - F.col("prev_avail")).cast(QTY)))
+
+
+def delivery_stores(demand: DataFrame) -> DataFrame:
+    """The store of each delivery number in demand (the lowest one if lines disagree)."""
+    return (demand.where(F.col("delivery").isNotNull() & F.col("ship_to").isNotNull())
+            .groupBy("delivery").agg(F.min("ship_to").alias("ship_to")))
+
+
+def late_posting_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC posting hour and store: how many postings miss their own day's export.
+
+    A posting is one (mat_doc, doc_item); it is late when the first export that
+    reports it is for a later day than its UTC posting date. The store comes
+    from the demand lines of the posting's delivery (null for unknown
+    deliveries). ``hour_late_share`` is the late share of the hour over all
+    stores: the hours where it jumps are where the export cut-off falls.
+    """
+    feeds = Feeds(spark, tables_dir)
+    keyed = F.col("mat_doc").isNotNull() & F.col("doc_item").isNotNull() & F.col("posted_at").isNotNull()
+    postings = (feeds.despatch.where(keyed)
+                .groupBy("mat_doc", "doc_item")
+                .agg(F.min("snapshot_day").alias("reported_day"), F.min("posted_at").alias("posted_at"),
+                     F.min("reference").alias("delivery")))
+    lagged = postings.join(delivery_stores(feeds.demand), "delivery", "left").select(
+        utc_hour("posted_at").alias("posting_hour"), "ship_to",
+        F.datediff(F.col("reported_day"), utc_date("posted_at")).cast("int").alias("days_late"))
+    per = lagged.groupBy("posting_hour", "ship_to").agg(
+        F.count(F.lit(1)).alias("n_postings"),
+        F.count(F.when(F.col("days_late") >= 1, F.lit(1))).alias("n_late"),
+        F.max("days_late").alias("max_days_late"))
+    hour = Window.partitionBy("posting_hour")
+    hour_share = F.sum("n_late").over(hour).cast("double") / F.sum("n_postings").over(hour).cast("double")
+    return per.select("posting_hour", "ship_to", "n_postings", "n_late",
+                      (F.col("n_late").cast("double") / F.col("n_postings")).alias("late_share"),
+                      "max_days_late", hour_share.alias("hour_late_share"))

@@ -206,3 +206,32 @@ SELECT d.snapshot_day, d.material, d.area, d.avail, p.avail AS prev_avail,
 FROM daily d LEFT JOIN daily p
   ON p.snapshot_day = d.snapshot_day - INTERVAL 1 DAY AND p.material = d.material AND p.area = d.area
 """
+
+LATE_POSTING_LAG_BY_HOUR_SQL = """
+WITH postings AS (
+  SELECT mat_doc, doc_item, min(snapshot_day) AS reported_day, min(posted_at) AS posted_at,
+         min(reference) AS delivery
+  FROM despatch_postings
+  WHERE mat_doc IS NOT NULL AND doc_item IS NOT NULL AND posted_at IS NOT NULL
+  GROUP BY mat_doc, doc_item
+),
+stores AS (
+  SELECT delivery, min(ship_to) AS ship_to FROM demand_lines
+  WHERE delivery IS NOT NULL AND ship_to IS NOT NULL GROUP BY delivery
+),
+lagged AS (
+  SELECT CAST(hour(timezone('UTC', p.posted_at)) AS INTEGER) AS posting_hour, s.ship_to,
+         CAST(p.reported_day - CAST(timezone('UTC', p.posted_at) AS DATE) AS INTEGER) AS days_late
+  FROM postings p LEFT JOIN stores s ON s.delivery = p.delivery
+),
+per AS (
+  SELECT posting_hour, ship_to, count(*) AS n_postings,
+         count(*) FILTER (WHERE days_late >= 1) AS n_late, max(days_late) AS max_days_late
+  FROM lagged GROUP BY posting_hour, ship_to
+)
+SELECT posting_hour, ship_to, n_postings, n_late, CAST(n_late AS DOUBLE) / n_postings AS late_share,
+       max_days_late,
+       CAST(sum(n_late) OVER (PARTITION BY posting_hour) AS DOUBLE)
+         / CAST(sum(n_postings) OVER (PARTITION BY posting_hour) AS DOUBLE) AS hour_late_share
+FROM per
+"""

@@ -14,6 +14,7 @@ from stockgap.functions.columns import QTY
 from stockgap.operators.outcomes import top_k
 from stockgap.operators.report import area_summary, net_by_area, with_share
 from stockgap.plans.daily import allocation, failures
+from stockgap.plans.lines import store_rates
 from stockgap.sources.tables import Feeds
 
 
@@ -126,3 +127,44 @@ def shortfall_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                .where(F.col("net").cast("double") > F.col("mean_7d") + F.lit(float(ANOMALY_SIGMAS)) * F.col("sd_7d")))
     z = F.when(F.col("sd_7d") != 0, (F.col("net").cast("double") - F.col("mean_7d")) / F.col("sd_7d"))
     return flagged.select("snapshot_day", "dlv_type", "area", "net", "mean_7d", "sd_7d", z.alias("z"))
+
+
+# Weeks the store trend looks back over (the current week included), and the
+# weekly change of failed-line share that counts as a trend (one point a week).
+SERVICE_TREND_WEEKS = 4
+SERVICE_TREND_SLOPE = 0.01
+
+
+def store_service_trend(spark: SparkSession, tables_dir: str, weeks: int = SERVICE_TREND_WEEKS,
+                        slope_limit: float = SERVICE_TREND_SLOPE) -> DataFrame:
+    """Weekly failed-line share per store, with its slope over recent weeks and a trend flag.
+
+    Weeks start on Monday. ``slope`` is the least-squares change of the share
+    per week over the store's weeks in the last ``weeks`` calendar weeks;
+    ``trend`` is ``new`` with fewer than two such weeks, else ``worsening`` or
+    ``improving`` when the slope passes ``slope_limit`` either way, else
+    ``steady``. ``prev_share`` is the share of the calendar week before.
+    A store's window holds one row per week, whatever the store's volume.
+    """
+    weekly = (store_rates(spark, tables_dir)
+              .withColumn("week_start", F.trunc("snapshot_day", "week"))
+              .groupBy("week_start", "ship_to")
+              .agg(F.count(F.lit(1)).cast("int").alias("n_days"),
+                   F.sum("n_lines").alias("n_lines"), F.sum("n_failed").alias("n_failed")))
+    week_no = (F.datediff(F.col("week_start"), F.lit("1970-01-05").cast("date")) / 7).cast("int")
+    weekly = weekly.withColumns({
+        "failed_share": F.col("n_failed").cast("double") / F.col("n_lines"),
+        "_week": week_no,
+    })
+    by_store = Window.partitionBy("ship_to").orderBy("_week")
+    recent = by_store.rangeBetween(-(weeks - 1), 0)
+    slope = F.regr_slope(F.col("failed_share"), F.col("_week").cast("double")).over(recent)
+    n_weeks = F.count(F.lit(1)).over(recent).cast("int")
+    out = weekly.select("week_start", "ship_to", "n_days", "n_lines", "n_failed", "failed_share",
+                        F.max("failed_share").over(by_store.rangeBetween(-1, -1)).alias("prev_share"),
+                        slope.alias("slope"), n_weeks.alias("n_weeks"))
+    trend = (F.when(F.col("n_weeks") < 2, F.lit("new"))
+             .when(F.col("slope") > slope_limit, F.lit("worsening"))
+             .when(F.col("slope") < -slope_limit, F.lit("improving"))
+             .otherwise(F.lit("steady")))
+    return out.withColumn("trend", trend)

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the trend jobs."""
 
 from stockgap.plans.daily_sql import ALLOCATION_SQL, AREA_REPORT_CTES, RECONCILE_CTES
+from stockgap.plans.lines_sql import STORE_RATES_CTES
 
 _REPORT = ALLOCATION_SQL + "," + AREA_REPORT_CTES
 
@@ -86,3 +87,28 @@ SELECT snapshot_day, dlv_type, area, net, mean_7d, sd_7d,
        CASE WHEN sd_7d <> 0 THEN (CAST(net AS DOUBLE) - mean_7d) / sd_7d END AS z
 FROM scored WHERE CAST(net AS DOUBLE) > mean_7d + 3.0 * sd_7d
 """
+
+STORE_SERVICE_TREND_SQL = "WITH " + RECONCILE_CTES + STORE_RATES_CTES + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', snapshot_day) AS DATE) AS week_start, ship_to,
+         CAST(count(*) AS INTEGER) AS n_days, sum(n_lines) AS n_lines, sum(n_failed) AS n_failed
+  FROM store_rates GROUP BY ALL
+),
+numbered AS (
+  SELECT *, CAST(n_failed AS DOUBLE) / n_lines AS failed_share,
+         CAST((week_start - DATE '1970-01-05') / 7 AS INTEGER) AS week_no
+  FROM weekly
+),
+trended AS (
+  SELECT n.week_start, n.ship_to, n.n_days, n.n_lines, n.n_failed, n.failed_share,
+         p.failed_share AS prev_share,
+         (SELECT regr_slope(h.failed_share, CAST(h.week_no AS DOUBLE)) FROM numbered h
+          WHERE h.ship_to = n.ship_to AND h.week_no BETWEEN n.week_no - 3 AND n.week_no) AS slope,
+         (SELECT CAST(count(*) AS INTEGER) FROM numbered h
+          WHERE h.ship_to = n.ship_to AND h.week_no BETWEEN n.week_no - 3 AND n.week_no) AS n_weeks
+  FROM numbered n LEFT JOIN numbered p ON p.ship_to = n.ship_to AND p.week_no = n.week_no - 1
+)
+SELECT *, CASE WHEN n_weeks < 2 THEN 'new' WHEN slope > 0.01 THEN 'worsening'
+               WHEN slope < -0.01 THEN 'improving' ELSE 'steady' END AS trend
+FROM trended
+"""

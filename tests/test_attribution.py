@@ -22,6 +22,8 @@ CASES = [
     (trends.chronic_shortfall_materials, trends_sql.CHRONIC_SHORTFALL_MATERIALS_SQL),
     (trends.material_failure_streaks, trends_sql.MATERIAL_FAILURE_STREAKS_SQL),
     (trends.shortfall_anomaly_days, trends_sql.SHORTFALL_ANOMALY_DAYS_SQL),
+    (trends.store_service_trend, trends_sql.STORE_SERVICE_TREND_SQL),
+    (attribution.area_pick_face_gaps, attribution_sql.AREA_PICK_FACE_GAPS_SQL),
 ]
 
 

@@ -36,6 +36,7 @@ CASES = [
     (quality.bin_exclusion_impact, quality_sql.BIN_EXCLUSION_IMPACT_SQL),
     (quality.material_code_audit, quality_sql.MATERIAL_CODE_AUDIT_SQL),
     (quality.stock_day_over_day, quality_sql.STOCK_DAY_OVER_DAY_SQL),
+    (quality.late_posting_lag_by_hour, quality_sql.LATE_POSTING_LAG_BY_HOUR_SQL),
 ]
 
 
