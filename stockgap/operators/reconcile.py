@@ -35,7 +35,6 @@ from stockgap.rules import DEFAULT_REPORTED_TYPES
 
 LINE_KEYS = ["snapshot_day", "delivery", "item_no", "dlv_type", "ship_to", "material", "dlv_qty"]
 USABLE_REQUIRED = ["delivery", "dlv_type", "ship_to", "material", "dlv_qty"]
-POSTING_KEYS = ["snapshot_day", "reference", "material", "quantity"]
 
 
 def excluded_stores(exclusions: DataFrame) -> DataFrame:
@@ -91,23 +90,33 @@ def complete_postings(despatch: DataFrame) -> DataFrame:
             .where(all_present(["reference", "material", "quantity"])))
 
 
-def distinct_postings(despatch: DataFrame) -> DataFrame:
-    """The postings the reconciliation credits: distinct (day, reference, material, quantity)."""
-    return complete_postings(despatch).select(*POSTING_KEYS).distinct()
+def posting_quantities(despatch: DataFrame) -> DataFrame:
+    """The credited postings grouped on the join keys: the distinct quantities per day, reference, material.
+
+    The distinct (day, reference, material, quantity) postings, grouped on exactly the keys the
+    demand lines join on, so the postings are shuffled once and arrive
+    partitioned for the join. The set aggregate removes repeats map-side, so
+    a posting repeated any number of times stays one small set.
+    """
+    return (complete_postings(despatch)
+            .groupBy("snapshot_day", "reference", "material")
+            .agg(F.collect_set("quantity").alias("quantities")))
 
 
 def join_postings(lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Left-join lines with the day's distinct postings of their delivery and material.
 
-    Adds ``quantity`` (null when unmatched), ``diff`` and ``match`` (``both`` or
-    ``left_only``). Works on weighted or unweighted lines alike.
+    ``postings`` is the output of ``posting_quantities``. Adds ``quantity``
+    (null when unmatched), ``diff`` and ``match`` (``both`` or ``left_only``);
+    a line matching several distinct postings yields one row per posting.
+    Works on weighted or unweighted lines alike.
     """
-    right = postings.select("snapshot_day", F.col("reference").alias("delivery"), "material", "quantity",
-                            F.lit(True).alias("_posted"))
+    right = postings.select("snapshot_day", F.col("reference").alias("delivery"), "material", "quantities")
     joined = lines.join(right, ["snapshot_day", "delivery", "material"], "left")
-    keep = [c for c in joined.columns if c != "_posted"]
-    return joined.select(
-        *keep,
+    exploded = joined.select(*lines.columns, F.explode_outer("quantities").alias("quantity"),
+                             F.col("quantities").isNotNull().alias("_posted"))
+    return exploded.select(
+        *lines.columns, "quantity",
         (F.col("dlv_qty") + F.coalesce(F.col("quantity"), F.lit(0))).alias("diff"),
         F.when(F.col("_posted"), F.lit("both")).otherwise(F.lit("left_only")).alias("match"))
 
@@ -154,7 +163,8 @@ class Reconciliation:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return distinct_postings(self.despatch)
+        """Distinct posted quantities per day, reference and material (``quantities``)."""
+        return posting_quantities(self.despatch)
 
     @cached_property
     def joined(self) -> DataFrame:

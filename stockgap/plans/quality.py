@@ -180,7 +180,8 @@ def stage_counts(demand: DataFrame, despatch: DataFrame, stock: DataFrame,
     desp = stripped.groupBy("snapshot_day").agg(
         F.count(F.lit(1)).alias("despatch_raw"),
         F.count(F.when(complete, F.lit(1))).alias("despatch_complete"))
-    distinct = rec.postings.groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("despatch_distinct"))
+    distinct = rec.postings.groupBy("snapshot_day").agg(
+        F.sum(F.size("quantities")).alias("despatch_distinct"))
     n = F.col("n_copies")
     joined = rec.joined.groupBy("snapshot_day").agg(
         F.sum(n).alias("joined_lines"),

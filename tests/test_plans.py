@@ -68,3 +68,22 @@ def test_audit_sample_laws(spark):
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
     other = attribution.audit_sample_failures(spark, d, seed=1)
     assert sorted(map(tuple, sample.collect())) != sorted(map(tuple, other.collect()))
+
+
+def test_reconcile_shuffles_each_input_once(spark):
+    """With tables too large to broadcast, reconcile shuffles five times.
+
+    The exclusions list, the demand line repeats, the postings (grouped on the
+    join keys, so they need no second shuffle for the join), the lines to the
+    join keys, and the shortfall totals.
+    """
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = daily.reconcile_failures(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 5
