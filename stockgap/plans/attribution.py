@@ -15,7 +15,7 @@ from stockgap.operators.allocation import allocate, allocation_detail
 from stockgap.operators.outcomes import top_k
 from stockgap.operators.report import area_summary
 from stockgap.operators.stock import area_stock, bin_kept, split_by_type, typed_stock
-from stockgap.plans.daily import allocation, failures
+from stockgap.plans.daily import allocation, failures, reconciliation
 from stockgap.rules import DEFAULT_RULES
 from stockgap.sources.tables import Feeds
 
@@ -26,6 +26,9 @@ REVERSED_PRIORITY = tuple(reversed(DEFAULT_RULES.stock_areas))
 # Reserve areas a ZLFA pick face is replenished from.
 RESERVE_AREAS = ("Mezz", "PBS")
 
+# Calendar days of demand the stock cover is measured against (the day itself included).
+COVER_DAYS = 7
+
 
 def allocation_custom_priority(spark: SparkSession, tables_dir: str,
                                priority=REVERSED_PRIORITY) -> DataFrame:
@@ -173,3 +176,33 @@ def area_pick_face_gaps(spark: SparkSession, tables_dir: str, reserve=RESERVE_AR
         stocked = stocked | (c > 0)
     out = short.join(per_material, ["snapshot_day", "material"]).where(stocked)
     return out.withColumn("replenish_units", F.least(F.col("shortfall").cast(QTY), positive).cast(QTY))
+
+
+def stock_cover_days(spark: SparkSession, tables_dir: str, days: int = COVER_DAYS) -> DataFrame:
+    """Days of recent demand each stock position covers, per day, delivery type and material.
+
+    A position is a material with usable stock for the type that day (summed
+    over areas, after the type's bin exclusions). ``ordered_units`` is what
+    usable lines of the type and material ordered over the ``days`` calendar
+    days ending that day, ``avg_daily`` that total over ``days`` (days without
+    demand count as zero), and ``cover_days`` the stock, floored at zero,
+    over ``avg_daily`` (null without demand). Each day's ordered total is counted towards the
+    ``days`` days it falls in, so no window or per-material sort is needed.
+    """
+    stock = (area_stock(Feeds(spark, tables_dir).stock)
+             .groupBy("snapshot_day", "dlv_type", "material")
+             .agg(F.sum("avail").cast(QTY).alias("stock_units")))
+    lines = reconciliation(spark, tables_dir).lines.where(F.col("dlv_type").isin(*DEFAULT_RULES.reported_types))
+    daily = (lines.groupBy("snapshot_day", "dlv_type", "material")
+             .agg(F.sum(F.col("dlv_qty") * F.col("n_copies")).alias("ordered")))
+    spread = daily.select(
+        F.explode(F.sequence(F.col("snapshot_day"), F.date_add("snapshot_day", days - 1))).alias("snapshot_day"),
+        "dlv_type", "material", "ordered")
+    recent = (spread.groupBy("snapshot_day", "dlv_type", "material")
+              .agg(F.sum("ordered").cast("bigint").alias("ordered_units")))
+    out = stock.join(recent, ["snapshot_day", "dlv_type", "material"], "left")
+    ordered = F.coalesce(F.col("ordered_units"), F.lit(0)).cast("bigint")
+    avg = ordered.cast("double") / F.lit(float(days))
+    cover = F.when(avg > 0, F.greatest(F.col("stock_units").cast("double"), F.lit(0.0)) / avg)
+    return out.select("snapshot_day", "dlv_type", "material", "stock_units", ordered.alias("ordered_units"),
+                      avg.alias("avg_daily"), cover.alias("cover_days"))

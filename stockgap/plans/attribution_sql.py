@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the attribution views."""
 
-from stockgap.plans.daily_sql import ALLOCATION_SQL, AREA_REPORT_CTES
+from stockgap.plans.daily_sql import ALLOCATION_SQL, AREA_REPORT_CTES, RECONCILE_CTES, STOCK_CTES
 
 DEFAULT_AREA_RANKS = """VALUES ('916', 1), ('OPD', 2), ('Open_tote', 3), ('Chute-end', 4), ('Mezz', 5), ('MPR', 6),
          ('PBS', 7), ('FM', 8), ('FP', 9), ('Putaway', 10), ('Inbound', 11), ('999', 12),
@@ -89,3 +89,28 @@ SELECT f.snapshot_day, f.material, f.shortfall, r.mezz_avail, r.mezz_net, r.pbs_
 FROM failures f JOIN reserve r USING (snapshot_day, material)
 WHERE f.dlv_type = 'ZLFA' AND f.shortfall > 0 AND (r.mezz_avail > 0 OR r.pbs_avail > 0)
 """
+
+STOCK_COVER_DAYS_SQL = "WITH " + RECONCILE_CTES + "," + STOCK_CTES + """,
+positions AS (
+  SELECT snapshot_day, dlv_type, material, CAST(sum(avail) AS DECIMAL(18,3)) AS stock_units
+  FROM area_stock GROUP BY ALL
+),
+daily AS (
+  SELECT snapshot_day, dlv_type, material, sum(dlv_qty) AS ordered
+  FROM usable WHERE dlv_type IN ('ZLFA', 'ZLFS') GROUP BY ALL
+),
+covered AS (
+  SELECT p.snapshot_day, p.dlv_type, p.material, p.stock_units,
+         CAST(coalesce((SELECT sum(d.ordered) FROM daily d
+                        WHERE d.dlv_type = p.dlv_type AND d.material = p.material
+                          AND d.snapshot_day BETWEEN p.snapshot_day - INTERVAL 6 DAY AND p.snapshot_day), 0)
+              AS BIGINT) AS ordered_units
+  FROM positions p
+)
+SELECT snapshot_day, dlv_type, material, stock_units, ordered_units,
+       CAST(ordered_units AS DOUBLE) / 7.0 AS avg_daily,
+       CASE WHEN ordered_units > 0
+            THEN greatest(CAST(stock_units AS DOUBLE), 0.0) / (CAST(ordered_units AS DOUBLE) / 7.0) END
+         AS cover_days
+FROM covered
+"""

@@ -103,3 +103,26 @@ def test_store_trend_single_week_window_is_always_new(spark, scratch):
     demand = [(W1, 1, 10, "ZLFA", 10, "M", 1, at(W1, 5)), (W2a, 2, 10, "ZLFA", 10, "M", 1, at(W2a, 5))]
     got = trends.store_service_trend(spark, write_tables(spark, scratch, demand, []), weeks=1)
     assert {r["trend"] for r in got.collect()} == {"new"}
+
+
+def test_stock_cover_days(spark, scratch):
+    d9 = dt.date(2026, 11, 10)
+    # Invented rows: ZLFA orders of M on D1 (7) and D3 (a 7-unit line exported twice, both counted).
+    demand = [(D1, 1, 10, "ZLFA", 10, "M", 7, at(D1, 5)),
+              (D3, 2, 10, "ZLFA", 10, "M", 7, at(D3, 5)), (D3, 2, 10, "ZLFA", 10, "M", 7, at(D3, 5)),
+              (d9, 3, 10, "ZLFA", 10, "N", 7, at(d9, 5))]
+    stock = [(D3, "M", "0001", "916", "X1", "10", "01.01.2026", at(D3, 4)),
+             (d9, "M", "0001", "916", "X1", "5", "01.01.2026", at(d9, 4)),
+             (d9, "N", "0001", "916", "X2", "-2", "01.01.2026", at(d9, 4))]
+    got = attribution.stock_cover_days(spark, write_tables(spark, scratch, demand, [], stock))
+    assert got.columns == ["snapshot_day", "dlv_type", "material", "stock_units", "ordered_units",
+                           "avg_daily", "cover_days"]
+    expected = [
+        (D3, "ZLFA", "M", 10, 21, 3.0, 10 / 3),   # D1 and D3 are in the seven days ending D3
+        (D3, "ZLFS", "M", 10, 0, 0.0, None),
+        (d9, "ZLFA", "M", 5, 14, 2.0, 2.5),       # D1 is outside the seven days ending D9
+        (d9, "ZLFS", "M", 5, 0, 0.0, None),
+        (d9, "ZLFA", "N", -2, 7, 1.0, 0.0),      # negative stock covers nothing
+        (d9, "ZLFS", "N", -2, 0, 0.0, None),
+    ]
+    assert_same_rows(spark_rows(got), expected, "stock cover")
