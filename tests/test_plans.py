@@ -14,7 +14,9 @@ from tests.conftest import tables
 JOBS = [daily.reconcile_failures, daily.stock_stage_export, daily.attribute_shortfall_zlfa,
         daily.area_report, lines.delivery_fulfilment_status, lines.top_short_materials,
         quality.stage_row_counts, attribution.audit_sample_failures, attribution.bins_to_check,
-        trends.rolling_shortfall_7d, trends.material_failure_streaks, approx.approx_heavy_materials]
+        trends.rolling_shortfall_7d, trends.material_failure_streaks, approx.approx_heavy_materials,
+        quality.late_posting_lag_by_hour, trends.store_service_trend, attribution.area_pick_face_gaps,
+        attribution.stock_cover_days]
 
 
 def plan_text(df) -> str:
