@@ -16,6 +16,7 @@ from stockgap.operators.outcomes import top_k
 from stockgap.operators.report import area_summary
 from stockgap.operators.stock import area_stock, bin_kept, split_by_type, typed_stock
 from stockgap.plans.daily import allocation, failures, reconciliation
+from stockgap.plans.lines import late_credit
 from stockgap.rules import DEFAULT_RULES
 from stockgap.sources.tables import Feeds
 
@@ -206,3 +207,37 @@ def stock_cover_days(spark: SparkSession, tables_dir: str, days: int = COVER_DAY
     cover = F.when(avg > 0, F.greatest(F.col("stock_units").cast("double"), F.lit(0.0)) / avg)
     return out.select("snapshot_day", "dlv_type", "material", "stock_units", ordered.alias("ordered_units"),
                       avg.alias("avg_daily"), cover.alias("cover_days"))
+
+
+def shortfall_root_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each material with a positive shortfall was short, per day and delivery type.
+
+    ``late_units`` are units sent that day but reported in a later export;
+    ``stock_units`` and ``nostock_units`` are what the attribution places in
+    stock areas and in NoStock; ``primary_area`` is the area holding the
+    largest positive share (the higher-priority area on ties). ``cause`` is
+    ``reported_late`` when late postings cover the whole shortfall, else
+    ``no_stock`` when no area holds any of it, else ``stock_in_area``.
+    """
+    rules = DEFAULT_RULES
+    rec = reconciliation(spark, tables_dir)
+    short = rec.failures().where(F.col("shortfall") > 0)
+    keys = ["snapshot_day", "dlv_type", "material"]
+    zero = F.lit(0).cast(QTY)
+    is_stock = F.col("kind") == "stock"
+    placed = (allocation(spark, tables_dir).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(is_stock, F.col("net"))), zero).cast(QTY).alias("stock_units"),
+        F.coalesce(F.sum(F.when(F.col("area") == rules.no_stock_area, F.col("net"))), zero).cast(QTY)
+        .alias("nostock_units"),
+        F.max(F.when(is_stock & (F.col("net") > 0),
+                     F.struct(F.col("net"), (-F.col("area_rank")).alias("_rank"), F.col("area"))))
+        .getField("area").alias("primary_area")))
+    out = short.join(late_credit(rec), keys, "left").join(placed, keys, "left")
+    late_units = F.coalesce(F.col("late_units"), F.lit(0)).cast("bigint")
+    cause = (F.when(F.col("shortfall") - late_units <= 0, F.lit("reported_late"))
+             .when(F.col("primary_area").isNull(), F.lit("no_stock"))
+             .otherwise(F.lit("stock_in_area")))
+    return out.select(*keys, "shortfall", late_units.alias("late_units"),
+                      F.coalesce(F.col("stock_units"), zero).alias("stock_units"),
+                      F.coalesce(F.col("nostock_units"), zero).alias("nostock_units"),
+                      "primary_area", cause.alias("cause"))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the attribution views."""
 
 from stockgap.plans.daily_sql import ALLOCATION_SQL, AREA_REPORT_CTES, RECONCILE_CTES, STOCK_CTES
+from stockgap.plans.lines_sql import LATE_CREDIT_CTES
 
 DEFAULT_AREA_RANKS = """VALUES ('916', 1), ('OPD', 2), ('Open_tote', 3), ('Chute-end', 4), ('Mezz', 5), ('MPR', 6),
          ('PBS', 7), ('FM', 8), ('FP', 9), ('Putaway', 10), ('Inbound', 11), ('999', 12),
@@ -114,3 +115,24 @@ SELECT snapshot_day, dlv_type, material, stock_units, ordered_units,
          AS cover_days
 FROM covered
 """
+
+SHORTFALL_ROOT_CAUSE_SQL = ALLOCATION_SQL + LATE_CREDIT_CTES + """,
+placed AS (
+  SELECT snapshot_day, dlv_type, material,
+         CAST(coalesce(sum(net) FILTER (WHERE kind = 'stock'), 0) AS DECIMAL(18,3)) AS stock_units,
+         CAST(coalesce(sum(net) FILTER (WHERE area = 'NoStock'), 0) AS DECIMAL(18,3)) AS nostock_units,
+         arg_max(area, (net, -area_rank)) FILTER (WHERE kind = 'stock' AND net > 0) AS primary_area
+  FROM allocation GROUP BY snapshot_day, dlv_type, material
+)
+SELECT f.snapshot_day, f.dlv_type, f.material, f.shortfall,
+       CAST(coalesce(c.late_units, 0) AS BIGINT) AS late_units,
+       CAST(coalesce(p.stock_units, 0) AS DECIMAL(18,3)) AS stock_units,
+       CAST(coalesce(p.nostock_units, 0) AS DECIMAL(18,3)) AS nostock_units,
+       p.primary_area,
+       CASE WHEN f.shortfall - coalesce(c.late_units, 0) <= 0 THEN 'reported_late'
+            WHEN p.primary_area IS NULL THEN 'no_stock' ELSE 'stock_in_area' END AS cause
+FROM failures f
+LEFT JOIN credited c USING (snapshot_day, dlv_type, material)
+LEFT JOIN placed p USING (snapshot_day, dlv_type, material)
+WHERE f.shortfall > 0
+"""

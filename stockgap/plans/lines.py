@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockgap.functions.columns import utc_date
 from stockgap.operators.outcomes import line_outcomes, top_k
 from stockgap.operators.reconcile import (
+    Reconciliation,
     complete_postings,
     expand_copies,
     shortfall_by_material,
@@ -167,6 +168,24 @@ def top_short_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "shortfall", share.alias("share_pct")))
 
 
+def late_credit(rec: Reconciliation) -> DataFrame:
+    """Units sent by postings made on a day but reported in a later export, per day, type and material.
+
+    Distinct (mat_doc, doc_item) postings are credited to the day of their UTC
+    posting date when one of that day's usable lines has their delivery and
+    material (per delivery type of such lines).
+    """
+    posted = utc_date("posted_at")
+    late = (complete_postings(rec.despatch)
+            .where(posted < F.col("snapshot_day"))
+            .dropDuplicates(["mat_doc", "doc_item"])
+            .select(posted.alias("snapshot_day"), F.col("reference").alias("delivery"), "material", "quantity"))
+    line_keys = rec.usable.select("snapshot_day", "delivery", "material", "dlv_type").distinct()
+    return (late.join(line_keys, ["snapshot_day", "delivery", "material"])
+            .groupBy("snapshot_day", "dlv_type", "material")
+            .agg((-F.sum("quantity")).cast("bigint").alias("late_units")))
+
+
 def shortfall_after_late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily shortfall re-credited with postings reported in a later export.
 
@@ -179,16 +198,7 @@ def shortfall_after_late_postings(spark: SparkSession, tables_dir: str) -> DataF
     shortfall - late_units.
     """
     rec = reconciliation(spark, tables_dir)
-    posted = utc_date("posted_at")
-    late = (complete_postings(rec.despatch)
-            .where(posted < F.col("snapshot_day"))
-            .dropDuplicates(["mat_doc", "doc_item"])
-            .select(posted.alias("snapshot_day"), F.col("reference").alias("delivery"), "material", "quantity"))
-    line_keys = rec.usable.select("snapshot_day", "delivery", "material", "dlv_type").distinct()
-    credited = (late.join(line_keys, ["snapshot_day", "delivery", "material"])
-                .groupBy("snapshot_day", "dlv_type", "material")
-                .agg((-F.sum("quantity")).cast("bigint").alias("late_units")))
-    out = rec.failures().join(credited, ["snapshot_day", "dlv_type", "material"], "left")
+    out = rec.failures().join(late_credit(rec), ["snapshot_day", "dlv_type", "material"], "left")
     late_units = F.coalesce(F.col("late_units"), F.lit(0)).cast("bigint")
     return out.select("snapshot_day", "dlv_type", "material", "shortfall", late_units.alias("late_units"),
                       (F.col("shortfall") - late_units).alias("adjusted_shortfall"))

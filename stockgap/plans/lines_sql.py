@@ -132,7 +132,9 @@ FROM (
 ) WHERE rank <= 20
 """
 
-SHORTFALL_AFTER_LATE_POSTINGS_SQL = _WITH + """,
+# Postings made on a day but reported in a later export, credited to the day's
+# usable lines of the same delivery and material, per delivery type.
+LATE_CREDIT_CTES = """,
 late AS (
   SELECT DISTINCT mat_doc, doc_item, CAST(timezone('UTC', posted_at) AS DATE) AS snapshot_day,
          reference AS delivery, ltrim(material, ' ') AS material, quantity
@@ -147,6 +149,9 @@ credited AS (
     USING (snapshot_day, delivery, material)
   GROUP BY l.snapshot_day, k.dlv_type, l.material
 )
+"""
+
+SHORTFALL_AFTER_LATE_POSTINGS_SQL = _WITH + LATE_CREDIT_CTES + """
 SELECT f.snapshot_day, f.dlv_type, f.material, f.shortfall,
        CAST(coalesce(c.late_units, 0) AS BIGINT) AS late_units,
        f.shortfall - CAST(coalesce(c.late_units, 0) AS BIGINT) AS adjusted_shortfall

@@ -25,6 +25,7 @@ CASES = [
     (trends.store_service_trend, trends_sql.STORE_SERVICE_TREND_SQL),
     (attribution.area_pick_face_gaps, attribution_sql.AREA_PICK_FACE_GAPS_SQL),
     (attribution.stock_cover_days, attribution_sql.STOCK_COVER_DAYS_SQL),
+    (attribution.shortfall_root_cause, attribution_sql.SHORTFALL_ROOT_CAUSE_SQL),
 ]
 
 

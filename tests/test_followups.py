@@ -126,3 +126,28 @@ def test_stock_cover_days(spark, scratch):
         (d9, "ZLFS", "N", -2, 0, 0.0, None),
     ]
     assert_same_rows(spark_rows(got), expected, "stock cover")
+
+
+def test_shortfall_root_cause_on_the_golden_example(spark, scratch):
+    demand = [(DAY, dv, 10, t, s, m, q, TS) for dv, t, s, m, q in DEMAND]
+    despatch = [(DAY, 4900 + i, 1, r, m, q, TS) for i, (r, m, q) in enumerate(DESPATCH)]
+    # Invented row: delivery 1004's eight units of C were sent late that evening and
+    # reported in the next day's export.
+    despatch.append((DAY + dt.timedelta(days=1), 6000, 1, 1004, "C", -8, at(DAY, 22)))
+    stock = [(DAY, *row, TS) for row in STOCK]
+    folder = write_tables(spark, scratch, demand, despatch, stock)
+    spark.createDataFrame([("99", None)], "entry string, note string").write.parquet(
+        table_path(folder, "store_exclusions"))
+    got = attribution.shortfall_root_cause(spark, folder)
+    assert got.columns == ["snapshot_day", "dlv_type", "material", "shortfall", "late_units", "stock_units",
+                           "nostock_units", "primary_area", "cause"]
+    expected = [
+        (DAY, "ZLFA", "B", 15, 0, 11, 4, "Mezz", "stock_in_area"),
+        (DAY, "ZLFA", "C", 8, 8, 0, 8, None, "reported_late"),
+        (DAY, "ZLFA", "E", 10, 0, 10, 0, "OPD", "stock_in_area"),
+        (DAY, "ZLFA", "F", 5, 0, 5, 0, "999", "stock_in_area"),   # 916 holds only junk
+        (DAY, "ZLFA", "G", 4, 0, 3, 1, "916", "stock_in_area"),   # negative Mezz reopens one unit
+        (DAY, "ZLFS", "B", 7, 0, 7, 0, "916", "stock_in_area"),
+        (DAY, "ZLFS", "C", 1, 0, 0, 1, None, "no_stock"),
+    ]
+    assert_same_rows(spark_rows(got), expected, "root cause")
