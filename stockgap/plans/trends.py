@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockgap.functions.columns import QTY
 from stockgap.operators.outcomes import top_k
 from stockgap.operators.report import area_summary, net_by_area, with_share
+from stockgap.plans.attribution import shortfall_root_cause
 from stockgap.plans.daily import allocation, failures
 from stockgap.plans.lines import store_rates
 from stockgap.sources.tables import Feeds
@@ -168,3 +169,20 @@ def store_service_trend(spark: SparkSession, tables_dir: str, weeks: int = SERVI
              .when(F.col("slope") < -slope_limit, F.lit("improving"))
              .otherwise(F.lit("steady")))
     return out.withColumn("trend", trend)
+
+
+def root_cause_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly shortfall per delivery type and root cause, with each cause's share of the week.
+
+    Weeks start on Monday. ``n_materials`` counts short (day, material) rows
+    of the cause; ``share_pct`` is the cause's shortfall units over all short
+    units of the week and type. The share window sees at most one row per cause.
+    """
+    weekly = (shortfall_root_cause(spark, tables_dir)
+              .withColumn("week_start", F.trunc("snapshot_day", "week"))
+              .groupBy("week_start", "dlv_type", "cause")
+              .agg(F.count(F.lit(1)).alias("n_materials"),
+                   F.sum("shortfall").cast("bigint").alias("shortfall")))
+    week = Window.partitionBy("week_start", "dlv_type")
+    share = F.lit(100.0) * F.col("shortfall").cast("double") / F.sum("shortfall").over(week).cast("double")
+    return weekly.select("week_start", "dlv_type", "cause", "n_materials", "shortfall", share.alias("share_pct"))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the trend jobs."""
 
 from stockgap.plans.daily_sql import ALLOCATION_SQL, AREA_REPORT_CTES, RECONCILE_CTES
+from stockgap.plans.attribution_sql import SHORTFALL_ROOT_CAUSE_SQL
 from stockgap.plans.lines_sql import STORE_RATES_CTES
 
 _REPORT = ALLOCATION_SQL + "," + AREA_REPORT_CTES
@@ -112,3 +113,15 @@ SELECT *, CASE WHEN n_weeks < 2 THEN 'new' WHEN slope > 0.01 THEN 'worsening'
                WHEN slope < -0.01 THEN 'improving' ELSE 'steady' END AS trend
 FROM trended
 """
+
+ROOT_CAUSE_TREND_SQL = """
+SELECT week_start, dlv_type, cause, n_materials, shortfall,
+       100.0 * CAST(shortfall AS DOUBLE) / CAST(sum(shortfall) OVER (PARTITION BY week_start, dlv_type) AS DOUBLE)
+         AS share_pct
+FROM (
+  SELECT CAST(date_trunc('week', snapshot_day) AS DATE) AS week_start, dlv_type, cause,
+         count(*) AS n_materials, CAST(sum(shortfall) AS BIGINT) AS shortfall
+  FROM (""" + SHORTFALL_ROOT_CAUSE_SQL + """) rc
+  GROUP BY ALL
+) w
+"""

@@ -23,6 +23,7 @@ CASES = [
     (trends.material_failure_streaks, trends_sql.MATERIAL_FAILURE_STREAKS_SQL),
     (trends.shortfall_anomaly_days, trends_sql.SHORTFALL_ANOMALY_DAYS_SQL),
     (trends.store_service_trend, trends_sql.STORE_SERVICE_TREND_SQL),
+    (trends.root_cause_trend, trends_sql.ROOT_CAUSE_TREND_SQL),
     (attribution.area_pick_face_gaps, attribution_sql.AREA_PICK_FACE_GAPS_SQL),
     (attribution.stock_cover_days, attribution_sql.STOCK_COVER_DAYS_SQL),
     (attribution.shortfall_root_cause, attribution_sql.SHORTFALL_ROOT_CAUSE_SQL),

@@ -128,17 +128,22 @@ def test_stock_cover_days(spark, scratch):
     assert_same_rows(spark_rows(got), expected, "stock cover")
 
 
-def test_shortfall_root_cause_on_the_golden_example(spark, scratch):
+def golden_with_late_posting(spark, folder: str) -> str:
+    """The golden example's tables, plus one posting reported in the next day's export."""
     demand = [(DAY, dv, 10, t, s, m, q, TS) for dv, t, s, m, q in DEMAND]
     despatch = [(DAY, 4900 + i, 1, r, m, q, TS) for i, (r, m, q) in enumerate(DESPATCH)]
     # Invented row: delivery 1004's eight units of C were sent late that evening and
     # reported in the next day's export.
     despatch.append((DAY + dt.timedelta(days=1), 6000, 1, 1004, "C", -8, at(DAY, 22)))
     stock = [(DAY, *row, TS) for row in STOCK]
-    folder = write_tables(spark, scratch, demand, despatch, stock)
+    write_tables(spark, folder, demand, despatch, stock)
     spark.createDataFrame([("99", None)], "entry string, note string").write.parquet(
         table_path(folder, "store_exclusions"))
-    got = attribution.shortfall_root_cause(spark, folder)
+    return folder
+
+
+def test_shortfall_root_cause_on_the_golden_example(spark, scratch):
+    got = attribution.shortfall_root_cause(spark, golden_with_late_posting(spark, scratch))
     assert got.columns == ["snapshot_day", "dlv_type", "material", "shortfall", "late_units", "stock_units",
                            "nostock_units", "primary_area", "cause"]
     expected = [
@@ -151,3 +156,11 @@ def test_shortfall_root_cause_on_the_golden_example(spark, scratch):
         (DAY, "ZLFS", "C", 1, 0, 0, 1, None, "no_stock"),
     ]
     assert_same_rows(spark_rows(got), expected, "root cause")
+
+
+def test_root_cause_trend_on_the_golden_example(spark, scratch):
+    got = trends.root_cause_trend(spark, golden_with_late_posting(spark, scratch))
+    assert got.columns == ["week_start", "dlv_type", "cause", "n_materials", "shortfall", "share_pct"]
+    expected = [(DAY, "ZLFA", "stock_in_area", 4, 34, 100 * 34 / 42), (DAY, "ZLFA", "reported_late", 1, 8, 100 * 8 / 42),
+                (DAY, "ZLFS", "stock_in_area", 1, 7, 87.5), (DAY, "ZLFS", "no_stock", 1, 1, 12.5)]
+    assert_same_rows(spark_rows(got), expected, "root cause trend")
