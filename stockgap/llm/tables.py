@@ -27,3 +27,15 @@ def id_remainder(doc_id: str, divisor: int) -> Column:
 def held_out(doc_id: str, divisor: int, remainder: int) -> Column:
     """True for the fold kept out of training; a null id is never held out."""
     return F.coalesce(id_remainder(doc_id, divisor) == remainder, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(text, label) of at most ``rows`` labelled documents, for fitting a classifier.
+
+    The rows with the smallest id hashes are taken, so the choice is random but
+    repeatable; being bounded, the ids can be broadcast to the documents.
+    """
+    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+              .select("doc_id", F.col(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

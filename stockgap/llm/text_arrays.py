@@ -114,6 +114,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def sum_by_text(values: np.ndarray, of_text: np.ndarray) -> np.ndarray:
     """Sum of each text's values (rows of ``values``), zero for texts without any."""
-    total = np.zeros((len(values) + 1,) + values.shape[1:], dtype=np.float64)
-    np.cumsum(values, axis=0, out=total[1:])
-    return total[of_text[1:]] - total[of_text[:-1]]
+    total = np.zeros((len(of_text) - 1,) + values.shape[1:], dtype=np.float64)
+    some = of_text[1:] > of_text[:-1]
+    if some.any():
+        total[some] = np.add.reduceat(values, of_text[:-1][some], axis=0, dtype=np.float64)
+    return total
