@@ -239,6 +239,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(named.join(roots, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
+def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document per group, the one with the smallest ``doc_id``, with its own columns.
+
+    Documents with a null id stay. Only the ids to drop meet the documents, so
+    the join moves no text when they are few.
+    """
+    extra = (near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id")
+             .select(F.col("doc_id").alias("_duplicate")).distinct())
+    return docs.join(extra, F.col("doc_id") == F.col("_duplicate"), "left_anti")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the group it belongs to."""
     groups = near_duplicates(read_table(spark, tables_dir, "documents"))
