@@ -37,7 +37,7 @@ from stockgap.llm.text_arrays import RangeHashes, blocks, byte_class, mix, spans
 from stockgap.session import ensure_checkpoint_dir
 
 ORDER = 5
-TRIE_SEQUENCES = 1_500_000
+TRIE_SEQUENCES = 1_000_000
 FREQUENT_WORDS = 1_000_000
 END = b"\n"
 SYMBOLS = 256
@@ -47,7 +47,7 @@ WORD, SEQUENCE = 0, 1
 IN_WORD = ~byte_class(b" \n")
 END_HASH = np.uint64(1)
 # Distinct keys a task gathers before it passes their counts on.
-HELD_KEYS = 2_000_000
+HELD_KEYS = 1_000_000
 
 
 def token_stream(block) -> tuple[np.ndarray, np.ndarray]:

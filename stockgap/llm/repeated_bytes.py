@@ -40,7 +40,7 @@ from stockgap.session import work_folder
 LENGTH = 100
 GRAM = 24
 # Stretches a task gathers before it settles repeats among them.
-HELD_ROWS = 2_000_000
+HELD_ROWS = 1_000_000
 COLUMNS = ["h", "c", "doc", "start", "n"]
 ROWS = "h long, c long, doc long, start long, n long"
 
