@@ -9,7 +9,8 @@ compared in two steps, always by hashes that prefix sums give in constant time:
    stretch, about one for every forty bytes. Equal stretches hold equal strings,
    so all but the earliest are repeats throughout.
 2. Where a gram stands in different stretches, as at the ends of a copied passage,
-   the strings of those stretches are compared one by one.
+   the strings of those stretches are compared one by one, as far as the bytes that
+   a quarter of them have in common occur in another stretch too.
 
 A task first settles what repeats within its own rows and passes on only the
 earliest of each, so a passage found in a third of all documents reaches the
@@ -41,12 +42,51 @@ LENGTH = 100
 GRAM = 24
 # Stretches a task gathers before it settles repeats among them.
 HELD_ROWS = 1_000_000
-COLUMNS = ["h", "c", "doc", "start", "n"]
-ROWS = "h long, c long, doc long, start long, n long"
+COLUMNS = ["h", "c", "doc", "start", "facts"]
+ROWS = "h long, c long, doc long, start long, facts long"
+# A stretch's facts in one number: how many strings it holds, where its gram's string
+# starts, and a short hash of what each quarter of the strings has in common.
+COUNT_BITS, KEY_BITS, QUARTERS = 9, 11, 4
+
+
+def _count(facts: np.ndarray) -> np.ndarray:
+    return facts & ((1 << COUNT_BITS) - 1)
+
+
+def _pack_facts(hashes: RangeHashes, first, last, gram_at, length: int, gram: int) -> np.ndarray:
+    facts = (last - first + 1) | (gram_at - first) << COUNT_BITS
+    step = -(-(length - gram + 1) // QUARTERS)
+    for quarter in range(QUARTERS):
+        # Strings starting in (top - step, top] all hold the bytes from top on, less a step.
+        top = gram_at - quarter * step
+        some = (np.minimum(top, last) > np.maximum(top - step, first - 1))
+        key = np.zeros(len(first), dtype=np.int64)
+        key[some] = (hashes(top[some], top[some] + length - step + 1) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+        facts |= key << (2 * COUNT_BITS + quarter * KEY_BITS)
+    return facts
+
+
+def _open_quarters(h, start, facts, whole, length: int, gram: int):
+    """(row, first, end) of the strings that may repeat in another stretch of the same gram."""
+    step = -(-(length - gram + 1) // QUARTERS)
+    top = start + ((facts >> COUNT_BITS) & ((1 << COUNT_BITS) - 1))
+    rows, firsts, ends = [], [], []
+    for quarter in range(QUARTERS):
+        key = (facts >> (2 * COUNT_BITS + quarter * KEY_BITS)) & ((1 << KEY_BITS) - 1)
+        first = np.maximum(top - (quarter + 1) * step + 1, start)
+        end = np.minimum(top - quarter * step + 1, start + _count(facts))
+        some = np.flatnonzero(end > first)
+        _, group, size = np.unique(mix(h[some].view(np.uint64)) + key[some].view(np.uint64),
+                                   return_inverse=True, return_counts=True)
+        some = some[(size[group] > 1) | whole[some]]
+        rows.append(some)
+        firsts.append(first[some])
+        ends.append(end[some])
+    return np.concatenate(rows), np.concatenate(firsts), np.concatenate(ends)
 
 
 def stretches(hashes: RangeHashes, offsets: np.ndarray, length: int, gram: int):
-    """(gram hash, stretch hash, first, last): runs of strings that share their lowest gram."""
+    """(gram hash, stretch hash, first, facts) of the runs of strings that share their lowest gram."""
     size = int(offsets[-1])
     if size < length:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
@@ -68,11 +108,12 @@ def stretches(hashes: RangeHashes, offsets: np.ndarray, length: int, gram: int):
     opens[1:] &= ~same
     closes[:-1] &= ~same
     first, last = np.flatnonzero(opens), np.flatnonzero(closes)
-    return grams[chosen[first]], hashes(first, last + length), first, last
+    return (grams[chosen[first]], hashes(first, last + length), first,
+            _pack_facts(hashes, first, last, chosen[first], length, gram))
 
 
-def _batch(h, c, doc, start, n) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (h, c, doc, start, n)], COLUMNS)
+def _batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x).view(np.int64)) for x in columns], COLUMNS)
 
 
 def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray):
@@ -90,7 +131,7 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray):
 class _Earliest:
     """Settles repeats inside a task: passes on the earliest of equal rows, the others as ranges.
 
-    A settled range is a row with a negative ``n``, its length.
+    A settled range is a row with negative facts, its length.
     """
 
     def __init__(self, length: int):
@@ -104,24 +145,25 @@ class _Earliest:
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if self.size:
-            h, c, doc, start, n = map(np.concatenate, zip(*self.held))
+            h, c, doc, start, facts = map(np.concatenate, zip(*self.held))
             self.held, self.size = [], 0
             order = np.lexsort((start, doc, c, h))
-            h, c, doc, start, n = h[order], c[order], doc[order], start[order], n[order]
+            h, c, doc, start, facts = h[order], c[order], doc[order], start[order], facts[order]
             new = np.ones(len(h), dtype=bool)
             new[1:] = (h[1:] != h[:-1]) | (c[1:] != c[:-1])
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
             again = (doc != doc[first]) | (start != start[first])
-            d, a, b = _merged(doc[again], start[again], start[again] + n[again] - 1 + self.length)
+            d, a, b = _merged(doc[again], start[again], start[again] + _count(facts[again]) - 1 + self.length)
             yield _batch(mix(mix(d.view(np.uint64)) + a.view(np.uint64)), np.zeros_like(d), d, a, a - b)
             for part in np.array_split(np.flatnonzero(new), max(1, new.sum() >> 16)):
-                yield _batch(h[part], c[part], doc[part], start[part], n[part])
+                yield _batch(h[part], c[part], doc[part], start[part], facts[part])
 
 
-def _resolve(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Reads rows sorted by hash and place: repeats become ranges, ambiguous stretches stay open.
+def _resolve(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """Reads rows sorted by hash and place: repeats become ranges, ambiguous strings stay open.
 
-    Output rows are (doc, start, end, open). One row is held back between batches.
+    Output rows are (doc, start, end, open). One row is held back between batches;
+    a gram whose stretches go on in the next batch has all their strings left open.
     """
     held, held_shared = None, False
     for batch in batches:
@@ -133,22 +175,30 @@ def _resolve(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             columns = np.concatenate([held, columns], axis=1)
         if not columns.shape[1]:
             continue
-        h, c, doc, start, n = columns
+        h, c, doc, start, facts = columns
         new = np.ones(len(h), dtype=bool)
         new[1:] = (h[1:] != h[:-1]) | (c[1:] != c[:-1])
         opens = np.flatnonzero(new)
         first = opens[np.cumsum(new) - 1]
         again = (doc != doc[first]) | (start != start[first])
-        yield _ranges(*_merged(doc[again], start[again], start[again] + n[again] - 1 + length), False)
+        yield _ranges(*_merged(doc[again], start[again], start[again] + _count(facts[again]) - 1 + length), False)
+        grams = h[opens]
         shared = np.zeros(len(opens), dtype=bool)
-        shared[1:] = h[opens[1:]] == h[opens[:-1]]
+        shared[1:] = grams[1:] == grams[:-1]
         shared[:-1] |= shared[1:]
-        shared[0] |= held_shared
-        unclear = opens[:-1][shared[:-1]]
-        yield _ranges(doc[unclear], start[unclear], start[unclear] + n[unclear], True)
+        whole = grams == grams[-1]
+        if held_shared:
+            shared[0] = True
+            whole |= grams == grams[0]
+        unclear = np.flatnonzero(shared[:-1])
+        # The last row is only there to be compared with; its own strings wait for the next batch.
+        among = np.append(unclear, len(opens) - 1)
+        row, a, b = _open_quarters(grams[among], start[opens[among]], facts[opens[among]], whole[among], length, gram)
+        mine = row < len(unclear)
+        yield _ranges(doc[opens[among[row[mine]]]], a[mine], b[mine], True)
         held, held_shared = columns[:, opens[-1:]], bool(shared[-1])
     if held is not None and held_shared:
-        yield _ranges(held[2], held[3], held[3] + held[4], True)
+        yield _ranges(held[2], held[3], held[3] + _count(held[4]), True)
 
 
 def _ranges(doc, start, end, is_open: bool) -> pa.RecordBatch:
@@ -156,9 +206,9 @@ def _ranges(doc, start, end, is_open: bool) -> pa.RecordBatch:
         [pa.array(doc), pa.array(start), pa.array(end), pa.array(np.full(len(doc), is_open))], ["doc", "start", "end", "open"])
 
 
-def _settle(rows: DataFrame, length: int) -> DataFrame:
+def _settle(rows: DataFrame, length: int, gram: int) -> DataFrame:
     return (rows.repartition("h").sortWithinPartitions("h", "c", "doc", "start")
-            .mapInArrow(lambda b: _resolve(b, length), "doc long, start long, end long, open boolean").checkpoint())
+            .mapInArrow(lambda b: _resolve(b, length, gram), "doc long, start long, end long, open boolean").checkpoint())
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
@@ -183,10 +233,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, doc_
     def whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest = _Earliest(length)
         for block in blocks(batches):
-            h, c, first, last = stretches(RangeHashes(block.data), block.offsets, length, gram)
+            h, c, first, facts = stretches(RangeHashes(block.data), block.offsets, length, gram)
             row = np.searchsorted(block.offsets, first, side="right") - 1
             yield from earliest.add(h.view(np.int64), c.view(np.int64), block.rows.column("doc").to_numpy()[row],
-                                    first - block.offsets[row], last - first + 1)
+                                    first - block.offsets[row], facts)
         yield from earliest.flush()
 
     def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +251,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, doc_
                                     block.rows.column("doc").to_numpy()[row], first, np.ones_like(first))
         yield from earliest.flush()
 
-    found = _settle(texts.where("doc IS NOT NULL").mapInArrow(whole_stretches, ROWS), length)
+    found = _settle(texts.where("doc IS NOT NULL").mapInArrow(whole_stretches, ROWS), length, gram)
     unclear = texts.join(_by_document(found.where("open")), "doc")
-    more = _settle(unclear.mapInArrow(single_strings, ROWS), length)
+    more = _settle(unclear.mapInArrow(single_strings, ROWS), length, gram)
     removed = _by_document(found.where("NOT open").unionByName(more.where("NOT open")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
