@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockgap.operators.allocation import allocate, allocation_detail
 from stockgap.operators.reconcile import Reconciliation
-from stockgap.operators.report import area_summary
+from stockgap.operators.report import area_order, area_summary
 from stockgap.operators.stock import area_stock
 from stockgap.rules import DEFAULT_RULES, AttributionRules
 from stockgap.sources.tables import Feeds
@@ -61,5 +61,5 @@ def attribute_shortfall_zlfs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day and delivery type: attributed units per area with share and labels."""
-    return area_summary(allocation(spark, tables_dir))
+    """Per day and delivery type: attributed units per area with share and labels, in search order."""
+    return area_order(area_summary(allocation(spark, tables_dir)))

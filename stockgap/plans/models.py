@@ -67,18 +67,20 @@ def _centroids(assigned: DataFrame, k: int) -> dict[int, tuple[tuple[float, ...]
     return {r["cluster"]: (tuple(float(r[c]) for c in CLUSTER_FEATURES), r["n"]) for r in rows}
 
 
-def cluster_stores(features: DataFrame, k: int = N_CLUSTERS, seed: int = CLUSTER_SEED,
-                   max_rounds: int = 100) -> DataFrame:
+def cluster_stores(features: DataFrame, k: int = N_CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
     """k-means clusters of stores, numbered by ascending centroid ``f_failed``.
 
     Spark ML's k-means (k-means|| start) finds the clustering; Lloyd rounds
     then run to an exact fixed point, so each centroid is the mean of its
-    stores and each store sits with its nearest centroid.
+    stores and each store sits with its nearest centroid. Fewer different stores
+    than clusters is an error.
     """
+    if features.select(*CLUSTER_FEATURES).distinct().limit(k).count() < k:
+        raise ValueError(f"{k} clusters need at least {k} stores that fail differently")
     vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_vec").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_vec", maxIter=100, tol=0.0).fit(vec)
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = features.withColumn("cluster", nearest(centers))
         stats = _centroids(assigned, len(centers))
         new = []
@@ -161,8 +163,8 @@ def labelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = line_outcomes(reconciliation(spark, tables_dir).joined)
     return (lines.where(F.col("dlv_type").isin(*DEFAULT_REPORTED_TYPES))
             .groupBy("snapshot_day", "delivery", "item_no")
-            .agg(F.max("any_short").alias("label"), F.first("material").alias("material"),
-                 F.first("ship_to").alias("ship_to"), F.first("dlv_type").alias("dlv_type"),
+            .agg(F.max("any_short").alias("label"), F.min("material").alias("material"),
+                 F.min("ship_to").alias("ship_to"), F.min("dlv_type").alias("dlv_type"),
                  F.max("dlv_qty").alias("dlv_qty")))
 
 
@@ -174,7 +176,7 @@ def _rates(history: DataFrame, key: str) -> DataFrame:
 
 def _encode(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Feature columns of ``lines`` from failure rates observed in ``history``."""
-    p0 = history.select(F.avg(F.col("label").cast("double"))).scalar()
+    p0 = F.coalesce(history.select(F.avg(F.col("label").cast("double"))).scalar(), F.lit(0.5))
     out = lines
     for key in ("material", "ship_to"):
         out = out.join(_rates(history, key), key, "left")
@@ -187,19 +189,25 @@ def _encode(lines: DataFrame, history: DataFrame) -> DataFrame:
             .withColumn("is_zlfs", (F.col("dlv_type") == "ZLFS").cast("double")))
 
 
+# Days of labelled lines the model is fitted on, just before the test week.
+FIT_DAYS = 7
+
 MODEL_FEATURES = ["material_rate", "material_seen", "ship_to_rate", "ship_to_seen", "qty", "is_zlfs"]
 
 
-def line_failure_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_failure_classifier(spark: SparkSession, tables_dir: str, fit_days: int = FIT_DAYS) -> DataFrame:
     """Probability that each line of the last seven days is not fully despatched.
 
     Failure rates of the material and the store are learned from earlier days
-    only: the model is fitted on the last week of the training period with
-    rates from the days before it, then scores the test week with rates from
-    the whole training period.
+    only: the model is fitted on the last ``fit_days`` of the training period with
+    rates from the days before them, then scores the test week with rates from
+    the whole training period. A short history leaves fewer days to fit on; one
+    without any day before the test week is an error.
     """
-    test_days = _last_days(spark, tables_dir, 2 * TEST_DAYS)
-    fit_start, test_start = F.lit(test_days[0]).cast("date"), F.lit(test_days[TEST_DAYS]).cast("date")
+    days = _last_days(spark, tables_dir, fit_days + TEST_DAYS)
+    if len(days) <= TEST_DAYS:
+        raise ValueError(f"the history must hold more than {TEST_DAYS} days")
+    fit_start, test_start = F.lit(days[0]).cast("date"), F.lit(days[-TEST_DAYS]).cast("date")
     ensure_checkpoint_dir(spark)
     lines = labelled_lines(spark, tables_dir).checkpoint()
     train = lines.where(F.col("snapshot_day") < test_start)

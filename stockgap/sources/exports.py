@@ -58,9 +58,9 @@ LAYOUTS = {layout.feed: layout for layout in (DEMAND_LAYOUT, DESPATCH_LAYOUT, ST
 
 
 def file_day(file_name: str | Column = "file_name") -> Column:
-    """The business day named by the 8-digit yyyymmdd in a file name."""
+    """The business day named by the 8-digit yyyymmdd in a file name; null for an impossible date."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.to_date(F.nullif(F.regexp_extract(c, r"(\d{8})", 1), F.lit("")), "yyyyMMdd")
+    return F.try_to_date(F.nullif(F.regexp_extract(c, r"(\d{8})", 1), F.lit("")), "yyyyMMdd")
 
 
 def _fields(text: Column) -> Column:
@@ -112,11 +112,11 @@ def candidate_lines(lines: DataFrame, layout: ReportLayout) -> DataFrame:
 
 
 def _first_bad(layout: ReportLayout) -> Column:
-    """Header name of the first integer field that is not a whole number, else null."""
+    """Header name of the first integer field that is no whole number or exceeds bigint, else null."""
     expr = None
     for name in layout.integers:
         v = F.col(_slot(layout, name))
-        bad = v.isNotNull() & ~whole_number(v)
+        bad = v.isNotNull() & (~whole_number(v) | v.try_cast("bigint").isNull())
         expr = F.when(bad, F.lit(name)) if expr is None else expr.when(bad, F.lit(name))
     return expr if expr is not None else F.lit(None).cast("string")
 
