@@ -1,47 +1,65 @@
-"""Command line: ``python -m stockgap daily|load|backfill ...``."""
+"""Command line: ``python -m stockgap daily|reconcile|attribute|load|backfill ...``.
+
+``daily`` exits with 1 when any export day failed the gate, after the good days are written.
+"""
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
+from stockgap.plans import runs
 from stockgap.session import build_session
 
 
-def main(argv: list[str] | None = None) -> int:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockgap", description=__doc__)
+    parser.add_argument("--master", default=None, help="Spark master; spark-submit's when omitted")
     sub = parser.add_subparsers(dest="command", required=True)
 
     daily = sub.add_parser("daily", help="run the daily report from raw export files")
     daily.add_argument("--exports", required=True, help="folder with Demand/, Despatch/ and Stock/ exports")
-    daily.add_argument("--exclusions", required=True, help="folder holding the store_exclusions table")
+    daily.add_argument("--exclusions", required=True, help="exclusions list (.csv), or folder of the store_exclusions table")
     daily.add_argument("--out", required=True, help="output folder")
-    daily.add_argument("--strict", action="store_true", help="fail when any export day fails the gate")
+    daily.add_argument("--stage-export", action="store_true", help="also write the filtered stock rows and area totals")
+
+    for name, text in (("reconcile", "step one of a day: write its failures"),
+                       ("attribute", "step two of a day: attribute the failures of step one")):
+        step = sub.add_parser(name, help=text)
+        step.add_argument("--tables", required=True, help="folder with the history tables")
+        step.add_argument("--day", required=True, type=dt.date.fromisoformat, help="as YYYY-MM-DD")
+        step.add_argument("--out", required=True, help="output folder, the same for both steps")
 
-    load = sub.add_parser("load", help="parse raw exports into day-partitioned history tables")
+    load = sub.add_parser("load", help="parse raw exports into the history tables that reports read")
     load.add_argument("--exports", required=True, help="folder with Demand/, Despatch/ and Stock/ exports")
-    load.add_argument("--history", required=True, help="history folder (demand, despatch, stock, quarantine)")
+    load.add_argument("--history", required=True, help="folder of the history tables")
 
     backfill = sub.add_parser("backfill", help="recompute the reports of every history day")
     backfill.add_argument("--tables", required=True, help="folder with the history tables")
     backfill.add_argument("--out", required=True, help="output folder")
-    backfill.add_argument("--day", action="append", help="only this day (repeatable), as YYYY-MM-DD")
+    backfill.add_argument("--day", action="append", type=dt.date.fromisoformat, help="only this day (repeatable)")
     backfill.add_argument("--rewrite", action="store_true", help="recompute days already committed")
+    return parser
 
-    parser.add_argument("--master", default=None, help="Spark master; spark-submit's when omitted")
-    args = parser.parse_args(argv)
-    spark = build_session(args.master)
-    from stockgap.plans import runs
 
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    spark = build_session(args.master)
     if args.command == "daily":
-        status = runs.run_daily(spark, args.exports, args.exclusions, args.out, strict=args.strict)
+        status = runs.run_daily(spark, args.exports, args.exclusions, args.out, stage_export=args.stage_export)
+        failed = [r[0] for r in status.where("status = 'failed'").collect()]
+        for day in failed:
+            print(f"failed: {day or 'files without a valid day in their name'}", file=sys.stderr)
+        return 1 if failed else 0
+    if args.command == "reconcile":
+        runs.run_reconcile_day(spark, args.tables, args.day, args.out)
+    elif args.command == "attribute":
+        runs.run_attribution_day(spark, args.tables, args.day, args.out)
     elif args.command == "load":
-        status = runs.load_exports(spark, args.exports, args.history).groupBy("snapshot_day", "feed").count()
+        runs.load_exports(spark, args.exports, args.history)
     else:
-        import datetime as dt
-        days = [dt.date.fromisoformat(d) for d in args.day] if args.day else None
-        status = runs.run_backfill(spark, args.tables, args.out, days=days, rewrite=args.rewrite)
-    status.orderBy("snapshot_day").show(1000, truncate=False)
+        runs.run_backfill(spark, args.tables, args.out, days=args.day, rewrite=args.rewrite)
     return 0
 
 

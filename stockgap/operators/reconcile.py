@@ -34,6 +34,7 @@ from stockgap.operators.joins import join_lookup
 from stockgap.rules import DEFAULT_REPORTED_TYPES
 
 LINE_KEYS = ["snapshot_day", "delivery", "item_no", "dlv_type", "ship_to", "material", "dlv_qty"]
+COPY_RUN = 10_000
 USABLE_REQUIRED = ["delivery", "dlv_type", "ship_to", "material", "dlv_qty"]
 
 
@@ -122,9 +123,16 @@ def join_postings(lines: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def expand_copies(df: DataFrame, weight: str = "n_copies") -> DataFrame:
-    """One row per copy of a weighted row, for line-level outputs."""
-    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))))
-            .drop("_copy", weight))
+    """One row per copy of a weighted row, for line-level outputs.
+
+    Copies are made in runs of ``COPY_RUN``, so no row ever holds an array as
+    long as its number of copies.
+    """
+    runs = F.sequence(F.lit(0).cast("bigint"), F.col(weight) - 1, F.lit(COPY_RUN).cast("bigint"))
+    size = F.least(F.col(weight) - F.col("_done"), F.lit(COPY_RUN)).cast("int")
+    return (df.withColumn("_done", F.explode(runs))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+            .drop("_done", "_copy", weight))
 
 
 def shortfall_by_material(joined: DataFrame, dlv_types=DEFAULT_REPORTED_TYPES,

@@ -123,9 +123,12 @@ def audit_sample_failures(spark: SparkSession, tables_dir: str, per_stratum: int
 
 def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per demand day: failures, shortfall, allocation, detail and report row counts."""
-    feeds = Feeds(spark, tables_dir)
-    fails = failures(spark, tables_dir)
-    alloc = allocation(spark, tables_dir)
+    days = Feeds(spark, tables_dir).demand.select("snapshot_day").distinct()
+    return run_summary(days, failures(spark, tables_dir), allocation(spark, tables_dir))
+
+
+def run_summary(days: DataFrame, fails: DataFrame, alloc: DataFrame) -> DataFrame:
+    """One row per day of ``days`` with the sizes of its failures, allocation and area report."""
     f = fails.groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("n_failures"),
                                           F.sum("shortfall").alias("shortfall_units"))
     a = alloc.groupBy("snapshot_day").agg(
@@ -133,7 +136,6 @@ def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("remaining") != 0, F.lit(1))).alias("n_detail"),
         F.sum(F.when(F.col("area") == DEFAULT_RULES.no_stock_area, F.col("net"))).alias("nostock_units"))
     r = area_summary(alloc).groupBy("snapshot_day").agg(F.count(F.lit(1)).alias("n_report"))
-    days = feeds.demand.select("snapshot_day").distinct()
     out = days.join(f, "snapshot_day", "left").join(a, "snapshot_day", "left").join(r, "snapshot_day", "left")
     z = F.lit(0)
     return out.select(

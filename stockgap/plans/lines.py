@@ -38,9 +38,12 @@ def _joined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failure_line_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failure line (diff not 0) of every delivery type."""
-    rec = reconciliation(spark, tables_dir)
-    failed = rec.joined.where(F.col("diff") != 0).select(*LINE_COLUMNS, "n_copies")
-    return expand_copies(failed)
+    return failure_lines(reconciliation(spark, tables_dir).joined)
+
+
+def failure_lines(joined: DataFrame) -> DataFrame:
+    """The failure lines among weighted joined lines, one row per exported copy."""
+    return expand_copies(joined.where(F.col("diff") != 0).select(*LINE_COLUMNS, "n_copies"))
 
 
 def line_reconciliation_full(spark: SparkSession, tables_dir: str) -> DataFrame:

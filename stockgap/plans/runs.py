@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from stockgap.operators.allocation import allocate, allocation_detail
+from stockgap.operators.reconcile import Reconciliation, shortfall_by_material
 from stockgap.operators.report import area_summary
 from stockgap.operators.stock import area_stock, stock_rows_by_type
-from stockgap.plans.attribution import backfill_summary
+from stockgap.plans.attribution import run_summary
 from stockgap.plans.backfill_schema import RUN_SUMMARY_SCHEMA
-from stockgap.plans.daily import allocation, failures
-from stockgap.plans.exports import daily_outputs, feeds_from_exports
+from stockgap.plans.daily import failures
+from stockgap.plans.exports import feeds_from_exports
+from stockgap.plans.lines import failure_lines
 from stockgap.plans.quality import stage_counts
 from stockgap.rules import DEFAULT_RULES
 from stockgap.session import work_folder
@@ -26,44 +28,59 @@ from stockgap.sinks import files
 from stockgap.sinks.history import read_days, write_days
 from stockgap.sources import exports as ex
 from stockgap.sources.report_files import list_export_files, read_report_files
-from stockgap.sources.tables import Feeds, read_exclusions
+from stockgap.sources.tables import Feeds, read_exclusions, table_path
 from stockgap.streaming.jobs import FAILURES_SCHEMA
 
 
-class GateError(RuntimeError):
-    """An export day does not have exactly one report file per feed."""
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once and read back, for results that several outputs build on."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_daily(spark: SparkSession, export_dir: str, exclusions_dir: str, out_dir: str,
-              strict: bool = False, stage_export: bool = False) -> DataFrame:
+def run_daily(spark: SparkSession, export_dir: str, exclusions: str, out_dir: str,
+              stage_export: bool = False) -> DataFrame:
     """Gate, parse, reconcile, attribute and write the outputs of every export day.
 
     ``export_dir`` holds the raw ``Demand/``, ``Despatch/`` and ``Stock/``
-    exports; ``exclusions_dir`` the folder with the ``store_exclusions`` table.
-    Days failing the gate write nothing and are reported with status
-    ``failed`` (or raise ``GateError`` when ``strict``). The stage row counts
-    are written next to the outputs, and with ``stage_export`` the filtered
-    stock rows and area totals too. Returns the per-day run status:
+    exports; ``exclusions`` is the hand-kept CSV list, or a folder with the
+    ``store_exclusions`` table. Written per day: failures, allocation detail and
+    area summary of each delivery type, failure lines, the summary over all types,
+    stage row counts and, with ``stage_export``, the filtered stock rows and area
+    totals. A rerun replaces all of a day's files.
+
+    Days failing the gate write nothing and are reported as ``failed``, as are files
+    whose name holds no valid day (day null). Returns the run status:
     snapshot_day, status.
     """
-    lines = read_report_files(spark, export_dir)
+    work = work_folder(spark, "daily")
     listing = list_export_files(spark, export_dir)
-    exclusions = read_exclusions(spark, exclusions_dir)
-    fails, alloc, summary, gate = daily_outputs(lines, exclusions, files=listing)
-    demand, despatch, stock, _ = feeds_from_exports(lines, listing)
-    status = (gate.groupBy("snapshot_day").agg(F.min("day_ok").alias("ok"))
+    lines = _stored(read_report_files(spark, export_dir), f"{work}/lines")
+    parsed = feeds_from_exports(lines, listing)
+    demand, despatch, stock = (_stored(df, f"{work}/{name}") for name, df in zip(ex.FEEDS, parsed))
+    status = (parsed[3].groupBy("snapshot_day").agg(F.min("day_ok").alias("ok"))
+              .unionByName(listing.where(ex.file_day().isNull()).limit(1)
+                           .select(F.lit(None).cast("date").alias("snapshot_day"), F.lit(False).alias("ok")))
               .select("snapshot_day", F.when(F.col("ok"), "ok").otherwise("failed").alias("status")))
-    failed = [r[0] for r in status.where(F.col("status") == "failed").collect()]
-    if strict and failed:
-        raise GateError(f"export days without exactly one file per feed: {sorted(failed)}")
-    files.write_failures(fails, f"{out_dir}/failures")
-    files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail")
-    files.write_area_summary(summary, f"{out_dir}/area_summary")
-    files.write_report(stage_counts(demand, despatch, stock, exclusions), f"{out_dir}/stage_row_counts",
+    status = _stored(status, f"{work}/status")
+    good = [(r[0],) for r in status.where("status = 'ok'").collect()]
+    by_type = [(*day, t) for day in good for t in DEFAULT_RULES.reported_types]
+
+    excluded = read_exclusions(spark, exclusions)
+    joined = _stored(Reconciliation(demand, despatch, excluded).joined, f"{work}/joined")
+    all_types = _stored(shortfall_by_material(joined, dlv_types=None), f"{work}/failures")
+    fails = all_types.where(F.col("dlv_type").isin(*DEFAULT_RULES.reported_types))
+    alloc = _stored(allocate(fails, area_stock(stock)), f"{work}/allocation")
+    files.write_failures(fails, f"{out_dir}/failures", by_type)
+    files.write_failures_all_types(all_types, f"{out_dir}/failures_all_types", good)
+    files.write_failure_lines(failure_lines(joined), f"{out_dir}/failure_lines", replaced=good)
+    files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail", by_type)
+    files.write_area_summary(area_summary(alloc), f"{out_dir}/area_summary", by_type)
+    files.write_report(stage_counts(demand, despatch, stock, excluded), f"{out_dir}/stage_row_counts",
                        ["stage"], partition_by=("snapshot_day",))
     if stage_export:
         files.write_stage_export(stock_rows_by_type(stock).drop("taken_at"), area_stock(stock),
-                                 f"{out_dir}/stage_export")
+                                 f"{out_dir}/stage_export", by_type)
     return status
 
 
@@ -80,40 +97,58 @@ def committed_days(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], RUN_SUMMARY_SCHEMA)
 
 
+# Days computed and committed together; a stopped run loses at most one such batch.
+BATCH_DAYS = 30
+
+
 def run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, days=None,
-                 rewrite: bool = False) -> DataFrame:
+                 rewrite: bool = False, batch_days: int = BATCH_DAYS) -> DataFrame:
     """Recompute failures, allocation, detail and area summary for history days.
 
     Only days not yet in the run log are computed, unless ``rewrite`` is set
     (then ``days``, or every day, is recomputed). Outputs are partitioned by
-    day and delivery type; a day enters the run log after its outputs are
-    written, so a stopped run resumes with the days it had not committed.
+    day and delivery type and written ``batch_days`` days at a time. A day leaves
+    the run log before its outputs change and enters it after all are written, so
+    a logged day is always complete and a stopped run resumes with the others.
     Returns the run log (one summary row per committed day).
     """
     feeds = Feeds(spark, tables_dir)
-    all_days = feeds.demand.select("snapshot_day").distinct()
+    all_days = feeds.demand.select("snapshot_day").where(F.col("snapshot_day").isNotNull()).distinct()
     if days is not None:
         all_days = all_days.where(F.col("snapshot_day").isin(*days))
     todo = all_days if rewrite else all_days.join(committed_days(spark, out_dir), "snapshot_day", "left_anti")
     pending = sorted(r[0] for r in todo.collect())
-    if not pending:
-        return committed_days(spark, out_dir)
+    for first in range(0, len(pending), batch_days):
+        _backfill_batch(feeds, out_dir, pending[first:first + batch_days])
+    return committed_days(spark, out_dir)
+
+
+def _backfill_batch(feeds: Feeds, out_dir: str, batch: list) -> None:
+    """Write all outputs of some days, each built on the one written before."""
+    spark = feeds.spark
+    days = spark.createDataFrame([(d,) for d in batch], "snapshot_day date")
+    log = f"{out_dir}/{RUN_LOG}"
 
     def only(df: DataFrame) -> DataFrame:
-        return df.where(F.col("snapshot_day").isin(*pending))
-
-    day_frame = spark.createDataFrame([(d,) for d in pending], "snapshot_day date")
-    types = DEFAULT_RULES.reported_types
-    alloc = only(allocation(spark, tables_dir))
-    by = ("snapshot_day", "dlv_type")
-    write_days(only(failures(spark, tables_dir)), f"{out_dir}/failures", day_frame, by, types)
-    write_days(alloc, f"{out_dir}/allocation", day_frame, by, types)
-    write_days(allocation_detail(alloc), f"{out_dir}/allocation_detail", day_frame, by, types)
-    write_days(area_summary(alloc), f"{out_dir}/area_summary", day_frame, by, types)
-    counts = stage_counts(feeds.demand, feeds.despatch, feeds.stock, feeds.exclusions)
-    write_days(only(counts), f"{out_dir}/stage_row_counts", day_frame)
-    write_days(only(backfill_summary(spark, tables_dir)), f"{out_dir}/{RUN_LOG}", day_frame)
-    return committed_days(spark, out_dir)
+        return df.where(F.col("snapshot_day").isin(*batch))
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_days(df, f"{out_dir}/{name}", days, ("snapshot_day", "dlv_type"), DEFAULT_RULES.reported_types)
+        return only(read_days(spark, f"{out_dir}/{name}", df.schema))
+
+    write_days(spark.createDataFrame([], RUN_SUMMARY_SCHEMA), log, days)
+    demand, despatch, stock = only(feeds.demand), only(feeds.despatch), only(feeds.stock)
+    fails = written(Reconciliation(demand, despatch, feeds.exclusions).failures(), "failures")
+    alloc = written(allocate(fails, area_stock(stock)), "allocation")
+    written(allocation_detail(alloc), "allocation_detail")
+    written(area_summary(alloc), "area_summary")
+    write_days(stage_counts(demand, despatch, stock, feeds.exclusions), f"{out_dir}/stage_row_counts", days)
+    write_days(run_summary(days, fails, alloc), log, days)
+
+
+def backfill_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every history day into a fresh folder and return its run log."""
+    return run_backfill(spark, tables_dir, work_folder(spark, "backfill"))
 
 
 def upsert_failures(failures_df: DataFrame, history_path: str, days: DataFrame | None = None) -> None:
@@ -122,8 +157,6 @@ def upsert_failures(failures_df: DataFrame, history_path: str, days: DataFrame |
     ``days`` lists the days being loaded (default: the days present in
     ``failures_df``); a listed day without failures ends with no rows.
     """
-    if days is None:
-        days = failures_df.select("snapshot_day").distinct()
     write_days(failures_df, history_path, days)
 
 
@@ -139,6 +172,11 @@ def failures_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_failures_history(spark, history)
 
 
+def _types_of(day) -> list[tuple]:
+    """The report partitions of one day: a reported delivery type each."""
+    return [(str(day), t) for t in DEFAULT_RULES.reported_types]
+
+
 class MissingFeedError(RuntimeError):
     """A day's demand or despatch export has no rows."""
 
@@ -154,8 +192,9 @@ def run_reconcile_day(spark: SparkSession, tables_dir: str, day, out_dir: str) -
     for name, df in (("demand", feeds.demand), ("despatch", feeds.despatch)):
         if df.where(on_day).limit(1).count() == 0:
             raise MissingFeedError(f"no {name} rows for {day}")
-    result = failures(spark, tables_dir).where(on_day)
-    files.write_failures(result, f"{out_dir}/failures")
+    result = Reconciliation(feeds.demand.where(on_day), feeds.despatch.where(on_day), feeds.exclusions).failures()
+    result = _stored(result, f"{work_folder(spark, 'reconcile')}/failures")
+    files.write_failures(result, f"{out_dir}/failures", _types_of(day))
     return result
 
 
@@ -171,14 +210,15 @@ def run_attribution_day(spark: SparkSession, tables_dir: str, day, out_dir: str,
         part = files.read_failures(spark, f"{out_dir}/failures", iso, t)
         handoff = part if handoff is None else handoff.unionByName(part)
     stock = Feeds(spark, tables_dir).stock.where(F.col("snapshot_day") == F.lit(iso).cast("date"))
-    alloc = allocate(handoff, area_stock(stock, rules), rules)
+    alloc = _stored(allocate(handoff, area_stock(stock, rules), rules), f"{work_folder(spark, 'attribution')}/allocation")
     summary = area_summary(alloc)
-    files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail")
-    files.write_area_summary(summary, f"{out_dir}/area_summary")
+    files.write_allocation_detail(alloc, f"{out_dir}/allocation_detail", _types_of(day))
+    files.write_area_summary(summary, f"{out_dir}/area_summary", _types_of(day))
     return summary
 
 
 MANIFEST = "_loaded_files"
+HISTORY_TABLES = {"demand": "demand_lines", "despatch": "despatch_postings", "stock": "stock_bins"}
 
 
 def _manifest_schema() -> StructType:
@@ -191,9 +231,9 @@ def load_exports(spark: SparkSession, export_dir: str, history_dir: str) -> Data
 
     A day is (re)loaded when any of its export files is not yet in the
     manifest of loaded files; all of that day's files are then parsed
-    together and replace the day's rows in ``history_dir/demand``,
-    ``despatch``, ``stock`` and ``quarantine``, after which the manifest
-    records the day's files. Days whose files were all loaded are skipped, so
+    together and replace the day's rows in the tables that every report reads
+    (``demand_lines``, ``despatch_postings``, ``stock_bins``) and in
+    ``quarantine``, after which the manifest records the day's files. Days whose files were all loaded are skipped, so
     a restart after a stop only does the remaining days, and a second file
     arriving for a loaded day reloads that day with both files.
     Returns the manifest rows of the days loaded by this call.
@@ -212,10 +252,10 @@ def load_exports(spark: SparkSession, export_dir: str, history_dir: str) -> Data
     if not new_days:
         return loaded.limit(0)
     day_frame = spark.createDataFrame([(d,) for d in new_days], "snapshot_day date")
-    lines = (read_report_files(spark, export_dir)
-             .where(ex.file_day().isin(*new_days)))
+    lines = _stored(read_report_files(spark, export_dir, days=new_days).where(ex.file_day().isin(*new_days)),
+                    f"{work_folder(spark, 'load')}/lines")
     for layout in ex.LAYOUTS.values():
-        write_days(ex.parse_export(lines, layout), f"{history_dir}/{layout.feed}", day_frame)
+        write_days(ex.parse_export(lines, layout), table_path(history_dir, HISTORY_TABLES[layout.feed]), day_frame)
     quarantined = (ex.quarantine(lines, ex.DEMAND_LAYOUT).unionByName(ex.quarantine(lines, ex.DESPATCH_LAYOUT))
                    .withColumn("snapshot_day", ex.file_day()))
     write_days(quarantined, f"{history_dir}/quarantine", day_frame)
@@ -231,4 +271,4 @@ def read_history(spark: SparkSession, history_dir: str, feed: str) -> DataFrame:
               StructField("line_no", IntegerType())]
     fields += [StructField(col, LongType() if name in layout.integers else StringType())
                for name, col in layout.columns]
-    return read_days(spark, f"{history_dir}/{feed}", StructType(fields))
+    return read_days(spark, table_path(history_dir, HISTORY_TABLES[feed]), StructType(fields))

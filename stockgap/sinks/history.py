@@ -3,9 +3,9 @@
 A rerun or a corrected day must replace that day's rows, including deleting
 keys it no longer produces, without touching other days. Writing with
 dynamic partition overwrite replaces exactly the partitions present in the
-written data; a day that now has no rows at all is written as a single
-marker row (``_row`` null) so its old partition is replaced too. Readers go
-through ``read_days``, which drops the markers. Nothing is deleted by path.
+written data, so every replaced partition also gets one marker row: a day that
+now has no rows at all is replaced too. Readers go through ``read_days``, which
+drops the markers. Nothing is deleted by path.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-MARKER = "_row"
+MARKER = "_marker"
 
 
 def write_days(df: DataFrame, path: str, days: DataFrame | None = None,
@@ -23,36 +23,31 @@ def write_days(df: DataFrame, path: str, days: DataFrame | None = None,
     """Replace the day partitions of ``path`` with ``df``'s rows.
 
     ``days`` (one column named like the first partition column) lists every
-    day being replaced; days in it without rows get a marker row. With a
-    second partition level (for example the delivery type), ``second_level``
-    lists its values so that each (day, value) partition is replaced as well.
+    day being replaced, whether it has rows or not; without it, the days of
+    ``df`` are. With a second partition level (for example the delivery type),
+    ``second_level`` lists its values so that each (day, value) partition is
+    replaced as well. Rows are gathered by partition, large ones over several tasks.
     """
-    day_col = partition_by[0]
-    rows = df.withColumn(MARKER, F.lit(True))
+    rows = df.withColumn(MARKER, F.lit(None).cast("boolean"))
     if days is not None:
-        grid = days.select(day_col).distinct()
+        markers = days.select(partition_by[0]).distinct().withColumn(MARKER, F.lit(True))
         if len(partition_by) > 1:
-            grid = grid.select(day_col, F.explode(F.array(*[F.lit(v) for v in second_level]))
-                               .alias(partition_by[1]))
-        present = rows.select(*partition_by).distinct()
-        missing = grid.join(present, list(partition_by), "left_anti")
-        markers = missing
-        for field in rows.schema.fields:
+            markers = markers.withColumn(partition_by[1], F.explode(F.array(*map(F.lit, second_level))))
+        for field in df.schema.fields:
             if field.name not in partition_by:
                 markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-        rows = rows.unionByName(markers.select(*rows.columns))
-    (rows.write.mode("overwrite")
+        rows = rows.unionByName(markers)
+    (rows.hint("rebalance", *map(F.col, partition_by))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows of a history table written by ``write_days``, markers dropped.
+    """Rows of a Parquet table, markers of ``write_days`` dropped if it has any.
 
     ``schema`` is the table's logical schema, partition columns included.
     """
     full = StructType(list(schema.fields) + [StructField(MARKER, BooleanType())])
-    return (spark.read.schema(full).parquet(path)
-            .where(F.col(MARKER).isNotNull())
-            .select(*[f.name for f in schema.fields]))
+    return spark.read.schema(full).parquet(path).where(F.col(MARKER).isNull()).select(*schema.fieldNames())

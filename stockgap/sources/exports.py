@@ -7,8 +7,8 @@ are found by header name, since exports may carry more columns in any order.
 
 Input is a DataFrame of report lines: ``file_name``, ``feed``, ``line_no``
 (zero-based, blank lines counted) and ``text``. Each file's header is taken
-from its own header line through a join with a one-row-per-file table, so a
-file is never gathered into a single task.
+from its own header line through a one-row-per-file table, which is broadcast
+after a check of its size, so the lines of a file stay where they were read.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockgap.functions.columns import whole_number
+from stockgap.operators.joins import bounded_broadcast
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,14 @@ def _value(fields: Column, header: Column, name: str) -> Column:
     return F.when(pos > 0, F.nullif(F.get(fields, pos - 1), F.lit("")))
 
 
-def _headers(lines: DataFrame, layout: ReportLayout) -> DataFrame:
-    """One row per file: its header fields and last line number."""
-    header = (lines.where(F.col("line_no") == layout.header_line)
-              .select("file_name", _fields(F.col("text")).alias("_header")))
-    last = lines.groupBy("file_name").agg(F.max("line_no").alias("_last_line"))
-    return header.join(last, "file_name", "right")
+def _file_heads(feed: DataFrame, layout: ReportLayout) -> DataFrame:
+    """One row per file that has a header line: the header's text and the last line number."""
+    header = F.col("line_no") == layout.header_line
+    heads = (feed.groupBy("file_name")
+             .agg(F.max(F.when(header, F.col("text"))).alias("_header_text"),
+                  F.max("line_no").alias("_last_line"))
+             .where(F.col("_header_text").isNotNull()))
+    return bounded_broadcast(heads, bound=feed.where(header).select("file_name"))
 
 
 def _slot(layout: ReportLayout, name: str) -> str:
@@ -95,9 +98,9 @@ def candidate_lines(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     header name (cleaned text, named by ``_slot``) and ``_fields``.
     """
     feed = lines.where(F.col("feed") == layout.feed)
-    heads = _headers(feed, layout)
     data = (feed.where(F.col("line_no") > max(layout.skip_lines + (layout.header_line,)))
-            .join(heads, "file_name"))
+            .join(_file_heads(feed, layout), "file_name")
+            .withColumn("_header", _fields(F.col("_header_text"))))
     if layout.footer_lines:
         data = data.where(F.col("line_no") <= F.col("_last_line") - layout.footer_lines)
     fields = _fields(F.col("text"))
@@ -156,11 +159,9 @@ def layout_check(lines: DataFrame) -> DataFrame:
     checks = []
     for layout in LAYOUTS.values():
         feed = lines.where(F.col("feed") == layout.feed)
-        header_text = (feed.where(F.col("line_no") == layout.header_line)
-                       .select("file_name", F.col("text").alias("_header_text")))
         names = F.filter(_fields(F.col("_header_text")), lambda f: f != "")
         required = F.array(*[F.lit(n) for n, _ in layout.columns])
-        per_file = (feed.join(header_text, "file_name", "left")
+        per_file = (feed.join(_file_heads(feed, layout).drop("_last_line"), "file_name", "left")
                     .groupBy("file_name", "feed", "_header_text")
                     .agg(F.count(F.lit(1)).alias("n_lines"),
                          F.count(F.when((F.col("line_no") > layout.header_line)

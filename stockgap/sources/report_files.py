@@ -10,9 +10,13 @@ file is ever gathered into one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockgap.operators.joins import join_lookup
+
 # Feed folder name -> feed.
 FEED_FOLDERS = {"Demand": "demand", "Despatch": "despatch", "Stock": "stock"}
 
@@ -43,7 +47,7 @@ def list_export_files(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF-16LE",
-                      line_sep: str = "\r\n") -> DataFrame:
+                      line_sep: str = "\r\n", days: list[date] | None = None) -> DataFrame:
     """Report lines (file_name, feed, line_no, text) of every export under ``export_dir``.
 
     Files are read as text split on the encoded line separator, so a large
@@ -52,11 +56,15 @@ def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF
     by the lines of the file's earlier splits (a running sum over the
     file's splits, a few rows per file). A leading byte-order mark is dropped.
     ``file_name`` is the path relative to ``export_dir``
-    (``Demand/demand_20261201.txt``).
+    (``Demand/demand_20261201.txt``). With ``days``, only files whose names hold one
+    of these days are opened.
     """
     root = export_dir.rstrip("/")
-    raw = (spark.read.option("encoding", encoding).option("lineSep", line_sep)
-           .option("recursiveFileLookup", "true").text(root)
+    reader = (spark.read.option("encoding", encoding).option("lineSep", line_sep)
+              .option("recursiveFileLookup", "true"))
+    if days is not None:
+        reader = reader.option("pathGlobFilter", "*{" + ",".join(f"{d:%Y%m%d}" for d in days) + "}*")
+    raw = (reader.text(root)
            .select(F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_id"),
@@ -64,7 +72,7 @@ def read_report_files(spark: SparkSession, export_dir: str, encoding: str = "UTF
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
+    numbered = join_lookup(raw, splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"], "inner")
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int")
     rel = _relative(F.col("_path"))
     text = F.when(line_no == 0, F.regexp_replace(F.col("_text"), "^\ufeff", "")).otherwise(F.col("_text"))

@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from stockgap.sinks.history import read_days
+
 DEMAND_SCHEMA = StructType([
     StructField("snapshot_day", DateType()),
     StructField("delivery", LongType()),
@@ -79,12 +81,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one history table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one history table with its declared schema: a plain one, or one loaded day by day."""
+    return read_days(spark, table_path(tables_dir, name), SCHEMAS[name])
 
 
 def read_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store exclusions list; a missing list excludes no store."""
+    """The store exclusions list: a tables folder's, or a ``.csv`` file; a missing list excludes no store."""
+    if tables_dir.lower().endswith(".csv"):
+        return read_exclusions_csv(spark, tables_dir)
     path = table_path(tables_dir, "store_exclusions")
     try:
         return spark.read.schema(EXCLUSIONS_SCHEMA).parquet(path)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from stockgap.operators.reconcile import expand_copies
+from stockgap.operators.report import area_summary
 from stockgap.plans import daily, exports, runs
 from stockgap.sinks import files
 from stockgap.sources.report_files import read_report_files
@@ -163,7 +168,6 @@ def test_gate_counts_empty_export_files(spark, scratch):
 
 
 def test_two_step_day_with_hand_off(spark, scratch):
-    import datetime as dt
     src = tables(TABLES)
     day = dt.date(2026, 11, 10)
     out = f"{scratch}/twostep"
@@ -202,3 +206,67 @@ def test_load_exports_replaces_days_and_skips_loaded_files(spark, scratch):
     for feed, job in (("demand", ex_plans.ingest_demand_export), ("despatch", ex_plans.ingest_despatch_export),
                       ("stock", ex_plans.ingest_stock_export)):
         assert_same_rows(spark_rows(runs.read_history(spark, history, feed)), spark_rows(job(spark, src)), feed)
+
+
+def _files_of(folder: str) -> str:
+    return "".join(open(f).read() for f in sorted(glob.glob(f"{folder}/*.csv")))
+
+
+def test_rerun_replaces_types_without_failures(spark, scratch):
+    day = dt.date(2026, 11, 10)
+    rows = spark.createDataFrame([(day, "ZLFA", "A", 3), (day, "ZLFS", "B", 2)],
+                                 "snapshot_day date, dlv_type string, material string, shortfall bigint")
+    both = [(day, "ZLFA"), (day, "ZLFS")]
+    files.write_failures(rows, f"{scratch}/failures", both)
+    files.write_failures(rows.where("dlv_type = 'ZLFA'"), f"{scratch}/failures", both)
+    part = f"{scratch}/failures/snapshot_day=2026-11-10"
+    assert _files_of(f"{part}/dlv_type=ZLFA") == "material,shortfall\nA,3\n"
+    assert _files_of(f"{part}/dlv_type=ZLFS") == "material,shortfall\n"
+    assert files.read_failures(spark, f"{scratch}/failures", "2026-11-10", "ZLFS").count() == 0
+
+
+def test_reports_read_loaded_exports(spark, scratch):
+    src = tables(TABLES)
+    _stage_exports(src, f"{scratch}/exports")
+    # An impossible date in a file name, made up for the test.
+    open(f"{scratch}/exports/Demand/demand_20261301.txt", "w").close()
+    runs.load_exports(spark, f"{scratch}/exports", f"{scratch}/history")
+    shutil.copy(table_path(src, "store_exclusions"), f"{scratch}/history")
+    expected = exports.daily_failures_run(spark, src)
+    got = daily.area_report(spark, f"{scratch}/history").where("snapshot_day < '2026-12-03'")
+    assert_same_rows(spark_rows(got), spark_rows(expected), "area report of loaded exports")
+
+
+def test_stopped_backfill_leaves_complete_days_only(spark, scratch, monkeypatch):
+    src, out = tables(TABLES), f"{scratch}/backfill"
+    days = sorted(r[0] for r in Feeds(spark, src).demand.select("snapshot_day").distinct().collect())[:3]
+
+    def committed():
+        return sorted(r[0] for r in runs.committed_days(spark, out).collect())
+
+    def stop_at(call):
+        calls = []
+
+        def summary(alloc):
+            calls.append(alloc)
+            if len(calls) == call:
+                raise KeyboardInterrupt
+            return area_summary(alloc)
+        monkeypatch.setattr(runs, "area_summary", summary)
+
+    stop_at(2)
+    with pytest.raises(KeyboardInterrupt):
+        runs.run_backfill(spark, src, out, days=days, batch_days=1)
+    assert committed() == days[:1]
+    monkeypatch.undo()
+    runs.run_backfill(spark, src, out, days=days)
+    assert committed() == days
+    stop_at(1)
+    with pytest.raises(KeyboardInterrupt):
+        runs.run_backfill(spark, src, out, days=days, rewrite=True, batch_days=2)
+    assert committed() == days[2:]
+
+
+def test_copies_beyond_one_run(spark):
+    rows = spark.createDataFrame([("a", 25_001), ("b", 1), ("c", 10_000)], "line string, n_copies bigint")
+    assert dict(expand_copies(rows).groupBy("line").count().collect()) == {"a": 25_001, "b": 1, "c": 10_000}
