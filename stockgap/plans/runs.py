@@ -226,6 +226,18 @@ def _manifest_schema() -> StructType:
                        StructField("feed", StringType())])
 
 
+def replace_feed_days(rows: DataFrame, path: str, days: list) -> None:
+    """Replace ``days`` of a history table with ``rows``, which should be stored rows.
+
+    Reports read these tables as they are, so a day without rows gets an empty
+    file instead of a marker row.
+    """
+    write_days(rows, path)
+    filled = {r[0] for r in rows.select("snapshot_day").distinct().collect()}
+    for day in sorted(set(days) - filled):
+        rows.drop("snapshot_day").limit(0).write.mode("overwrite").parquet(f"{path}/snapshot_day={day}")
+
+
 def load_exports(spark: SparkSession, export_dir: str, history_dir: str) -> DataFrame:
     """Parse raw exports into day-partitioned history tables, replacing whole days.
 
@@ -252,10 +264,12 @@ def load_exports(spark: SparkSession, export_dir: str, history_dir: str) -> Data
     if not new_days:
         return loaded.limit(0)
     day_frame = spark.createDataFrame([(d,) for d in new_days], "snapshot_day date")
+    work = work_folder(spark, "load")
     lines = _stored(read_report_files(spark, export_dir, days=new_days).where(ex.file_day().isin(*new_days)),
-                    f"{work_folder(spark, 'load')}/lines")
+                    f"{work}/lines")
     for layout in ex.LAYOUTS.values():
-        write_days(ex.parse_export(lines, layout), table_path(history_dir, HISTORY_TABLES[layout.feed]), day_frame)
+        rows = _stored(ex.parse_export(lines, layout), f"{work}/{layout.feed}")
+        replace_feed_days(rows, table_path(history_dir, HISTORY_TABLES[layout.feed]), new_days)
     quarantined = (ex.quarantine(lines, ex.DEMAND_LAYOUT).unionByName(ex.quarantine(lines, ex.DESPATCH_LAYOUT))
                    .withColumn("snapshot_day", ex.file_day()))
     write_days(quarantined, f"{history_dir}/quarantine", day_frame)

@@ -270,3 +270,13 @@ def test_stopped_backfill_leaves_complete_days_only(spark, scratch, monkeypatch)
 def test_copies_beyond_one_run(spark):
     rows = spark.createDataFrame([("a", 25_001), ("b", 1), ("c", 10_000)], "line string, n_copies bigint")
     assert dict(expand_copies(rows).groupBy("line").count().collect()) == {"a": 25_001, "b": 1, "c": 10_000}
+
+
+def test_reloaded_day_without_rows_ends_empty(spark, scratch):
+    days = [dt.date(2026, 11, 10), dt.date(2026, 11, 11)]
+    rows = spark.createDataFrame([(d, 1, "A", -2) for d in days],
+                                 "snapshot_day date, reference long, material string, quantity long")
+    path = table_path(scratch, "despatch_postings")
+    runs.replace_feed_days(rows, path, days)
+    runs.replace_feed_days(rows.where("reference = 0"), path, days[:1])
+    assert [r.snapshot_day for r in Feeds(spark, scratch).despatch.collect()] == days[1:]
