@@ -3,12 +3,16 @@
 The corpus's byte sequences of length ``ORDER`` + 1 are counted into a trie of
 contexts. A byte is predicted from the longest known context; when the context
 never saw the byte, the model escapes to a shorter one with the chance that
-escape estimate C gives, and bytes the longer context did see are excluded there.
+escape estimate D gives, and bytes the longer context did see are excluded there.
 What no context knows is uniform over the bytes left.
 
-The trie that tasks share is bounded: of all counted sequences, the most frequent
-``TRIE_SEQUENCES`` are kept, by a count threshold read off a histogram. Counting
-itself covers the whole corpus and grows with it.
+The trie holds every sequence of the corpus and grows with it, so no task holds it
+whole. Its lowest levels, up to three bytes, have a size that the byte values bound;
+all tasks share them. The levels above are cut into branches by the last three bytes
+of the context, and each branch answers for the sequences that belong to it.
+Most text consists of few sequences: the answers for the most frequent ones are
+broadcast, up to a fixed number, and only the others meet their branch in a shuffle.
+That number decides where an answer comes from, never what it is.
 
 Beside it stands a plain baseline: word frequencies smoothed by one. Counts of
 frequent words are broadcast, again up to a fixed number; all other words
@@ -29,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockgap.llm.tables import held_out, read_table
@@ -37,7 +41,9 @@ from stockgap.llm.text_arrays import RangeHashes, blocks, byte_class, mix, spans
 from stockgap.session import ensure_checkpoint_dir
 
 ORDER = 5
-TRIE_SEQUENCES = 1_000_000
+# Context bytes that name a branch of the trie; the levels below are shared.
+BRANCH = 3
+FREQUENT_SEQUENCES = 1_000_000
 FREQUENT_WORDS = 1_000_000
 END = b"\n"
 SYMBOLS = 256
@@ -48,6 +54,8 @@ IN_WORD = ~byte_class(b" \n")
 END_HASH = np.uint64(1)
 # Distinct keys a task gathers before it passes their counts on.
 HELD_KEYS = 1_000_000
+# Rows of whole branches that a task answers at once.
+BRANCH_ROWS = 200_000
 
 
 def token_stream(block) -> tuple[np.ndarray, np.ndarray]:
@@ -125,20 +133,24 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, kind: int, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys and counts from the lowest threshold that leaves at most ``limit`` keys, and it."""
-    own = counts.where(F.col("kind") == kind)
-    steps = own.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    threshold, total = 100_001, 0
-    for row in steps:
+def frequent(counts: DataFrame, limit: int) -> Column:
+    """Condition on ``n`` that holds for at most ``limit`` rows, the most frequent ones."""
+    step = F.floor(F.log2("n") * 8)
+    lowest, total = 1 << 10, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         total += row["count"]
         if total > limit:
             break
-        threshold = row["n"]
-    kept = own.where(F.col("n") >= threshold).select("key", "n").toArrow()
-    keys = kept.column("key").to_numpy().view(np.uint64)
+        lowest = row["step"]
+    return step >= lowest
+
+
+def _sorted_arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and the values beside them."""
+    table = rows.toArrow()
+    keys = table.column(0).to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], kept.column("n").to_numpy()[order], threshold
+    return keys[order], table.column(1).to_numpy()[order]
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -166,49 +178,35 @@ class Level:
 
 
 class PartialMatching:
-    """The context trie, one sorted level per context length, and a table of ready answers."""
+    """The context trie, one sorted level per context length.
+
+    ``lower`` holds ready levels, from the empty context on; the others are built
+    from ``sequences``.
+    """
 
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray):
-        self.levels: list[Level] = []
-        for order in range(ORDER + 1):
-            pairs, group = np.unique(sequences & _low_bytes(order + 1), return_inverse=True)
+    def __init__(self, sequences: np.ndarray, counts: np.ndarray, lower: tuple[Level, ...] = (), order: int = ORDER):
+        self.levels = list(lower)
+        for length in range(len(lower), order + 1):
+            pairs, group = np.unique(sequences & _low_bytes(length + 1), return_inverse=True)
             n = np.bincount(group, counts, len(pairs))
             contexts, of_pair = np.unique(pairs >> np.uint64(8), return_inverse=True)
             shorter = np.zeros(len(pairs))
-            if order and len(pairs):
+            if length and len(pairs):
                 below = self.levels[-1]
-                shorter = below.counts[_find(below.pairs, pairs & _low_bytes(order))]
+                shorter = below.counts[_find(below.pairs, pairs & _low_bytes(length))]
             self.levels.append(Level(pairs, n, contexts, np.bincount(of_pair, n, len(contexts)),
                                      np.bincount(of_pair, minlength=len(contexts)).astype(float),
                                      np.bincount(of_pair, shorter, len(contexts))))
-        known = self.levels[-1].pairs
-        slots = 1 << max(int(2 * len(known)).bit_length(), 4)
-        self.slot_mask = np.uint64(slots - 1)
-        self.slot_key = np.full(slots, np.iinfo(np.uint64).max, dtype=np.uint64)
-        self.slot_value = np.zeros(slots, dtype=np.float32)
-        slot = mix(known) & self.slot_mask
-        self.slot_key[slot] = known
-        self.slot_value[slot] = self._walk(known)
-        # Where keys met in one slot, the value must be that of the key that stayed.
-        stayed = self.slot_key[slot] == known
-        self.slot_value[slot[stayed]] = self._walk(known[stayed])
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of each packed byte after its context."""
-        slot = mix(codes) & self.slot_mask
-        value = self.slot_value[slot].astype(np.float64)
-        open_ = np.flatnonzero(self.slot_key[slot] != codes)
-        if len(open_):
-            different, back = np.unique(codes[open_], return_inverse=True)
-            value[open_] = self._walk(different)[back]
-        return value
+        """log10 probability of each packed byte after its context.
 
-    def _walk(self, codes: np.ndarray) -> np.ndarray:
-        """From the longest context down: predict, or escape and exclude."""
+        From the longest context down: predict, or escape and exclude.
+        """
         value = np.zeros(len(codes))
         left = np.arange(len(codes))
         gone, gone_kinds = np.zeros(len(codes)), np.zeros(len(codes))
-        for order in range(ORDER, -1, -1):
+        for order in range(len(self.levels) - 1, -1, -1):
             level = self.levels[order]
             context = _find(level.contexts, (codes[left] >> np.uint64(8)) & _low_bytes(order))
             seen = context >= 0
@@ -228,24 +226,95 @@ class PartialMatching:
         return value
 
 
-def score(docs: DataFrame, counts: DataFrame, trie_sequences: int = TRIE_SEQUENCES,
+class Answers:
+    """Ready log10 probabilities of frequent sequences, in a hash table with one place a slot."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values = keys, values
+        slots = 1 << max(int(2 * len(keys)).bit_length(), 4)
+        self.mask = np.uint64(slots - 1)
+        self.slot_key = np.full(slots, np.iinfo(np.uint64).max, dtype=np.uint64)
+        self.slot_value = np.zeros(slots)
+        slot = mix(keys) & self.mask
+        self.slot_key[slot] = keys
+        # Where keys met in one slot, the value must be that of the key that stayed.
+        stayed = self.slot_key[slot] == keys
+        self.slot_value[slot[stayed]] = values[stayed]
+
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each sequence, zero where it is not held, and whether it is held."""
+        slot = mix(codes) & self.mask
+        value, held = self.slot_value[slot], self.slot_key[slot] == codes
+        other = np.flatnonzero(~held)
+        at = _find(self.keys, codes[other])
+        held[other] = at >= 0
+        value[other] = np.where(at >= 0, self.values[at], 0.0) if len(self.values) else 0.0
+        return value, held
+
+
+def _answer_branches(batches: Iterator[pa.RecordBatch], lower: tuple[Level, ...]) -> Iterator[pa.RecordBatch]:
+    """Reads (branch, key, n) in order of branches; rows without ``n`` are asked for, the others are the trie.
+
+    A branch fixes three of a sequence's bytes, so the bytes left bound its size.
+    """
+    held, size = [], 0
+
+    def answer(rows: np.ndarray) -> pa.RecordBatch:
+        asked = rows[2] == 0
+        known, keys = rows[:, ~asked], rows[1, asked]
+        model = PartialMatching(known[1].view(np.uint64), known[2], lower)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(model.log10(keys.view(np.uint64)))], ["key", "value"])
+
+    for batch in batches:
+        held.append(np.stack([batch.column(i).to_numpy() for i in range(3)]))
+        size += batch.num_rows
+        if size >= BRANCH_ROWS and held[-1][0, -1] != held[0][0, 0]:
+            rows = np.concatenate(held, axis=1)
+            whole = int(np.searchsorted(rows[0], rows[0, -1]))
+            yield answer(rows[:, :whole])
+            held, size = [rows[:, whole:]], rows.shape[1] - whole
+    if held:
+        yield answer(np.concatenate(held, axis=1))
+
+
+def sequence_answers(asked: DataFrame, sequences: DataFrame) -> DataFrame:
+    """(key, value): the log10 probability of each different ``key`` in ``asked``, from the whole trie."""
+    shortest = F.col("key").bitwiseAND((1 << 8 * BRANCH) - 1)
+    low = _sorted_arrays(sequences.groupBy(shortest.alias("key")).agg(F.sum("n").alias("n")))
+    shared = asked.sparkSession.sparkContext.broadcast(tuple(PartialMatching(*low, order=BRANCH - 1).levels))
+    branch = F.shiftright("key", 8).bitwiseAND((1 << 8 * BRANCH) - 1)
+    rows = asked.select("key").distinct().withColumn("n", F.lit(0).cast("long")).unionByName(sequences.select("key", "n"))
+    return (rows.select(branch.alias("branch"), "key", "n").repartition("branch").sortWithinPartitions("branch")
+            .mapInArrow(lambda batches: _answer_branches(batches, shared.value), "key long, value double"))
+
+
+def score(docs: DataFrame, counts: DataFrame, frequent_sequences: int = FREQUENT_SEQUENCES,
           frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """``docs`` (doc_id, held_out, text) with the model's and the baseline's log10 probability."""
     spark = docs.sparkSession
-    known = counts.where(F.col("kind") == WORD)
+    known, sequences = counts.where(F.col("kind") == WORD), counts.where(F.col("kind") == SEQUENCE)
     size = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, norm = size["tokens"], float(np.log10(size["tokens"] + size["distinct"] + 1))
-    sequences, n, _ = most_frequent(counts, SEQUENCE, trie_sequences)
-    words, word_counts, threshold = most_frequent(counts, WORD, frequent_words)
-    model = spark.sparkContext.broadcast(PartialMatching(sequences, n))
-    frequent = spark.sparkContext.broadcast((words, np.log10(word_counts + 1.0)))
+    # A sequence that was seen is predicted by its longest context alone.
+    after_context = Window.partitionBy(F.shiftright("key", 8))
+    seen = sequences.select("key", "n", F.log10((F.col("n") - ESCAPED) / F.sum("n").over(after_context)).alias("value"))
+    often = spark.sparkContext.broadcast(
+        Answers(*_sorted_arrays(seen.where(frequent(sequences, frequent_sequences)).select("key", "value"))))
+    common = frequent(known, frequent_words)
+    word_logs = known.select("kind", "key", "n", F.log10(F.col("n") + 1.0).alias("value"))
+    shared_words = spark.sparkContext.broadcast(_sorted_arrays(word_logs.where(common).select("key", "value")))
+
+    def lists(keys: np.ndarray, absent: np.ndarray, of_text: np.ndarray) -> pa.Array:
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(absent)])[of_text],
+                                             keys[absent].view(np.int64)).cast(pa.list_(pa.int64()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        words, log_count = frequent.value
+        words, log_count = shared_words.value
         for block in blocks(batches):
             data, offsets = token_stream(block)
             codes, begins = _sequences(data, offsets)
+            chances, held = often.value(codes)
             hashes, of_text = _word_hashes(data, offsets)
             hashes = np.insert(hashes, of_text[1:], END_HASH)
             of_text = of_text + np.arange(len(of_text))
@@ -253,28 +322,32 @@ def score(docs: DataFrame, counts: DataFrame, trie_sequences: int = TRIE_SEQUENC
             at = _find(words, different)[back]
             found = at >= 0
             logs = np.where(found, log_count[at] if len(log_count) else 0.0, 0.0)
-            rare = pa.LargeListArray.from_arrays(
-                np.concatenate([[0], np.cumsum(~found)])[of_text], hashes[~found].view(np.int64))
             n = block.rows.num_rows
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(n)), block.rows.column("doc_id"), block.rows.column("held_out"),
                  pa.array(np.diff(of_text)), pa.array(sum_by_text(found.astype(np.int64), of_text).astype(np.int64)),
-                 pa.array(sum_by_text(logs, of_text)), pa.array(sum_by_text(model.value.log10(codes), begins)),
-                 rare.cast(pa.list_(pa.int64()))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent", "score", "rare"])
+                 pa.array(sum_by_text(logs, of_text)), pa.array(sum_by_text(chances, begins)),
+                 lists(hashes, ~found, of_text), lists(codes, ~held, begins)],
+                ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent", "score", "rare_words", "rare_sequences"])
             row += n
 
     ensure_checkpoint_dir(spark)
     scored = docs.select("doc_id", "held_out", "text").mapInArrow(
         run, "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent double, score double, "
-             "rare array<long>").checkpoint()
-    uncommon = known.where(F.col("n") < threshold).select("key", "n")
-    rest = (scored.select("row", F.explode("rare").alias("key")).join(uncommon, "key")
-            .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs")))
-    return scored.drop("rare").join(rest, "row", "left").select(
+             "rare_words array<long>, rare_sequences array<long>").checkpoint()
+    rare_words = scored.select("row", F.lit(WORD).alias("kind"), F.explode("rare_words").alias("key"))
+    rare_sequences = scored.select("row", F.lit(SEQUENCE).alias("kind"), F.explode("rare_sequences").alias("key"))
+    answers = word_logs.where(~common).select("kind", "key", "value").unionByName(
+        sequence_answers(rare_sequences, sequences).select(F.lit(SEQUENCE).alias("kind"), "key", "value"))
+    is_word = F.col("kind") == WORD
+    rest = (rare_words.unionByName(rare_sequences).join(answers, ["kind", "key"]).groupBy("row")
+            .agg(F.count_if(is_word).alias("n_rare"), F.sum(F.when(is_word, F.col("value"))).alias("rare_logs"),
+                 F.sum(F.when(~is_word, F.col("value"))).alias("rare_score")))
+    return scored.drop("rare_words", "rare_sequences").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score")
+        (F.col("frequent") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,3 +138,25 @@ def test_partial_matching_is_a_distribution_and_counts_match(docs):
         words = every[row["doc_id"]]
         assert row["n_tokens"] == len(words) and row["n_known"] == sum(w in known for w in words)
         assert math.isclose(row["base_score"], sum(math.log10(known.get(w, 0) + 1) - norm for w in words), rel_tol=1e-9)
+
+
+def test_every_sequence_answers_as_the_whole_trie_does(docs):
+    """The share of sequences that is broadcast must not change a score."""
+    texts = docs.select("doc_id", (F.col("doc_id") % 4 == 0).alias("held_out"), "text").unionByName(
+        docs.sparkSession.createDataFrame([(900, True, "quite n\u00e4w words, a\u0142l unseen"), (901, True, "lanternglows brid")],
+                                          "doc_id long, held_out boolean, text string"))
+    language_model.ensure_checkpoint_dir(docs.sparkSession)
+    counts = language_model.corpus_counts(texts.where("not held_out")).checkpoint()
+    trie = language_model._sorted_arrays(counts.where(F.col("kind") == language_model.SEQUENCE).select("key", "n"))
+    model = language_model.PartialMatching(*trie)
+    expected = {}
+    for row in texts.collect():
+        data = b"\n" * language_model.ORDER + b" ".join((row["text"] or "").encode().lower().split()) + b"\n"
+        codes = [int.from_bytes(data[i:i + language_model.ORDER + 1], "big") for i in range(len(data) - language_model.ORDER)]
+        expected[row["doc_id"]] = model.log10(np.array(codes, dtype=np.uint64)).sum()
+    for broadcast in (0, 50, 1_000_000):
+        found = language_model.score(texts, counts, frequent_sequences=broadcast).collect()
+        assert len(found) == len(expected)
+        assert all(math.isclose(r["score"], expected[r["doc_id"]], rel_tol=1e-9) for r in found)
+    untaught = language_model.score(texts, counts.where(F.lit(False))).where("doc_id = 401").first()
+    assert math.isclose(untaught["score"], -math.log10(256)) and untaught["n_known"] == 0
