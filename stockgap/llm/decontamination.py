@@ -1,29 +1,31 @@
 """Benchmark decontamination: find documents that hold an evaluation item, edits included.
 
-Where a document shares a few uncommon word pairs with an item, in the same
-relative places, the window of the item's size at that place is compared:
+1. Seeds are short letter grams that an edited copy still shares with its item: two
+   neighbouring four-byte grams, with at most one letter changed, lost or added
+   between them. Every byte of every document is looked up; no gram is too common.
+2. In a copy the seeds line up: they name nearly the same starting place. Where enough
+   of an item's seeds do, the stretch around that place is compared.
+3. Stretches are verified by exact edit distance.
 
-1. The CGK embedding walks through both strings under shared random bits, which
-   turns edit distance into Hamming distance between the two walks.
-2. Repeated bit sampling hashes a few places of the walks; the number of samples
-   follows from the target recall at the largest accepted distance.
-3. Windows that agree in one sample are verified by exact edit distance.
+Items under ``SHORT_ITEM`` bytes have few seeds to lose, so their seeds are single
+four-byte grams.
 
 The benchmark is a stated query set: it is read in blocks of bounded size, and each
 block is held against all documents in one pass without a shuffle.
 
-Texts are compared in UTF-8 bytes with A-Z in lower case and blanks as one space.
+Texts are compared in UTF-8 bytes with A-Z in lower case.
 
-Defined cases: a null text matches nothing; null or one-word items are no evidence
-and match nothing; repeated rows are searched one by one; documents may carry any
+Defined cases: a null text matches nothing; null items and single words are no
+evidence and match nothing, where four letters of a script written without blanks count
+as more than a word; repeated rows are searched one by one; documents may carry any
 extra columns; with an empty benchmark nothing matches.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,59 +33,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.llm.tables import read_table
-from stockgap.llm.text_arrays import BLANK, LOWER, RangeHashes, blocks, mix, spans
+from stockgap.llm.text_arrays import LOWER, blocks, mix
 
 MIN_SIMILARITY = 0.8
-TARGET_RECALL = 0.99
 ITEM_BLOCK_BYTES = 4 << 20
-WALKS = 4
-SAMPLED = 3
-# Share of a walk's places that agree between strings at the largest accepted distance.
-AGREEMENT = 0.5
-# Word pairs found in more items than this say little about any of them.
-COMMON_PAIR = 4
-MIN_SHARED_PAIRS = 2
-SEED = 7
+# Items searched for at once, and shared seeds held at once: they bound a task's memory.
+SHARE_BYTES = 128 << 10
+MOST_HITS = 4 << 20
+GRAM = 4
+SHORT_ITEM = 64
+# A longer item needs one aligned seed for each so many bytes.
+BYTES_PER_SEED = 10
+TABLE_BITS = 22
+# Thai to Tibetan, Burmese, Khmer, kana and Han: scripts that put no blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalised(text: str) -> bytes:
     return b" ".join(text.encode().lower().split())
 
 
+def is_evidence(text: str) -> bool:
+    """Whether an item says more than a single word."""
+    return len(normalised(text).split()) > 1 or len(UNSPACED.findall(text)) >= 4
+
+
+def seeds(data: np.ndarray, short: bool) -> Iterator[tuple[np.ndarray, int]]:
+    """Hashes of the seeds that start at each byte, with the bytes they span."""
+    if len(data) < 2 * GRAM + 1:
+        data = np.concatenate([data, np.zeros(2 * GRAM + 1, np.uint8)])
+    n = len(data) - GRAM + 1
+    gram = sum(data[k:n + k].astype(np.uint64) << np.uint64(8 * k) for k in range(GRAM))
+    if short:
+        yield mix(gram), GRAM
+        return
+    for step in (GRAM, GRAM + 1):
+        yield mix(gram[:-step] | gram[step:] << np.uint64(32)), step + GRAM
+
+
 @dataclass(frozen=True)
-class ItemBlock:
-    """Items with their word pairs, sorted by hash: pair k belongs to item[k] at byte place[k]."""
+class Share:
+    """Seeds of some items by hash: seed k is found at the postings first[k] to first[k + 1]."""
 
-    ids: list
-    texts: list[bytes]
-    pairs: np.ndarray
+    known: np.ndarray     # whether any seed has these leading hash bits
+    keys: np.ndarray
+    first: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: bool
 
 
-def _pair_hashes(data: np.ndarray, offsets: np.ndarray):
-    """Word spans, hashes of neighbouring word pairs, and the index of each pair's first word."""
-    words = spans(data, offsets, ~BLANK)
-    hashes = RangeHashes(data)(words.start, words.end)
-    last_word = np.zeros(len(hashes), dtype=bool)
-    last_word[words.of_text[1:][words.of_text[1:] > words.of_text[:-1]] - 1] = True
-    first = np.flatnonzero(~last_word)
-    return words, mix(hashes[first] * np.uint64(3) + hashes[np.minimum(first + 1, len(hashes) - 1)]), first
+@dataclass(frozen=True)
+class ItemBlock:
+    ids: list
+    texts: list[bytes]
+    shares: list[Share]
+
+
+def _share(texts: list[bytes], chosen: list[int], short: bool) -> Share:
+    offsets = np.cumsum([0] + [len(texts[i]) for i in chosen])
+    keys, item, place = [], [], []
+    for key, size in seeds(np.frombuffer(b"".join(texts[i] for i in chosen), np.uint8), short):
+        at = np.arange(min(len(key), offsets[-1]))
+        of = np.searchsorted(offsets, at, side="right") - 1
+        whole = at + size <= offsets[of + 1]
+        keys.append(key[at[whole]])
+        item.append(np.array(chosen)[of[whole]])
+        place.append((at - offsets[of])[whole])
+    keys, item, place = map(np.concatenate, (keys, item, place))
+    order = np.argsort(keys, kind="stable")
+    keys, first = np.unique(keys[order], return_index=True)
+    known = np.zeros(1 << TABLE_BITS, dtype=bool)
+    known[keys >> np.uint64(64 - TABLE_BITS)] = True
+    return Share(known, keys, np.append(first, len(order)), item[order], place[order], short)
 
 
 def index_items(items: list[tuple]) -> ItemBlock:
-    """Word pairs of (id, text) items; pairs of many items are left out unless an item has few others."""
-    ids = [i for i, _ in items]
+    """(id, text) items with their seeds, in shares of bounded size."""
     texts = [normalised(t) for _, t in items]
-    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    words, pairs, first = _pair_hashes(np.frombuffer(b"".join(texts), np.uint8), offsets)
-    item = np.searchsorted(words.of_text, first, side="right") - 1
-    place = words.start[first] - offsets[item]
-    _, kind, count = np.unique(pairs, return_inverse=True, return_counts=True)
-    rare = count[kind] <= COMMON_PAIR
-    keep = rare | (np.bincount(item[rare], minlength=len(items)) < 2 * MIN_SHARED_PAIRS)[item]
-    order = np.flatnonzero(keep)[np.argsort(pairs[keep], kind="stable")]
-    return ItemBlock(ids, texts, pairs[order], item[order], place[order])
+    shares = []
+    for short in (True, False):
+        chosen, size = [], 0
+        for i, text in enumerate(texts):
+            if (len(text) < SHORT_ITEM) == short and len(text) >= GRAM:
+                chosen.append(i)
+                size += len(text)
+            if chosen and (size >= SHARE_BYTES or i == len(texts) - 1):
+                shares.append(_share(texts, chosen, short))
+                chosen, size = [], 0
+    return ItemBlock([i for i, _ in items], texts, shares)
 
 
 def item_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
@@ -91,7 +129,7 @@ def item_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "tex
     """The benchmark in blocks of bounded size, streamed through the driver one by one."""
     held, size = [], 0
     for row in benchmark.where(F.col(text).isNotNull()).select(item_id, text).toLocalIterator():
-        if len(normalised(row[1]).split()) < 2:
+        if not is_evidence(row[1]):
             continue
         held.append((row[0], row[1]))
         size += len(row[1])
@@ -102,37 +140,6 @@ def item_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "tex
         yield index_items(held)
 
 
-def walk(strings: list[bytes], steps: int, rng: np.random.Generator) -> np.ndarray:
-    """CGK embedding: the bytes met by a pointer that random bits move on or hold."""
-    width = max(map(len, strings))
-    padded = np.zeros((len(strings), width + 1), dtype=np.uint8)
-    for i, s in enumerate(strings):
-        padded[i, :len(s)] = np.frombuffer(s, np.uint8)
-    flat, row = padded.ravel(), np.arange(len(strings)) * (width + 1)
-    moves = rng.integers(0, 2, (steps, 256))
-    at = np.zeros(len(strings), dtype=np.int64)
-    met = np.empty((steps, len(strings)), dtype=np.uint8)
-    for t in range(steps):
-        met[t] = flat[row + at]
-        at = np.minimum(at + moves[t][met[t]], width)
-    return met
-
-
-def similar(windows: list[bytes], items: list[bytes], recall: float = TARGET_RECALL) -> np.ndarray:
-    """Whether each window shares a bit sample of its walk with its item's walk."""
-    samples = ceil(log(1 - recall) / log(1 - AGREEMENT ** SAMPLED))
-    steps = 3 * np.array([len(i) for i in items])
-    rng = np.random.default_rng(SEED)
-    found = np.zeros(len(windows), dtype=bool)
-    for _ in range(WALKS):
-        both = walk(windows + items, int(steps.max()), rng)
-        same = both[:, :len(windows)] == both[:, len(windows):]
-        for _ in range(-(-samples // WALKS)):
-            places = (rng.random((SAMPLED, 1)) * steps).astype(np.int64)
-            found |= same[places, np.arange(len(windows))].all(axis=0)
-    return found
-
-
 def edit_distance_within(pattern: bytes, text: bytes) -> int:
     """Smallest edit distance between ``pattern`` and any part of ``text``.
 
@@ -156,53 +163,77 @@ def edit_distance_within(pattern: bytes, text: bytes) -> int:
     return best
 
 
-def _candidates(data: np.ndarray, offsets: np.ndarray, items: ItemBlock):
-    """(text, item, byte) where enough word pairs of an item line up in a text."""
-    words, pairs, first = _pair_hashes(data, offsets)
-    low = np.searchsorted(items.pairs, pairs)
-    hit = np.flatnonzero(items.pairs[np.minimum(low, len(items.pairs) - 1)] == pairs)
-    low = low[hit]
-    n = np.searchsorted(items.pairs, pairs[hit], side="right") - low
-    posting = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    word = np.repeat(first[hit], n)
-    text = np.searchsorted(offsets, words.start[word], side="right") - 1
-    item = items.item[posting]
-    begin = words.start[word] - items.place[posting]
-    order = np.lexsort((begin, item, text))
-    text, item, begin = text[order], item[order], begin[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > 32)
-    run = np.flatnonzero(new)
-    size = np.diff(np.append(run, len(order)))
-    middle = (run + size // 2)[size >= MIN_SHARED_PAIRS]
-    return text[middle], item[middle], begin[middle]
+def _lined_up(at: np.ndarray, seed: np.ndarray, offsets: np.ndarray, share: Share, sizes: np.ndarray,
+              edits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, item, first byte, last byte) of starting places that enough seeds agree on."""
+    n = share.first[seed + 1] - share.first[seed]
+    longest = int((sizes + edits).max())
+    if n.sum() > MOST_HITS and at.max() - at.min() > 4 * longest:
+        middle = (at.max() + at.min()) // 2
+        for part in (at < middle + longest, at >= middle):
+            if part.any():
+                yield from _lined_up(at[part], seed[part], offsets, share, sizes, edits)
+        return
+    # Texts are laid out with room between them, items one after the other: one number per hit.
+    room = 2 * longest
+    text = np.searchsorted(offsets, at, side="right") - 1
+    posting = np.repeat(share.first[seed] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    width = offsets[-1] + (len(offsets) + 2) * room
+    hit = np.repeat(at + (text + 1) * room, n) - share.place[posting] + share.item[posting] * width
+    hit.sort()
+    item = hit // width
+    if share.short:
+        needed = np.maximum(sizes - GRAM + 1 - GRAM * edits, 1)
+    else:
+        needed = np.maximum(sizes // BYTES_PER_SEED, 1)
+    last = np.arange(len(hit)) + needed[item] - 1
+    enough = np.flatnonzero((last < len(hit)) & (hit[np.minimum(last, len(hit) - 1)] - hit <= edits[item]))
+    if len(enough):
+        hit, item = hit[enough], item[enough]
+        new = np.append(True, hit[1:] - hit[:-1] > edits[item[1:]])
+        opens, closes = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(hit)) - 1
+        item = item[opens]
+        begin = hit[opens] - item * width
+        text = np.searchsorted(offsets[:-1] + np.arange(1, len(offsets)) * room - longest, begin, side="right") - 1
+        shift = item * width + (text + 1) * room
+        yield text, item, hit[opens] - shift, hit[closes] - shift + edits[item]
+
+
+def candidates(data: np.ndarray, offsets: np.ndarray, share: Share, sizes: np.ndarray,
+               edits: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, begin, end) of every stretch that may hold a copy of an item."""
+    at, seed = [], []
+    for key, size in seeds(data, share.short):
+        place = np.flatnonzero(share.known[key >> np.uint64(64 - TABLE_BITS)])
+        found = np.minimum(np.searchsorted(share.keys, key[place]), len(share.keys) - 1)
+        same = share.keys[found] == key[place]
+        place, found = place[same], found[same]
+        whole = place + size <= np.append(offsets, offsets[-1])[np.searchsorted(offsets, place, side="right")]
+        at.append(place[whole])
+        seed.append(found[whole])
+    at, seed = np.concatenate(at), np.concatenate(seed)
+    if len(at):
+        for text, item, low, high in _lined_up(at, seed, offsets, share, sizes, edits):
+            begin = np.maximum(low - edits[item], offsets[text])
+            end = np.minimum(high + sizes[item] + edits[item], offsets[text + 1])
+            yield from zip(text.tolist(), item.tolist(), begin.tolist(), end.tolist())
 
 
 def matches(batch: pa.RecordBatch, items: ItemBlock, text: str, min_similarity: float):
     """Rows of a batch with the items they hold and the edit distance, best place only."""
-    rows, item_of, windows, around = [], [], [], []
+    sizes = np.array([len(t) for t in items.texts])
+    edits = np.floor((1 - min_similarity) * sizes + 1e-9).astype(np.int64)
+    best: dict[tuple[int, int], int] = {}
     before = 0
     for block in blocks(iter([batch]), text):
-        lower = LOWER[block.data]
-        for row, item, begin in zip(*_candidates(lower, block.offsets, items)):
-            first, last = block.offsets[row], block.offsets[row + 1]
-            size = len(items.texts[item])
-            slack = int(size * (1 - min_similarity)) + 8
-            begin = max(begin, first)
-            rows.append(before + row)
-            item_of.append(item)
-            windows.append(b" ".join(lower[begin:min(begin + size, last)].tobytes().split()))
-            around.append(b" ".join(lower[max(begin - slack, first):min(begin + size + slack, last)].tobytes().split()))
+        data, offsets = LOWER[block.data], block.offsets
+        for share in items.shares:
+            for row, item, begin, end in candidates(data, offsets, share, sizes, edits):
+                distance = edit_distance_within(items.texts[item], data[begin:end].tobytes())
+                if distance <= edits[item]:
+                    key = (before + row, item)
+                    best[key] = min(distance, best.get(key, distance))
         before += block.rows.num_rows
-    best: dict[tuple[int, int], int] = {}
-    if rows:
-        likely = similar(windows, [items.texts[i] for i in item_of])
-        for k in np.flatnonzero(likely):
-            item = items.texts[item_of[k]]
-            distance = edit_distance_within(item, around[k])
-            if distance <= (1 - min_similarity) * len(item):
-                key = (int(rows[k]), int(item_of[k]))
-                best[key] = min(distance, best.get(key, distance))
     return best
 
 

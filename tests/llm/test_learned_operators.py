@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,6 +84,41 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark):
     assert decontamination.find_leaks(docs, benchmark.where(F.lit(False))).count() == 0
 
 
+def edited(rng, text, n):
+    """The text with ``n`` letters changed, lost or added at random."""
+    letters = list(text)
+    for _ in range(n):
+        at = rng.randrange(len(letters))
+        letters[at:at + rng.randrange(2)] = rng.choice(["", "x", "q"])
+    return "".join(letters)
+
+
+def leaks(texts, items):
+    """(text, item) pairs found among plain strings."""
+    block = decontamination.index_items(list(enumerate(items)))
+    return set(decontamination.matches(pa.record_batch({"text": texts}), block, "text", 0.8))
+
+
+def test_copies_without_an_intact_word_pair_are_found():
+    rng = random.Random(6)
+    item = sentence(rng, [w for w in ENGLISH if len(w) > 4], 15)
+    changed = " ".join("#" + w[1:] if i % 2 else w for i, w in enumerate(item.split()))
+    chinese = "\u6e2f\u53e3\u7684\u706f\u5149\u7167\u4eae\u4e86\u4e03\u8258\u5b89\u9759\u7684\u5c0f\u8239"
+    items = [item, chinese, "stone lantern"]
+    assert all(map(decontamination.is_evidence, items)) and not decontamination.is_evidence("lantern")
+    texts = ["1 2 3 " + changed + " 4 5 6", "\u6211\u8bf4" + chinese + "\u3002", "an old stone lantern", "nothing of the kind"]
+    assert leaks(texts, items) == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_a_large_benchmark_loses_no_copy_with_a_fifth_of_its_letters_edited():
+    rng = random.Random(7)
+    parts = ["ka", "lo", "mir", "ten", "su", "ra", "ve", "dol"]
+    common = ["".join(rng.choice(parts) for _ in range(3)) for _ in range(150)]
+    items = [sentence(rng, common, 20) for _ in range(5000)]
+    texts = ["1 2 3 " + edited(rng, items[i], len(items[i]) // 5) + " 4 5 6" for i in range(100)]
+    assert len(leaks(texts, items) & {(i, i) for i in range(100)}) >= 99
+
+
 def test_edit_distance():
     assert decontamination.edit_distance_within(b"lantern", b"a lantern glows") == 0
     assert decontamination.edit_distance_within(b"lantern", b"a lntarn glows") == 2
