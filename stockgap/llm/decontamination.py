@@ -13,7 +13,8 @@ four-byte grams.
 The benchmark is a stated query set: it is read in blocks of bounded size, and each
 block is held against all documents in one pass without a shuffle.
 
-Texts are compared in UTF-8 bytes with A-Z in lower case.
+Texts are compared in UTF-8 bytes with A-Z in lower case and every run of blanks as
+one space.
 
 Defined cases: a null text matches nothing; null items and single words are no
 evidence and match nothing, where four letters of a script written without blanks count
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockgap.llm.tables import read_table
-from stockgap.llm.text_arrays import LOWER, blocks, mix
+from stockgap.llm.text_arrays import BLANK, LOWER, blocks, mix
 
 MIN_SIMILARITY = 0.8
 ITEM_BLOCK_BYTES = 4 << 20
@@ -58,6 +59,14 @@ def is_evidence(text: str) -> bool:
     return len(normalised(text).split()) > 1 or len(UNSPACED.findall(text)) >= 4
 
 
+def squeezed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in lower case with every run of blanks as one space, and their offsets."""
+    blank = BLANK[data]
+    keep = np.ones(len(data), dtype=bool)
+    keep[1:] = ~(blank[1:] & blank[:-1])
+    return np.where(blank, np.uint8(32), LOWER[data])[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+
+
 def seeds(data: np.ndarray, short: bool) -> Iterator[tuple[np.ndarray, int]]:
     """Hashes of the seeds that start at each byte, with the bytes they span."""
     if len(data) < 2 * GRAM + 1:
@@ -226,7 +235,7 @@ def matches(batch: pa.RecordBatch, items: ItemBlock, text: str, min_similarity:
     best: dict[tuple[int, int], int] = {}
     before = 0
     for block in blocks(iter([batch]), text):
-        data, offsets = LOWER[block.data], block.offsets
+        data, offsets = squeezed(block.data, block.offsets)
         for share in items.shares:
             for row, item, begin, end in candidates(data, offsets, share, sizes, edits):
                 distance = edit_distance_within(items.texts[item], data[begin:end].tobytes())

@@ -119,6 +119,11 @@ def test_a_large_benchmark_loses_no_copy_with_a_fifth_of_its_letters_edited():
     assert len(leaks(texts, items) & {(i, i) for i in range(100)}) >= 99
 
 
+def test_blanks_of_any_width_count_as_one_space():
+    item = sentence(random.Random(8), ENGLISH, 20)
+    assert leaks(["1 2 3\n" + item.replace(" ", "\n" + 12 * " ") + "\n4 5 6", " \n\t ", None], [item]) == {(0, 0)}
+
+
 def test_edit_distance():
     assert decontamination.edit_distance_within(b"lantern", b"a lantern glows") == 0
     assert decontamination.edit_distance_within(b"lantern", b"a lntarn glows") == 2
