@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockgap.llm import decontamination, language_id, language_model, packing, quality_classifier, toxicity
+from stockgap.llm.text_arrays import blocks
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 ENGLISH = "the harbour lantern glows while seven quiet boats drift past the old stone bridge toward morning".split()
@@ -157,6 +158,15 @@ def test_learned_quality_and_toxicity(docs, spark):
     assert [r["score"] >= 0.5 for r in toxicity.score(hidden, model, ["doc_id"]).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_every_disguised_spelling_is_decoded():
+    """The mild insults and their spellings are made up for the test."""
+    texts = ["b00b f00l l053r", "a fo0! and 1d10t!!", "such a f 0 o l", "o a f", "in 1984 we paid 1 2 3", "plain words", None, "a", "b c d"]
+    block = next(blocks(iter([pa.record_batch({"text": texts})])))
+    found = {i: {t for k, t in toxicity.disguised(block) if k == i} for i in range(len(texts))}
+    assert found == {0: {"b00b", "f00l", "l053r"}, 1: {"fo0!", "fo0", "1d10t!!", "1d10t"}, 2: {"a f 0 o l", "f 0 o l"},
+                     3: {"o a f"}, 4: set(), 5: set(), 6: set(), 7: set(), 8: {"b c d"}}
+
+
 def test_partial_matching_is_a_distribution_and_counts_match(docs):
     rng = np.random.default_rng(0)
     letters = rng.integers(97, 101, (2000, language_model.ORDER + 1)).astype(np.uint64)
