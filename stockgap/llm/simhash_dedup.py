@@ -34,6 +34,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockgap.llm.components import connected_components
 from stockgap.llm.counts import summed
@@ -226,28 +227,51 @@ def near_links(points: DataFrame, max_bits: int = MAX_BITS, pairwise_limit: int
     return close.unionByName(_neighbour_links(crowded, max_bits)).distinct()
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(doc_id, fp, first) per document; ``first`` has the smallest id of its group and that row's fp."""
+    points = prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")).checkpoint()
+    member = connected_components(near_links(points, max_bits))
+    named = (points.join(member.withColumnRenamed("node", "fp"), "fp", "left")
+             .select("fp", "first_doc", F.coalesce("root", "fp").alias("root")))
+    firsts = named.groupBy("root").agg(
+        F.min(F.struct(F.col("first_doc").isNull().alias("no_id"), F.col("first_doc").alias("doc_id"), "fp")).alias("first"))
+    return prints.join(named.join(firsts, "root").select("fp", "first"), "fp").select("doc_id", "fp", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, fp, component_id): the smallest id reachable through links, its own included."""
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words, doc_id, text).checkpoint()
-    points = prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    member = connected_components(near_links(points, max_bits))
-    named = (points.join(member.withColumnRenamed("node", "fp"), "fp", "left")
-             .select("fp", "first_doc", F.coalesce("root", "fp").alias("root")))
-    roots = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(named.join(roots, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return _grouped(prints, max_bits).select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document per group, the one with the smallest ``doc_id``, with its own columns.
+    """One row per group, with the smallest ``doc_id`` (null last) and its own columns.
 
-    Documents with a null id stay. Only the ids to drop meet the documents, so
-    the join moves no text when they are few.
+    A row is known by its id and fingerprint, so ids may repeat or be null. Only the
+    keys to drop meet the documents, so the join moves no text when they are few; rows
+    that share the first key of a group are brought together to leave one.
     """
-    extra = (near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id")
-             .select(F.col("doc_id").alias("_duplicate")).distinct())
-    return docs.join(extra, F.col("doc_id") == F.col("_duplicate"), "left_anti")
+    ensure_checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("fp") == F.col("first.fp"))
+    keys = (_grouped(prints, max_bits).groupBy(F.col("doc_id").alias("_id"), F.col("fp").alias("_print"))
+            .agg(F.max(is_first).alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").checkpoint())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary()).fill_null(b"")
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "_fp"])
+
+    rows = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_fp", LongType())]))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_fp") == F.col("_print"))
+    single = rows.join(keys.select("_id", "_print"), same, "left_anti").drop("_fp")
+    copied = keys.where("kept").select("_id", "_print")
+    if copied.isEmpty():
+        return single
+    return single.unionByName(rows.join(copied, same, "left_semi").dropDuplicates(["doc_id", "_fp"]).drop("_fp"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,15 @@ def test_fingerprints_and_groups(docs, rows):
     assert simhash_dedup.keep_first_of_groups(docs).count() == len({g["component_id"] for g in got.values()})
 
 
+def test_one_row_stays_of_copies_under_one_id_or_none(spark):
+    first, second, third = (" ".join(WORDS[k:k + 5]) for k in (0, 5, 9))
+    made = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (1, third)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    kept = simhash_dedup.keep_first_of_groups(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, first), (None, second), (1, third)])
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert quality_rules.rule_ledger(none).count() == 0
