@@ -126,8 +126,11 @@ def document_secrets(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Per document: secrets of each known shape, a digest of their places, and all spans."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     found = find_secrets(read_table(spark, tables_dir, "documents"), path)
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
     shaped = F.filter("secrets", lambda s: s["kind"] != "random")
-    return found.select("doc_id", *counts[:3], F.sha2(spans_text(shaped).cast("binary"), 256).alias("base_sha256"),
-                        spans_text(F.col("secrets")).alias("spans"), counts[3])
+    return found.select("doc_id", *[_count(kind) for kind in KINDS[:3]],
+                        F.sha2(spans_text(shaped).cast("binary"), 256).alias("base_sha256"),
+                        spans_text(F.col("secrets")).alias("spans"), _count("random"))
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

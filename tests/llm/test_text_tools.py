@@ -87,6 +87,16 @@ def test_random_strings_are_told_from_names_and_digests(spark, vocabulary):
     assert not any(found[len(made_up_keys) + k] for k in range(len(harmless)))
 
 
+def test_secrets_of_a_table(spark, tmp_path):
+    # The key is made up for this test.
+    rows = [(1, "token: a1b2c3d4 " + "ab12" * 8), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(tuple(r) for r in secret_scan.document_secrets(spark, str(tmp_path)).collect())
+    spans = "assign:0:15,hex:16:48"
+    assert got == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0),
+                   (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0)]
+
+
 def plain_repair(turns):
     """Faults and the cheapest, then smallest, edits by trying all of them."""
     faults, seen = [], set()
