@@ -57,6 +57,12 @@ def store_number(entry: str | Column) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
 
 
+def day_first_date(text: str | Column) -> Column:
+    """``DD.MM.YYYY`` text without leading spaces as a date; anything else is null."""
+    t = strip_leading(text)
+    return F.when(t.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(t, "dd.MM.yyyy"))
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -110,17 +116,19 @@ def area_label(area: str | Column, net: str | Column) -> Column:
 
 
 def percent_label(net: str, total: str) -> Column:
-    """Share as text with one decimal, rounding half up exactly (6.25 -> ``6.3%``).
+    """Share as text with one decimal, an exact half going to the even digit (6.25 -> ``6.2%``).
 
-    Works in whole tenths of a percent, (2000 * net + total) div (2 * total),
-    with exact decimal integer division; ``net`` and ``total`` are column names
-    of positive quantities.
+    Works in whole tenths of a percent and on the exact remainder of the division;
+    ``net`` and ``total`` are column names of positive quantities.
     """
-    tenths = F.expr(f"(2000 * `{net}` + `{total}`) div (2 * `{total}`)").cast("bigint")
+    tenths = F.expr(f"(1000 * `{net}`) div `{total}`")
+    twice_rest = F.expr(f"2 * ((1000 * `{net}`) % `{total}`)")
+    above = (twice_rest > F.col(total)) | ((twice_rest == F.col(total)) & (tenths % 2 == 1))
+    rounded = tenths + above.cast("int")
     return F.concat(
-        F.floor(tenths / 10).cast("bigint").cast("string"),
+        F.floor(rounded / 10).cast("bigint").cast("string"),
         F.lit("."),
-        F.pmod(tenths, F.lit(10)).cast("string"),
+        F.pmod(rounded, F.lit(10)).cast("string"),
         F.lit("%"),
     )
 

@@ -17,7 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockgap.functions.columns import QTY, area_rank, parse_quantity, sql_in, storage_area, strip_leading
+from stockgap.functions.columns import (
+    QTY,
+    area_rank,
+    day_first_date,
+    parse_quantity,
+    sql_in,
+    storage_area,
+    strip_leading,
+)
 from stockgap.operators.reconcile import all_present
 from stockgap.rules import DEFAULT_RULES, AttributionRules
 
@@ -90,6 +98,23 @@ def area_stock(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> Dat
                            area_rank("area", rules).alias("area_rank"), "avail")
 
 
+def bin_stock(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> DataFrame:
+    """Usable stock per day, delivery type, material, area and bin, under the rules of ``area_stock``.
+
+    ``placed`` is the earliest placement date of the bin's rows; text that is no
+    ``DD.MM.YYYY`` date is ignored.
+    """
+    mapped = typed_stock(stock, rules).where(F.col("area").isNotNull())
+    qty = F.coalesce(F.col("avail"), F.lit(0).cast(QTY))
+    aggs = [F.min(day_first_date("last_placement")).alias("placed")]
+    for t in rules.reported_types:
+        keep = bin_kept(t, rules)
+        aggs.append(F.sum(F.when(keep, qty)).cast(QTY).alias(f"bin_avail_{t}"))
+        aggs.append(F.count(F.when(keep, F.lit(1))).alias(f"n_{t}"))
+    keys = ["snapshot_day", "material", "area", "storage_type", "storage_bin"]
+    return split_by_type(mapped.groupBy(*keys).agg(*aggs), [*keys, "placed"], rules, "bin_avail").drop("n_rows")
+
+
 def stock_rows_by_type(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> DataFrame:
     """The bin rows that count for each delivery type (one row per row and type)."""
     mapped = typed_stock(stock, rules)

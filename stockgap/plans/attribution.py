@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from stockgap.functions.columns import QTY
 from stockgap.operators.allocation import allocate, allocation_detail
+from stockgap.operators.missing_units import locate_missing_units, missing_by_delivery
 from stockgap.operators.outcomes import top_k
+from stockgap.operators.replenishment import draw_from_bins
 from stockgap.operators.report import area_summary
-from stockgap.operators.stock import area_stock, bin_kept, split_by_type, typed_stock
+from stockgap.operators.stock import area_stock, bin_stock
 from stockgap.plans.daily import allocation, failures, reconciliation
 from stockgap.plans.lines import late_credit
 from stockgap.rules import DEFAULT_RULES
@@ -68,16 +70,7 @@ def material_area_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bins_to_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted bin in an area the attribution blames, as a floor walk list."""
-    rules = DEFAULT_RULES
-    mapped = typed_stock(Feeds(spark, tables_dir).stock, rules).where(F.col("area").isNotNull())
-    qty = F.coalesce(F.col("avail"), F.lit(0).cast(QTY))
-    aggs = []
-    for t in rules.reported_types:
-        keep = bin_kept(t, rules)
-        aggs.append(F.sum(F.when(keep, qty)).cast(QTY).alias(f"avail_{t}"))
-        aggs.append(F.count(F.when(keep, F.lit(1))).alias(f"n_{t}"))
-    keys = ["snapshot_day", "material", "area", "storage_type", "storage_bin"]
-    bins = split_by_type(mapped.groupBy(*keys).agg(*aggs), keys, rules).withColumnRenamed("avail", "bin_avail")
+    bins = bin_stock(Feeds(spark, tables_dir).stock)
     blamed = (allocation(spark, tables_dir)
               .where((F.col("kind") == "stock") & (F.col("net") > 0))
               .select("snapshot_day", "dlv_type", "material", "area", F.col("net").alias("area_net")))
@@ -86,6 +79,27 @@ def bins_to_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "bin_avail", "area_net"))
 
 
+def replenishment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bins to move from the reserve areas to the pick face for each ZLFA gap, oldest placement first.
+
+    A gap is what the attribution finds in a reserve area; its bins are emptied in
+    order until the gap is covered, the last one in part if need be.
+    """
+    stock = Feeds(spark, tables_dir).stock
+    gaps = (allocation(spark, tables_dir)
+            .where((F.col("dlv_type") == "ZLFA") & (F.col("kind") == "stock") & F.col("area").isin(*RESERVE_AREAS)
+                   & (F.col("net") > 0))
+            .select("snapshot_day", "material", "area", F.col("net").alias("needed")))
+    bins = bin_stock(stock).where((F.col("dlv_type") == "ZLFA") & (F.col("bin_avail") > 0))
+    return draw_from_bins(gaps, bins, ["snapshot_day", "material", "area"])
+
+
+def delivery_missing_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each delivery's missing units are: one row per delivery, store, material and area."""
+    missing = missing_by_delivery(reconciliation(spark, tables_dir).joined)
+    return locate_missing_units(missing, area_stock(Feeds(spark, tables_dir).stock))
+
+
 def shared_stock_double_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area stock of a material that both delivery types' attributions draw on."""
     drawn = allocation(spark, tables_dir).where((F.col("kind") == "stock") & (F.col("net") > 0))

@@ -136,3 +136,50 @@ LEFT JOIN credited c USING (snapshot_day, dlv_type, material)
 LEFT JOIN placed p USING (snapshot_day, dlv_type, material)
 WHERE f.shortfall > 0
 """
+
+DELIVERY_MISSING_UNITS_SQL = "WITH " + RECONCILE_CTES + "," + STOCK_CTES + """,
+claims AS (
+  SELECT snapshot_day, dlv_type, delivery, ship_to, material, CAST(sum(diff) AS BIGINT) AS missing,
+         sum(sum(diff)) OVER (PARTITION BY snapshot_day, dlv_type, material ORDER BY delivery, ship_to) AS upto
+  FROM joined WHERE diff > 0 AND dlv_type IN ('ZLFA', 'ZLFS')
+  GROUP BY snapshot_day, dlv_type, delivery, ship_to, material
+),
+offers AS (
+  SELECT snapshot_day, dlv_type, material, area, area_rank, avail,
+         sum(avail) OVER (PARTITION BY snapshot_day, dlv_type, material ORDER BY area_rank) AS ends
+  FROM area_stock WHERE avail > 0
+  UNION ALL
+  SELECT c.snapshot_day, c.dlv_type, c.material, 'NoStock', 15, 1000000000000,
+         1000000000000 + coalesce(any_value(s.total), 0)
+  FROM claims c
+  LEFT JOIN (SELECT snapshot_day, dlv_type, material, sum(avail) AS total FROM area_stock WHERE avail > 0 GROUP BY ALL) s
+    USING (snapshot_day, dlv_type, material)
+  GROUP BY c.snapshot_day, c.dlv_type, c.material
+)
+SELECT c.snapshot_day, c.dlv_type, c.delivery, c.ship_to, c.material, o.area, CAST(o.area_rank AS INTEGER) AS area_rank,
+       c.missing, CAST(least(upto, ends) - greatest(upto - missing, ends - avail) AS DECIMAL(18,3)) AS units
+FROM claims c JOIN offers o USING (snapshot_day, dlv_type, material)
+WHERE least(upto, ends) > greatest(upto - missing, ends - avail)
+"""
+
+REPLENISHMENT_MOVES_SQL = ALLOCATION_SQL + """,
+bins AS (
+  SELECT snapshot_day, material, area, storage_type, storage_bin,
+         CAST(sum(coalesce(avail, 0)) AS DECIMAL(18,3)) AS bin_avail,
+         min(CASE WHEN regexp_full_match(ltrim(last_placement, ' '), '[0-9]{2}[.][0-9]{2}[.][0-9]{4}')
+                  THEN CAST(try_strptime(ltrim(last_placement, ' '), '%d.%m.%Y') AS DATE) END) AS placed
+  FROM stock_by_type WHERE dlv_type = 'ZLFA' AND area IN ('Mezz', 'PBS')
+  GROUP BY ALL HAVING sum(coalesce(avail, 0)) > 0
+),
+turns AS (
+  SELECT b.*, a.net, row_number() OVER w AS move_no, sum(bin_avail) OVER w AS upto
+  FROM bins b
+  JOIN allocation a USING (snapshot_day, material, area)
+  WHERE a.dlv_type = 'ZLFA' AND a.kind = 'stock' AND a.net > 0
+  WINDOW w AS (PARTITION BY b.snapshot_day, b.material, b.area ORDER BY placed NULLS LAST, storage_type, storage_bin
+               ROWS UNBOUNDED PRECEDING)
+)
+SELECT snapshot_day, material, area, CAST(move_no AS INTEGER) AS move_no, storage_type, storage_bin, placed, bin_avail,
+       CAST(least(bin_avail, net - (upto - bin_avail)) AS DECIMAL(18,3)) AS units
+FROM turns WHERE upto - bin_avail < net
+"""

@@ -176,8 +176,9 @@ area_report AS (
   SELECT snapshot_day, dlv_type, area, area_rank, net,
          100.0 * CAST(net AS DOUBLE) / CAST(total AS DOUBLE) AS share_pct,
          area || ' : ' || CAST(CAST(trunc(net) AS BIGINT) AS VARCHAR) AS label,
-         (2000 * CAST(net * 1000 AS HUGEINT) + CAST(total * 1000 AS HUGEINT))
-           // (2 * CAST(total * 1000 AS HUGEINT)) AS tenths
+         1000 * CAST(net * 1000 AS HUGEINT) AS share_of, CAST(total * 1000 AS HUGEINT) AS whole,
+         share_of // whole + CASE WHEN 2 * (share_of % whole) > whole
+           OR (2 * (share_of % whole) = whole AND (share_of // whole) % 2 = 1) THEN 1 ELSE 0 END AS tenths
   FROM area_kept
 )
 """
