@@ -115,9 +115,13 @@ def bin_stock(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> Data
     return split_by_type(mapped.groupBy(*keys).agg(*aggs), [*keys, "placed"], rules, "bin_avail").drop("n_rows")
 
 
-def stock_rows_by_type(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES) -> DataFrame:
-    """The bin rows that count for each delivery type (one row per row and type)."""
-    mapped = typed_stock(stock, rules)
+def stock_rows_by_type(stock: DataFrame, rules: AttributionRules = DEFAULT_RULES, mapped_only: bool = True) -> DataFrame:
+    """The bin rows that count for each delivery type (one row per row and type).
+
+    Without ``mapped_only``, rows of storage types outside the area map are included.
+    """
+    typed = typed_stock(stock, rules)
+    if mapped_only:
+        typed = typed.where(F.col("area").isNotNull())
     kept = [F.when(bin_kept(t, rules), F.lit(t)) for t in rules.reported_types]
-    return (mapped.withColumn("dlv_type", F.explode(F.filter(F.array(*kept), lambda t: t.isNotNull())))
-            .where(F.col("area").isNotNull()))
+    return typed.withColumn("dlv_type", F.explode(F.filter(F.array(*kept), lambda t: t.isNotNull())))
