@@ -1,18 +1,23 @@
 """Learned document quality: random-indexing word vectors, pooled, and a small network.
 
-Random indexing gives every word ending a fixed sparse random vector and adds up
-the vectors of the endings around it, over the whole corpus. Endings that occur in
-like company get like vectors, at a fixed size whatever the vocabulary. A
-document is the mean of its words' vectors, plus how alike neighbouring words are
-and how long they are. A two-layer network turns that into a probability, with
-a temperature fitted on rows the weights have not seen.
+Random indexing gives every word a fixed sparse random vector, drawn from a hash of the
+whole word, so no word list is kept. A word's context vector adds up the random vectors
+of the words around it, over the whole corpus: words that occur in like company get like
+vectors. Context vectors are stored in a table of fixed size in which every word has
+two rows, and two words rarely share both. A document is the mean of its words'
+context vectors and of their own random vectors, plus the shape of its text: what kinds
+of characters it is made of, how long its words are and how alike neighbouring words
+are. A two-layer network turns that into a probability, with a temperature fitted on
+rows the weights have not seen.
 
 The network is fitted on at most ``FIT_ROWS`` labelled documents; the word vectors
 use all documents.
 
 Defined cases: a null or empty text is scored like any other (its pooled vector is
 zero); documents without a label teach only word vectors; without labels of both
-kinds every score is the share of ones, or one half; extra columns are ignored.
+kinds every score is the share of ones, or one half when there are no labels; repeated
+rows are learned from and scored one by one; extra columns are ignored; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,67 +32,88 @@ from pyspark.sql import functions as F
 
 from stockgap.llm.counts import summed
 from stockgap.llm.tables import held_out, labelled_sample, read_table
-from stockgap.llm.text_arrays import BLANK, Block, blocks, mix, spans, sum_by_text
+from stockgap.llm.text_arrays import LETTER, LOWER, Block, RangeHashes, Spans, blocks, byte_class, spans, sum_by_text
 
-TERMS = 1 << 12
+ROWS = 1 << 14
 WIDTH = 32
+OWN_WIDTH = 64
 WINDOW = 2
 FIT_ROWS = 20_000
 HIDDEN = 24
 EPOCHS = 60
 THRESHOLD = 0.3
+# Kinds of bytes: small letters, capitals, digits, full stops and commas, ! and ?, blanks, other signs, non-ASCII.
+KINDS = 8
+KIND = np.full(256, 6, dtype=np.int64)
+for _kind, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58), b".,", b"!?", b" \t\n\x0b\x0c\r", (), range(128, 256)]):
+    KIND[list(_bytes)] = _kind
+WORD = LETTER | byte_class(b"0123456789")
 
 
-def _terms(block: Block):
-    """Word spans of a block and each word's term: its last three bytes, case kept."""
-    words = spans(block.data, block.offsets, ~BLANK)
-    ending = np.zeros(len(words.start), dtype=np.uint64)
-    for k in range(3):
-        at = words.end - 1 - k
-        ending = (ending << np.uint64(8)) | np.where(at >= words.start, block.data[np.maximum(at, 0)], 0).astype(np.uint64)
-    return words, (mix(ending + np.uint64(1 << 32)) & np.uint64(TERMS - 1)).astype(np.int64)
+def _words(block: Block) -> tuple[Spans, np.ndarray]:
+    """The words of a block (letters and digits) and a hash of each, whole and without regard to A-Z's case."""
+    words = spans(block.data, block.offsets, WORD)
+    return words, RangeHashes(LOWER[block.data])(words.start, words.end)
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Two places and signs per term: the non-zeros of its random vector."""
-    h = mix(np.arange(2 * TERMS, dtype=np.uint64) + np.uint64(1 << 40)).reshape(2, TERMS)
-    return (h % np.uint64(WIDTH)).astype(np.int64), np.where(h >> np.uint64(63), 1.0, -1.0)
+def _signed_places(word: np.ndarray, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The two non-zeros of each word's random vector: their places and signs."""
+    return [((word >> np.uint64(shift) & np.uint64(width - 1)).astype(np.int64),
+             np.where(word >> np.uint64(shift + 7) & np.uint64(1), 1, -1)) for shift in (0, 8)]
+
+
+def _rows(word: np.ndarray) -> list[np.ndarray]:
+    """The two rows of the context table that belong to each word."""
+    return [(word >> np.uint64(shift) & np.uint64(ROWS - 1)).astype(np.int64) for shift in (20, 40)]
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """Context vectors of all terms, without their common part and scaled to length one."""
+    """The table of context vectors, without their common part and scaled to length one."""
     def add(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        place, sign = _index_vectors()
         for block in blocks(batches):
-            words, term = _terms(block)
+            words, word = _words(block)
             text = np.repeat(np.arange(len(words.of_text) - 1), np.diff(words.of_text))
+            cells, signs = [], []
             for gap in range(1, WINDOW + 1):
                 together = text[gap:] == text[:-gap]
-                left, right = term[:-gap][together], term[gap:][together]
-                for a, b in ((left, right), (right, left)):
-                    for k in range(2):
-                        total += np.bincount(a * WIDTH + place[k][b], sign[k][b], len(total)).astype(np.int64)
-
-    vectors = summed(docs.select("text"), TERMS * WIDTH, add).reshape(TERMS, WIDTH).astype(np.float64)
+                left, right = word[:-gap][together], word[gap:][together]
+                for of, company in ((left, right), (right, left)):
+                    for place, sign in _signed_places(company, WIDTH):
+                        for row in _rows(of):
+                            cells.append(row * WIDTH + place)
+                            signs.append(sign)
+            total += np.bincount(np.concatenate(cells), np.concatenate(signs), len(total)).astype(np.int64)
+
+    vectors = summed(docs.select("text"), ROWS * WIDTH, add).reshape(ROWS, WIDTH).astype(np.float64)
     common = vectors.sum(axis=0)
     common /= np.linalg.norm(common) + 1e-9
     vectors -= np.outer(vectors @ common, common)
     return (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)).astype(np.float32)
 
 
+FEATURES = WIDTH + OWN_WIDTH + KINDS + 3
+
+
 def pooled(block: Block, vectors: np.ndarray) -> np.ndarray:
     """One row of features per text."""
-    words, term = _terms(block)
-    n = np.maximum(np.diff(words.of_text), 1)
-    found = vectors[term]
-    mean = sum_by_text(found, words.of_text) / n[:, None]
-    alike = np.zeros(len(term))
-    if len(term) > 1:
+    words, word = _words(block)
+    texts = len(words.of_text) - 1
+    count = np.diff(words.of_text)
+    n = np.maximum(count, 1)
+    first, second = _rows(word)
+    found = vectors[first] + vectors[second]
+    text = np.repeat(np.arange(texts), count)
+    own = sum(np.bincount(text * OWN_WIDTH + place, sign, texts * OWN_WIDTH) for place, sign in _signed_places(word, OWN_WIDTH))
+    alike = np.zeros(len(word))
+    if len(word) > 1:
         alike[1:] = np.einsum("ij,ij->i", found[1:], found[:-1])
-        opens = words.of_text[:-1][np.diff(words.of_text) > 0]
-        alike[opens] = 0
-    size = sum_by_text((words.end - words.start).astype(np.float64), words.of_text) / n
-    return np.column_stack([mean, sum_by_text(alike, words.of_text) / n, np.log1p(size), np.log1p(np.diff(words.of_text))])
+        alike[words.of_text[:-1][count > 0]] = 0
+    size = np.diff(block.offsets)
+    kinds = np.bincount(np.repeat(np.arange(texts), size) * KINDS + KIND[block.data], minlength=texts * KINDS)
+    return np.column_stack([
+        sum_by_text(found, words.of_text) / n[:, None], own.reshape(texts, OWN_WIDTH) / n[:, None],
+        kinds.reshape(texts, KINDS) / np.maximum(size, 1)[:, None], sum_by_text(alike, words.of_text) / n,
+        np.log1p(sum_by_text((words.end - words.start).astype(np.float64), words.of_text) / n), np.log1p(count)])
 
 
 @dataclass(frozen=True)
@@ -154,8 +180,7 @@ def features(rows: DataFrame, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     found = rows.mapInArrow(run, "label int, x array<double>").toArrow()
     y = found.column("label").to_numpy().astype(float)
-    x = found.column("x").combine_chunks().flatten().to_numpy().reshape(len(y), -1)
-    return (x, y) if len(y) else (np.zeros((0, WIDTH + 3)), y)
+    return found.column("x").combine_chunks().flatten().to_numpy().reshape(len(y), FEATURES), y
 
 
 def score(docs: DataFrame, vectors: np.ndarray, net: Network, carry: list[Column | str], text: str = "text") -> DataFrame:
