@@ -18,6 +18,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 # Marks that form a token run of their own after a letter or digit.
 TAIL = b".,!?;:#*$%&"
 MAX_WORDS = 1_000_000
+# The one letter whose lower case ends in a combining mark, which joins the marks after it.
+DOTTED_I = "\u0130".encode()
 
 
 class WordTokens(dict):
@@ -44,7 +46,9 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(TAIL)
         body = core.decode()
-        if len(core) == len(word) and body.isalpha():
+        if DOTTED_I in word:
+            ids = self._direct(word.decode())
+        elif len(core) == len(word) and body.isalpha():
             ids = self._letters(body)
         elif core and len(core) < len(word) and (body[-1].isalpha() or body[-1].isdecimal()):
             ids = self[core] + self[word[len(core):]]
