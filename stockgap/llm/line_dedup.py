@@ -21,6 +21,7 @@ from stockgap.session import ensure_checkpoint_dir
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
+REPORT = "line_dedup"
 
 
 def line_key(line: Column) -> Column:
@@ -57,8 +58,11 @@ def common_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
 
 
 def drop_common_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
-                      min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The input with cleaned ``text`` and the counts ``n_lines`` and ``n_dropped`` in ``line_dedup``."""
+                      min_documents: int = MIN_DOCUMENTS, report: str = REPORT) -> DataFrame:
+    """The input with cleaned ``text`` and the counts ``n_lines`` and ``n_dropped`` in the column ``report``.
+
+    An input column of that name is replaced; name another report to keep it.
+    """
     # Both the counts and the positions need the hashed lines, so they are computed once.
     ensure_checkpoint_dir(docs.sparkSession)
     lines = hashed_lines(docs, doc_id, text, min_chars).checkpoint()
@@ -72,9 +76,9 @@ def drop_common_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     lines = _lines(F.col("_body"))
     kept = F.when(F.size("_dropped") == 0, F.col("_body")).otherwise(F.array_join(_without(lines, F.col("_dropped")), "\n"))
     done = parts.select("_row", kept.alias("_kept"), F.struct(
-        F.size(lines).cast("long").alias("n_lines"), F.size("_dropped").cast("long").alias("n_dropped")).alias("line_dedup"))
-    return done.select(*[(F.col("_kept") if c == text else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns if c != "line_dedup"],
-                       "line_dedup")
+        F.size(lines).cast("long").alias("n_lines"), F.size("_dropped").cast("long").alias("n_dropped")).alias(report))
+    return done.select(*[(F.col("_kept") if c == text else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns if c != report],
+                       report)
 
 
 def _without(lines: Column, dropped: Column) -> Column:

@@ -38,7 +38,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stockgap.llm.components import connected_components
 from stockgap.llm.counts import summed
-from stockgap.llm.tables import read_table, whole_text
+from stockgap.llm.tables import read_table, unused_name, whole_text
 from stockgap.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -254,24 +254,25 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     that share the first key of a group are brought together to leave one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    row_id, row_print, found_print = (unused_name(docs.columns, c) for c in ("_id", "_print", "_fp"))
     prints = fingerprints(docs, shingle_words).checkpoint()
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("fp") == F.col("first.fp"))
-    keys = (_grouped(prints, max_bits).groupBy(F.col("doc_id").alias("_id"), F.col("fp").alias("_print"))
+    keys = (_grouped(prints, max_bits).groupBy(F.col("doc_id").alias(row_id), F.col("fp").alias(row_print))
             .agg(F.max(is_first).alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").checkpoint())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary()).fill_null(b"")
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "_fp"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, found_print])
 
-    rows = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_fp", LongType())]))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_fp") == F.col("_print"))
-    single = rows.join(keys.select("_id", "_print"), same, "left_anti").drop("_fp")
-    copied = keys.where("kept").select("_id", "_print")
+    rows = docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(found_print, LongType())]))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(row_id)) & (F.col(found_print) == F.col(row_print))
+    single = rows.join(keys.select(row_id, row_print), same, "left_anti").drop(found_print)
+    copied = keys.where("kept").select(row_id, row_print)
     if copied.isEmpty():
         return single
-    return single.unionByName(rows.join(copied, same, "left_semi").dropDuplicates(["doc_id", "_fp"]).drop("_fp"))
+    return single.unionByName(rows.join(copied, same, "left_semi").dropDuplicates(["doc_id", found_print]).drop(found_print))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

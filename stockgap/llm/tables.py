@@ -10,6 +10,14 @@ BLANK_CLASS = r"[\x20\x09-\x0D]"
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def unused_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

@@ -137,10 +137,11 @@ def test_fingerprints_and_groups(docs, rows):
 def test_one_row_stays_of_copies_under_one_id_or_none(spark):
     first, second, third = (" ".join(WORDS[k:k + 5]) for k in (0, 5, 9))
     made = [(1, first), (1, first), (2, first), (None, first), (None, second), (None, second), (1, third)]
-    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame([(*row, "a", 7, "b") for row in made],
+                                 "doc_id long, text string, _fp string, _id int, _print string").repartition(3)
     kept = simhash_dedup.keep_first_of_groups(docs)
     assert kept.columns == docs.columns
-    assert Counter(map(tuple, kept.collect())) == Counter([(1, first), (None, second), (1, third)])
+    assert Counter(map(tuple, kept.collect())) == Counter((*row, "a", 7, "b") for row in [(1, first), (None, second), (1, third)])
 
 
 def test_empty_tables(docs):

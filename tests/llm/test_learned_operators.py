@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from stockgap.llm import decontamination, language_id, language_model, packing, quality_classifier, toxicity
 from stockgap.llm.text_arrays import blocks
+from stockgap.llm.word_tokens import word_tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 ENGLISH = "the harbour lantern glows while seven quiet boats drift past the old stone bridge toward morning".split()
@@ -158,6 +159,47 @@ def test_learned_quality_and_toxicity(docs, spark):
     assert [r["score"] >= 0.5 for r in toxicity.score(hidden, model, ["doc_id"]).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_quality_shows_in_whole_words(spark):
+    # Made-up words: both kinds end alike, so only the whole word tells them apart.
+    rng = random.Random(9)
+    good, bad = ([a + b + "ening" for a in starts for b in "aeiou"] for starts in (["m", "n", "l", "r", "w"], ["k", "t", "p", "g", "d"]))
+    rows = [(i, sentence(rng, good if i % 2 else bad, 40), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(3)
+    labels = docs.select("doc_id", "quality").where("doc_id % 4 < 2")
+    vectors = quality_classifier.word_vectors(docs)
+    net = quality_classifier.fit_network(*quality_classifier.features(
+        quality_classifier.labelled_sample(docs, labels, "quality", 1000), vectors))
+    scored = quality_classifier.score(docs.where("doc_id % 4 > 1"), vectors, net, ["quality"]).collect()
+    assert np.mean([(r["score"] > 0.5) == r["quality"] for r in scored]) > 0.97
+
+
+@pytest.mark.parametrize("empty", ["labels", "documents"])
+def test_models_without_labels_or_documents(docs, spark, tmp_path, empty):
+    tables = {"documents": docs.select("doc_id", "text", "lang"), "labels": docs.select("doc_id", "quality", "toxic")}
+    for name, table in tables.items():
+        (table.limit(0) if name == empty else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    quality = quality_classifier.document_quality_scores(spark, str(tmp_path)).collect()
+    toxic = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    languages = language_id.document_languages(spark, str(tmp_path)).collect()
+    likely = language_model.document_probabilities(spark, str(tmp_path)).collect()
+    n = 0 if empty == "documents" else docs.count()
+    assert [len(rows) for rows in (quality, toxic, languages, likely)] == [n] * 4
+    assert {r["score"] for r in quality} <= {0.5}
+    assert all(r["predicted"] == 0 and r["score"] < 1e-9 for r in toxic)
+
+
+def test_token_ids_of_every_script():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokens = word_tokens(Tokenizer.to_str(tokenizer))
+    rng = random.Random(12)
+    # Letters of many scripts, and the capital dotted I before signs.
+    signs = list(".,!?;:#*$%&'-\u0307\u0301 \n  ") + ["\u0130", "\u0130.", "\u0131", "\u03a3", "\u00df", "\u1e9e", "7", "\u0663"]
+    starts = [0x41, 0x61, 0xC0, 0x100, 0x370, 0x400, 0x530, 0x5D0, 0x620, 0x905, 0xE01, 0x10A0, 0x13A0, 0x3041, 0x4E00, 0xAC00, 0xFF21, 0x1F600]
+    for _ in range(3000):
+        text = "".join(rng.choice(signs) if rng.random() < 0.35 else chr(rng.choice(starts) + rng.randrange(26)) for _ in range(25))
+        assert np.frombuffer(tokens.text(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_every_disguised_spelling_is_decoded():
     """The mild insults and their spellings are made up for the test."""
     texts = ["b00b f00l l053r", "a fo0! and 1d10t!!", "such a f 0 o l", "o a f", "in 1984 we paid 1 2 3", "plain words", None, "a", "b c d"]
