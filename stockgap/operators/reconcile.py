@@ -136,8 +136,8 @@ def expand_copies(df: DataFrame, weight: str = "n_copies") -> DataFrame:
 
 
 def shortfall_by_material(joined: DataFrame, dlv_types=DEFAULT_REPORTED_TYPES,
-                          weight: str | None = "n_copies") -> DataFrame:
-    """Sum of ``diff`` over failure lines per day, delivery type and material.
+                          weight: str | None = "n_copies", by=("snapshot_day",)) -> DataFrame:
+    """Sum of ``diff`` over failure lines per day (or ``by``), delivery type and material.
 
     ``dlv_types=None`` keeps every delivery type. Zero and negative totals stay.
     """
@@ -145,7 +145,7 @@ def shortfall_by_material(joined: DataFrame, dlv_types=DEFAULT_REPORTED_TYPES,
     if dlv_types is not None:
         failed = failed.where(F.col("dlv_type").isin(*dlv_types))
     w: Column = F.col(weight) if weight else F.lit(1)
-    return (failed.groupBy("snapshot_day", "dlv_type", "material")
+    return (failed.groupBy(*by, "dlv_type", "material")
             .agg(F.sum(F.col("diff") * w).cast("bigint").alias("shortfall")))
 
 

@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockgap.operators.joins import join_lookup
 
@@ -66,7 +66,7 @@ class LoadedTables:
         """Rows of one table that come from loads; ``schema`` is the table's."""
         if not self.current.head(1):
             return self.spark.createDataFrame([], schema)
-        stored = (self.spark.read.schema(StructType(schema.fields).add("load_id", StringType()))
+        stored = (self.spark.read.schema(StructType([*schema.fields, StructField("load_id", StringType())]))
                   .parquet(f"{self.folder}/{name}"))
         return join_lookup(stored, self.current, ["snapshot_day", "load_id"], "left_semi").select(*schema.fieldNames())
 

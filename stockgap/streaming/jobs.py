@@ -22,12 +22,12 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from stockgap.functions.columns import utc_date, utc_hour
-from stockgap.operators.reconcile import reconcile
+from stockgap.functions.columns import strip_leading, utc_date, utc_hour
+from stockgap.operators.reconcile import Reconciliation, shortfall_by_material
 from stockgap.operators.stock import area_stock
 from stockgap.sinks.history import read_days
 from stockgap.sources.tables import DEMAND_SCHEMA, DESPATCH_SCHEMA, STOCK_SCHEMA
-from stockgap.streaming.recompute import start_recompute_stream
+from stockgap.streaming.recompute import BUCKET, BUCKETS, bucket_of, start_recompute_stream
 
 FAILURES_SCHEMA = StructType([
     StructField("snapshot_day", DateType()),
@@ -72,28 +72,43 @@ def _file_stream(spark: SparkSession, path: str, schema: StructType, max_files:
 
 def start_reconcile_stream(spark: SparkSession, demand_path: str, despatch_path: str,
                            exclusions: DataFrame, work_dir: str, sink: str,
-                           max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``sink`` equal to the daily failures over all demand and despatch rows read so far."""
+                           max_files: int | None = None, trigger: dict | None = None,
+                           buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep ``sink`` equal to the daily failures over all demand and despatch rows read so far.
+
+    A batch reconciles only the deliveries that share a bucket with its rows. Their
+    totals per material are kept per bucket, and a day's failures are added up from
+    those totals, which are few compared with its lines.
+    """
     sources = {
-        "demand": (_file_stream(spark, demand_path, DEMAND_SCHEMA, max_files), DEMAND_SCHEMA),
-        "despatch": (_file_stream(spark, despatch_path, DESPATCH_SCHEMA, max_files), DESPATCH_SCHEMA),
+        "demand": (_file_stream(spark, demand_path, DEMAND_SCHEMA, max_files), DEMAND_SCHEMA, F.col("delivery")),
+        "despatch": (_file_stream(spark, despatch_path, DESPATCH_SCHEMA, max_files), DESPATCH_SCHEMA, F.col("reference")),
     }
 
     def compute(landed: dict[str, DataFrame]) -> DataFrame:
-        return reconcile(landed["demand"], landed["despatch"], exclusions)
+        joined = Reconciliation(landed["demand"], landed["despatch"], exclusions).joined
+        return shortfall_by_material(joined.withColumn(BUCKET, bucket_of("delivery", buckets)), by=("snapshot_day", BUCKET))
+
+    def combine(totals: DataFrame) -> DataFrame:
+        return (totals.groupBy("snapshot_day", "dlv_type", "material")
+                .agg(F.sum("shortfall").cast("bigint").alias("shortfall")))
 
-    return start_recompute_stream(spark, sources, compute, work_dir, sink, trigger=trigger)
+    return start_recompute_stream(spark, sources, compute, combine, FAILURES_SCHEMA, work_dir, sink, buckets, trigger)
 
 
 def start_area_stock_stream(spark: SparkSession, stock_path: str, work_dir: str, sink: str,
-                            max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``sink`` equal to the usable area stock over all stock rows read so far."""
-    sources = {"stock": (_file_stream(spark, stock_path, STOCK_SCHEMA, max_files), STOCK_SCHEMA)}
+                            max_files: int | None = None, trigger: dict | None = None,
+                            buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep ``sink`` equal to the usable area stock over all stock rows read so far.
+
+    A batch adds up only the materials that share a bucket with its rows.
+    """
+    sources = {"stock": (_file_stream(spark, stock_path, STOCK_SCHEMA, max_files), STOCK_SCHEMA, strip_leading("material"))}
 
     def compute(landed: dict[str, DataFrame]) -> DataFrame:
-        return area_stock(landed["stock"])
+        return area_stock(landed["stock"]).withColumn(BUCKET, bucket_of("material", buckets))
 
-    return start_recompute_stream(spark, sources, compute, work_dir, sink, trigger=trigger)
+    return start_recompute_stream(spark, sources, compute, lambda stock: stock, AREA_STOCK_SCHEMA, work_dir, sink, buckets, trigger)
 
 
 def start_hourly_stream(spark: SparkSession, despatch_path: str, work_dir: str, sink: str,

@@ -10,7 +10,7 @@ from stockgap.operators.reconcile import reconcile
 from stockgap.operators.stock import area_stock
 from stockgap.plans import quality
 from stockgap.sources.tables import Feeds, table_path
-from stockgap.streaming import jobs
+from stockgap.streaming import jobs, recompute
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables
 
@@ -90,3 +90,33 @@ def test_hourly_stream_in_reporting_order(spark, scratch):
     jobs.start_hourly_stream(spark, desp_dir, work, sink, max_files=1).awaitTermination()
     expected = quality.despatch_hourly_profile(spark, src)
     assert_same_rows(spark_rows(jobs.read_hourly(spark, sink)), spark_rows(expected), "stream_despatch_hourly")
+
+
+def test_a_late_row_touches_one_bucket_of_its_day(spark, scratch, monkeypatch):
+    src = tables(TABLES)
+    feeds = Feeds(spark, src)
+    demand_dir, despatch_dir = f"{scratch}/in/demand", f"{scratch}/in/despatch"
+    demand = pq.read_table(table_path(src, "demand_lines"))
+    failed = next(i for i, row in enumerate(demand.to_pylist()) if row["delivery"] and row["dlv_type"] == "ZLFA" and row["dlv_qty"])
+    os.makedirs(demand_dir)
+    pq.write_table(demand, f"{demand_dir}/first.parquet")
+    _split(table_path(src, "despatch_postings"), despatch_dir, 1)
+    work, sink = f"{scratch}/work", f"{scratch}/sink"
+    jobs.start_reconcile_stream(spark, demand_dir, despatch_dir, feeds.exclusions, work, sink).awaitTermination()
+
+    read = []
+    read_bronze = recompute.read_bronze
+
+    def noted(*args):
+        landed = read_bronze(*args)
+        read.append(landed.count())
+        return landed
+
+    monkeypatch.setattr(recompute, "read_bronze", noted)
+    pq.write_table(demand.slice(failed, 1), f"{demand_dir}/late.parquet")
+    jobs.start_reconcile_stream(spark, demand_dir, despatch_dir, feeds.exclusions, work, sink).awaitTermination()
+    day = demand.slice(failed, 1).to_pylist()[0]["snapshot_day"]
+    of_day = feeds.demand.where(f"snapshot_day = date'{day}'").count() + feeds.despatch.where(f"snapshot_day = date'{day}'").count()
+    assert 0 < sum(read) < of_day / 4
+    late = feeds.demand.unionByName(spark.read.schema(feeds.demand.schema).parquet(f"{demand_dir}/late.parquet"))
+    assert_same_rows(spark_rows(jobs.read_failures(spark, sink)), spark_rows(reconcile(late, feeds.despatch, feeds.exclusions)), "late row")
