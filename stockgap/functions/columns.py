@@ -21,9 +21,10 @@ def strip_leading(col: str | Column) -> Column:
     return F.ltrim(F.col(col) if isinstance(col, str) else col)
 
 
-def clean_field(col: str | Column) -> Column:
-    """A raw report field: leading spaces removed, empty text as null."""
-    return F.nullif(strip_leading(col), F.lit(""))
+def clean_field(col: str | Column, null_words: tuple[str, ...] = ()) -> Column:
+    """A raw report field: leading spaces removed, empty text and ``null_words`` as null."""
+    text = strip_leading(col)
+    return F.when(~text.isin("", *null_words), text)
 
 
 def parse_quantity(raw: str | Column) -> Column:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockgap.functions.columns import whole_number
+from stockgap.functions.columns import clean_field, whole_number
 from stockgap.operators.joins import bounded_broadcast
 
 
@@ -29,6 +29,7 @@ class ReportLayout:
     ``columns`` maps report header names to output column names, in output
     order; ``integers`` lists header names that must hold whole numbers.
     ``footer_lines`` is the number of trailing lines dropped by position.
+    ``null_words`` are read as missing values; by default only empty fields are.
     """
 
     feed: str
@@ -37,6 +38,7 @@ class ReportLayout:
     columns: tuple[tuple[str, str], ...]
     integers: tuple[str, ...] = ()
     footer_lines: int = 0
+    null_words: tuple[str, ...] = ()
 
 
 DEMAND_LAYOUT = ReportLayout(
@@ -55,6 +57,10 @@ STOCK_LAYOUT = ReportLayout(
     columns=(("Material", "material"), ("SLoc", "sloc"), ("Typ", "storage_type"),
              ("StorageBin", "storage_bin"), ("Avail.st", "avail_raw"), ("Lst.plcmnt", "last_placement")))
 
+# Words that pandas reads as missing values, for a layout's ``null_words``.
+PANDAS_NULL_WORDS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                     "NULL", "NaN", "n/a", "nan", "null")
+
 LAYOUTS = {layout.feed: layout for layout in (DEMAND_LAYOUT, DESPATCH_LAYOUT, STOCK_LAYOUT)}
 
 
@@ -69,10 +75,10 @@ def _fields(text: Column) -> Column:
     return F.transform(F.split(text, "\t", -1), lambda f: F.ltrim(f))
 
 
-def _value(fields: Column, header: Column, name: str) -> Column:
-    """The field under header ``name``: empty text and absent columns are null."""
+def _value(fields: Column, header: Column, name: str, null_words: tuple[str, ...]) -> Column:
+    """The field under header ``name``: empty text, null words and absent columns are null."""
     pos = F.array_position(header, F.lit(name)).cast("int")
-    return F.when(pos > 0, F.nullif(F.get(fields, pos - 1), F.lit("")))
+    return F.when(pos > 0, clean_field(F.get(fields, pos - 1), null_words))
 
 
 def _file_heads(feed: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -106,7 +112,7 @@ def candidate_lines(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     fields = _fields(F.col("text"))
     data = data.withColumn("_fields", fields)
     for name, _ in layout.columns:
-        data = data.withColumn(_slot(layout, name), _value(F.col("_fields"), F.col("_header"), name))
+        data = data.withColumn(_slot(layout, name), _value(F.col("_fields"), F.col("_header"), name, layout.null_words))
     any_value = F.lit(False)
     for name, _ in layout.columns:
         any_value = any_value | F.col(_slot(layout, name)).isNotNull()

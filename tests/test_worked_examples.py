@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from statistics import fmean, pstdev
 
 import pytest
 
 from stockgap.plans import attribution, exports, lines, quality, trends
+from stockgap.sources.exports import DESPATCH_LAYOUT, PANDAS_NULL_WORDS, parse_export
 from stockgap.sources.tables import EXCLUSIONS_SCHEMA, REPORT_LINES_SCHEMA, table_path
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_followups import D1, D2, D3, at, write_tables
@@ -163,3 +165,18 @@ def test_layout_of_an_export(spark, scratch):
                           REPORT_LINES_SCHEMA).write.parquet(table_path(scratch, "report_lines"))
     assert_same_rows(spark_rows(exports.export_layout_check(spark, scratch)), [
         ("Demand/demand_20261201.txt", "demand", 3, ["Ship-to"], ["Carrier", "Route"], 8, 1, 2)], "layout")
+
+
+def test_null_words_are_an_option(spark):
+    # An invented despatch export; the last two lines are its footer.
+    text = ["Despatch", "", "", "\tReference\tMaterial\tQuantity", "", "\t 7\t NA\t-1", "\tNULL\tA\t-2", "\t8\tna\t-3", "\t1\t1\t1", "\t1\t1\t1"]
+    raw = spark.createDataFrame([("Despatch/despatch_20261201.txt", "despatch", k, line) for k, line in enumerate(text)],
+                                REPORT_LINES_SCHEMA)
+
+    def parsed(layout):
+        return spark_rows(parse_export(raw, layout).select("reference", "material", "quantity"))
+
+    # A word is no whole number, so by default the second line is rejected.
+    assert_same_rows(parsed(DESPATCH_LAYOUT), [(7, "NA", -1), (8, "na", -3)], "as text")
+    assert_same_rows(parsed(replace(DESPATCH_LAYOUT, null_words=PANDAS_NULL_WORDS)),
+                     [(7, None, -1), (None, "A", -2), (8, "na", -3)], "as null")
