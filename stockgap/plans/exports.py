@@ -8,6 +8,8 @@ report operators run on them unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
@@ -47,6 +49,12 @@ def export_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(exports.quarantine(lines, exports.DESPATCH_LAYOUT)))
 
 
+def incomplete_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that lack a required field, or hold a word such as NA in its place."""
+    lines = _lines(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [exports.incomplete_lines(lines, layout) for layout in exports.LAYOUTS.values()])
+
+
 def export_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: header position, missing and extra columns, line counts."""
     return exports.layout_check(_lines(spark, tables_dir))

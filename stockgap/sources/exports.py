@@ -14,6 +14,7 @@ after a check of its size, so the lines of a file stay where they were read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,6 +158,32 @@ def quarantine(lines: DataFrame, layout: ReportLayout) -> DataFrame:
                       value.alias("value"))
 
 
+# The report header of each feed's quantity.
+QUANTITY_NAMES = {"demand": "Dlv.qty", "despatch": "Quantity", "stock": "Avail.st"}
+
+
+def incomplete_lines(lines: DataFrame, layout: ReportLayout, null_words: tuple[str, ...] = PANDAS_NULL_WORDS) -> DataFrame:
+    """Data lines of one feed in which a required field is empty or one of ``null_words``.
+
+    ``words_only`` marks lines that are complete but for such words. Totals lines of the
+    demand export, which hold a quantity alone, are no data and left out.
+    """
+    cand = candidate_lines(lines, layout)
+    quantity = QUANTITY_NAMES[layout.feed]
+
+    def known(name: str) -> Column:
+        return clean_field(F.col(_slot(layout, name)), null_words)
+
+    names = [name for name, _ in layout.columns]
+    missing = F.array_compact(F.array(*[F.when(known(n).isNull(), F.lit(n)) for n in names]))
+    no_field = reduce(Column.__or__, [F.col(_slot(layout, n)).isNull() for n in names])
+    found = cand.select("file_name", "line_no", "feed", F.array_sort(missing).alias("missing_columns"), (~no_field).alias("words_only"),
+                        known("Material").alias("material"), known(quantity).alias("quantity")).where(F.size("missing_columns") > 0)
+    if layout.feed == "demand":
+        found = found.where((F.size("missing_columns") < len(names) - 1) | F.col("quantity").isNull())
+    return found
+
+
 def layout_check(lines: DataFrame) -> DataFrame:
     """Per file: header found, missing and extra columns, line counts.
 

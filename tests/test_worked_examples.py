@@ -180,3 +180,19 @@ def test_null_words_are_an_option(spark):
     assert_same_rows(parsed(DESPATCH_LAYOUT), [(7, "NA", -1), (8, "na", -3)], "as text")
     assert_same_rows(parsed(replace(DESPATCH_LAYOUT, null_words=PANDAS_NULL_WORDS)),
                      [(7, None, -1), (None, "A", -2), (8, "na", -3)], "as null")
+
+
+def test_incomplete_export_lines(spark, scratch):
+    # Invented exports: a complete line, one without a store, two with words for values, and the totals line.
+    header = "\tDelivery\tDlvTy\tShip-to\tMaterial\tDlv.qty"
+    demand = ["Demand", "", "", header, "", "\t1\tZLFA\t10\tA\t2", "\t2\tZLFA\t\t B\t3 EA", "\t3\tZLFA\t10\tNA\t4",
+              "\t4\tnull\t10\t\tNaN", "\t\t\t\t\t9"]
+    stock = ["Stock", "", "", "", "\tMaterial\tSLoc\tTyp\tStorageBin\tAvail.st\tLst.plcmnt", "", "\tA\t1\tMS\t5\t1,000\tN/A", "\tA\t1\tMS\t5\tNA \t1"]
+    rows = [("Demand/demand_20261201.txt", "demand", k, line) for k, line in enumerate(demand)]
+    rows += [("Stock/stock_20261201.txt", "stock", k, line) for k, line in enumerate(stock)]
+    spark.createDataFrame(rows, REPORT_LINES_SCHEMA).write.parquet(table_path(scratch, "report_lines"))
+    assert_same_rows(spark_rows(exports.incomplete_export_lines(spark, scratch)), [
+        ("Demand/demand_20261201.txt", 6, "demand", ["Ship-to"], False, "B", "3 EA"),
+        ("Demand/demand_20261201.txt", 7, "demand", ["Material"], True, None, "4"),
+        ("Demand/demand_20261201.txt", 8, "demand", ["Dlv.qty", "DlvTy", "Material"], False, None, None),
+        ("Stock/stock_20261201.txt", 6, "stock", ["Lst.plcmnt"], True, "A", "1,000")], "incomplete")
