@@ -31,17 +31,20 @@ ALLOCATION_COLUMNS = ["snapshot_day", "dlv_type", "kind", "material", "area", "a
 
 
 def allocate(failures: DataFrame, area_stock: DataFrame,
-             rules: AttributionRules = DEFAULT_RULES, keep_shortfall: bool = False) -> DataFrame:
+             rules: AttributionRules = DEFAULT_RULES, keep_shortfall: bool = False,
+             versions: tuple[str, ...] = ()) -> DataFrame:
     """Allocation rows for every failure row, including rows with nothing remaining.
 
     ``failures``: snapshot_day, dlv_type, material, shortfall.
     ``area_stock``: snapshot_day, dlv_type, material, area, area_rank, avail.
     Returns the columns of ``ALLOCATION_COLUMNS``; ``kind`` is ``unmatched`` (no
     area stock), ``stock`` (one row per area) or ``residual`` (the uncovered rest).
-    ``keep_shortfall`` carries the material's ``shortfall`` on every row.
+    ``keep_shortfall`` carries the material's ``shortfall`` on every row. ``versions``
+    names columns of ``failures`` that tell several rows of a material apart; each
+    gets an allocation of its own over the same stock, and the columns are carried.
     """
     joined = failures.join(area_stock, KEYS, "left")
-    w = Window.partitionBy(*KEYS).orderBy("area_rank")
+    w = Window.partitionBy(*KEYS, *versions).orderBy("area_rank")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -72,7 +75,7 @@ def allocate(failures: DataFrame, area_stock: DataFrame,
     rows = F.when(~matched, F.array(unmatched_row)).otherwise(
         F.when(F.col("_last") & (F.col("_excess") > 0), F.array(stock_row, residual_row))
         .otherwise(F.array(stock_row)))
-    extra = ["shortfall"] if keep_shortfall else []
+    extra = [*versions, *(["shortfall"] if keep_shortfall else [])]
     return (step3.select(*KEYS, *extra, F.inline(rows))
             .select(*ALLOCATION_COLUMNS, *extra))
 

@@ -60,6 +60,11 @@ def export_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.layout_check(_lines(spark, tables_dir))
 
 
+def export_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each demand and despatch export checked against its own closing lines, to catch cut-off files."""
+    return exports.control_totals(_lines(spark, tables_dir))
+
+
 def snapshot_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export day and feed: file count, and whether the day's run may go ahead."""
     return exports.snapshot_gate(_lines(spark, tables_dir))

@@ -149,3 +149,44 @@ SELECT snapshot_day, dlv_type, area, area_rank, net, share_pct, label,
        CAST(tenths // 10 AS VARCHAR) || '.' || CAST(tenths % 10 AS VARCHAR) || '%' AS percent_label
 FROM area_report
 """)
+
+EXPORT_CONTROL_TOTALS_SQL = "WITH " + PARSE_CTES + """,
+all_rows AS (
+  SELECT file_name, 'demand' AS feed, line_no, dlv_qty AS units,
+         delivery IS NULL AND dlv_type IS NULL AND ship_to IS NULL AND material IS NULL AS totals
+  FROM demand_parsed
+  UNION ALL
+  SELECT file_name, 'despatch', line_no, quantity, false FROM despatch_parsed
+),
+rejected AS (
+  SELECT file_name, feed FROM demand_checked WHERE bad IS NOT NULL
+  UNION ALL SELECT file_name, feed FROM despatch_checked WHERE bad IS NOT NULL
+),
+footer AS (
+  SELECT l.file_name, hd.last_line - l.line_no AS from_end, ltrim(string_split(l.text, chr(9))[list_position(hd.h, 'Quantity')], ' ') AS v
+  FROM report_lines l JOIN despatch_head hd USING (file_name)
+  WHERE l.feed = 'despatch' AND l.line_no >= hd.last_line - 1
+),
+stated AS (
+  SELECT file_name, 'despatch' AS feed, max(TRY_CAST(v AS BIGINT)) FILTER (WHERE from_end = 1) AS units,
+         max(TRY_CAST(v AS BIGINT)) FILTER (WHERE from_end = 0) AS lines
+  FROM footer WHERE regexp_full_match(v, '-?[0-9]+') GROUP BY file_name
+  UNION ALL
+  SELECT file_name, 'demand', arg_max(units, line_no), NULL FROM all_rows WHERE totals GROUP BY file_name
+),
+figures AS (
+  SELECT f.file_name, f.feed,
+         (SELECT count(*) FROM all_rows r WHERE r.file_name = f.file_name AND r.feed = f.feed AND NOT totals) AS n_read,
+         (SELECT count(*) FROM rejected r WHERE r.file_name = f.file_name AND r.feed = f.feed) AS n_quarantined,
+         CAST(coalesce((SELECT sum(units) FROM all_rows r WHERE r.file_name = f.file_name AND r.feed = f.feed AND NOT totals), 0)
+              AS BIGINT) AS units_read,
+         s.lines AS stated_lines, s.units AS stated_units
+  FROM (SELECT DISTINCT file_name, feed FROM report_lines WHERE feed IN ('demand', 'despatch')) f
+  LEFT JOIN stated s ON s.file_name = f.file_name AND s.feed = f.feed
+)
+SELECT *, stated_units - units_read AS unit_gap,
+       CASE WHEN stated_units IS NULL THEN 'no_totals'
+            WHEN stated_lines IS NOT NULL AND stated_lines <> n_read + n_quarantined THEN 'lines_differ'
+            WHEN stated_units <> units_read THEN 'units_differ' ELSE 'ok' END AS status
+FROM figures
+"""

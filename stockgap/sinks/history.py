@@ -10,6 +10,7 @@ drops the markers. Nothing is deleted by path.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -51,3 +52,20 @@ def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     full = StructType(list(schema.fields) + [StructField(MARKER, BooleanType())])
     return spark.read.schema(full).parquet(path).where(F.col(MARKER).isNull()).select(*schema.fieldNames())
+
+
+def issue_versions(report: DataFrame, path: str, version: tuple[str, str] = ("snapshot_day", "known_day")) -> DataFrame:
+    """Write the versions of ``report`` that ``path`` lacks and return all versions in it.
+
+    Each version is a partition of its own. One that was issued before stays as it is,
+    whatever ``report`` now says about it; a run that was stopped is completed by the next.
+    """
+    spark = report.sparkSession
+    try:
+        issued = read_days(spark, path, report.schema).select(*version).distinct()
+        report = report.join(issued, list(version), "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    write_days(report, path, partition_by=version)
+    return read_days(spark, path, report.schema).select(*report.columns)

@@ -13,13 +13,13 @@ after a check of its size, so the lines of a file stay where they were read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockgap.functions.columns import clean_field, whole_number
+from stockgap.functions.columns import clean_field, to_bigint, whole_number
 from stockgap.operators.joins import bounded_broadcast
 
 
@@ -184,6 +184,49 @@ def incomplete_lines(lines: DataFrame, layout: ReportLayout, null_words: tuple[s
     return found
 
 
+def _file_figures(lines: DataFrame, layout: ReportLayout) -> DataFrame:
+    """What each data or closing line of a feed adds to its file's control figures."""
+    quantity = F.col(_slot(layout, QUANTITY_NAMES[layout.feed]))
+    units = to_bigint(quantity)
+    others = [F.col(_slot(layout, name)) for name, _ in layout.columns if name != QUANTITY_NAMES[layout.feed]]
+    cand = candidate_lines(lines, replace(layout, footer_lines=0))
+    from_end = F.col("_last_line") - F.col("line_no")
+    if layout.footer_lines:
+        closing, totals = from_end < layout.footer_lines, from_end == 1
+    else:
+        closing = totals = units.isNotNull() & reduce(Column.__and__, [c.isNull() for c in others])
+    sound = _first_bad(layout).isNull()
+    return cand.select("file_name", "feed", (~closing & sound).alias("read"), (~closing & ~sound).alias("quarantined"),
+                       F.when(~closing & sound, units).alias("units"),
+                       F.when(totals, F.struct("line_no", units.alias("units"))).alias("totals"),
+                       F.when(closing & (from_end == 0) & F.lit(layout.footer_lines > 0), units).alias("stated_lines"))
+
+
+def control_totals(lines: DataFrame) -> DataFrame:
+    """Rows and units read from each demand and despatch export against those its closing lines state.
+
+    Demand ends with a line that holds the total quantity alone. Despatch ends with the
+    total quantity and, below it, the number of lines. A file that was cut short has
+    lost them (``no_totals``) or states more than was read. Files without a header
+    line are listed with nothing read.
+    """
+    layouts = (DEMAND_LAYOUT, DESPATCH_LAYOUT)
+    files = lines.where(F.col("feed").isin([layout.feed for layout in layouts])).select("file_name", "feed").distinct()
+    # The bare file names take part in the aggregate, which saves an outer join.
+    figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*(_file_figures(lines, x) for x in layouts), files])
+    no_units = F.lit(0).cast("bigint")
+    per_file = figures.groupBy("file_name", "feed").agg(
+        F.count_if("read").alias("n_read"), F.count_if("quarantined").alias("n_quarantined"),
+        F.coalesce(F.sum("units"), no_units).alias("units_read"), F.max("stated_lines").alias("stated_lines"),
+        F.max("totals")["units"].alias("stated_units"))
+    gap = F.col("stated_units") - F.col("units_read")
+    status = (F.when(F.col("stated_units").isNull(), "no_totals")
+              .when(F.col("stated_lines") != F.col("n_read") + F.col("n_quarantined"), "lines_differ")
+              .when(gap != 0, "units_differ").otherwise("ok"))
+    return per_file.select("file_name", "feed", "n_read", "n_quarantined", "units_read", "stated_lines", "stated_units",
+                           gap.alias("unit_gap"), status.alias("status"))
+
+
 def layout_check(lines: DataFrame) -> DataFrame:
     """Per file: header found, missing and extra columns, line counts.
 
