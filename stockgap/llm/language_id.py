@@ -1,4 +1,4 @@
-"""Language identification: multinomial naive Bayes over hashed byte n-grams.
+"""Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Every labelled training text adds its n-gram counts to one table of
 buckets by languages; the smoothed log-probability matrix (a fixed number of
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from stockgap.llm.counts import summed
 from stockgap.llm.tables import held_out, read_table
-from stockgap.llm.text_arrays import LETTER, LOWER, blocks, mix, sum_by_text
+from stockgap.llm.text_arrays import BASE, LETTER, LOWER, Block, blocks, mix, sum_by_text
 
 BUCKETS = 1 << 16
-ORDERS = (2, 3, 4)
+ORDERS = (1, 2, 3, 4)
 UNDETERMINED = "und"
 
 
@@ -36,17 +36,25 @@ class LanguageModel:
     log_prior: np.ndarray  # float64, languages
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, order: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _characters(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of a block's texts, A-Z in lower case, and where each text's begin."""
+    begins = (block.data & 0xC0) != 0x80
+    places = np.concatenate([[0], np.cumsum(begins)])
+    text = LOWER[block.data].tobytes().decode()
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64), places[block.offsets]
+
+
+def _grams(codes: np.ndarray, offsets: np.ndarray, order: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every n-gram of one order, and where each text's n-grams begin.
 
-    The last bytes of a text have no full n-gram; they are packed with the next
-    text's first bytes and then left out.
+    The last characters of a text have no full n-gram; they are hashed with the next
+    text's first characters and then left out.
     """
-    n = max(len(data) - order + 1, 0)
-    packed = np.zeros(n, dtype=np.uint64)
+    n = max(len(codes) - order + 1, 0)
+    hashed = np.full(n, order, dtype=np.uint64)
     for k in range(order):
-        packed = (packed << np.uint64(8)) | data[k:k + n]
-    bucket = (mix(packed + np.uint64(order << 40)) & np.uint64(buckets - 1)).astype(np.int64)
+        hashed = hashed * np.uint64(BASE) + codes[k:k + n]
+    bucket = (mix(hashed) & np.uint64(buckets - 1)).astype(np.int64)
     inside = np.ones(n, dtype=bool)
     for k in range(1, order):
         edge = offsets[1:-1] - k
@@ -68,8 +76,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", buckets: int
     def add(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for block in blocks(batches):
             of_row = np.searchsorted(languages, block.rows.column("lang").to_pylist())
+            codes, offsets = _characters(block)
             for order in orders:
-                bucket, begins = _grams(LOWER[block.data], block.offsets, order, buckets)
+                bucket, begins = _grams(codes, offsets, order, buckets)
                 column = np.repeat(of_row, np.diff(begins))
                 total += np.bincount(bucket * len(languages) + column, minlength=len(total))
 
@@ -104,8 +113,9 @@ def predict(docs: DataFrame, model: LanguageModel, carry: list[Column | str], te
             certainty = np.zeros(len(known))
             if model.languages:
                 total = np.tile(model.log_prior, (len(known), 1))
+                codes, offsets = _characters(block)
                 for order in orders:
-                    bucket, begins = _grams(LOWER[block.data], block.offsets, order, len(model.log_prob))
+                    bucket, begins = _grams(codes, offsets, order, len(model.log_prob))
                     total += sum_by_text(model.log_prob[bucket], begins)
                 likely = np.exp(total - total.max(axis=1, keepdims=True))
                 best[known] = total[known].argmax(axis=1)

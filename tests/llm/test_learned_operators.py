@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +142,35 @@ def test_languages(docs):
     assert {r["lang_pred"] for r in language_id.predict(docs, untaught, ["doc_id"]).collect()} == {"und"}
 
 
+def test_language_scores_match_plain_counting(spark):
+    # Short texts, so that no two of their n-grams share a bucket.
+    taught = [("北京今天下雨", "zh"), ("今天的北京", "zh"), ("東京は今日雨", "ja"), ("Дождь идёт", "ru"), ("ДА дождь", "ru"), (None, "ja")]
+    asked = ["今天雨", "は雨", "дождь A", "雨", "Ж", "😀今日は😀", "今天雨" * 3, "AbC"]
+
+    def grams(text):
+        text = "".join(c.lower() if c.isascii() else c for c in text)
+        return Counter(text[i:i + n] for n in language_id.ORDERS for i in range(len(text) - n + 1))
+
+    buckets = 1 << 20
+    counts, texts = defaultdict(Counter), Counter()
+    for text, lang in taught:
+        if text:
+            counts[lang] += grams(text)
+            texts[lang] += 1
+    expected = []
+    for text in asked:
+        weight = {lang: math.log(texts[lang] / texts.total()) + sum(
+            n * math.log((seen[gram] + 1) / (seen.total() + buckets)) for gram, n in grams(text).items()) for lang, seen in counts.items()}
+        best = max(sorted(weight), key=weight.get)
+        expected.append((best, 1 / sum(math.exp(w - weight[best]) for w in weight.values())))
+
+    model = language_id.train(spark.createDataFrame(taught, "text string, lang string"), buckets=buckets)
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string").coalesce(1)
+    got = language_id.predict(rows, model, ["doc_id"]).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == [lang for lang, _ in expected]
+    assert [r["score"] for r in got] == pytest.approx([score for _, score in expected], rel=1e-4)
+
+
 def test_learned_quality_and_toxicity(docs, spark):
     labels = docs.select("doc_id", "quality", "toxic")
     texts = docs.select("doc_id", "text")
