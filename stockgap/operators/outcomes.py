@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockgap.functions.columns import QTY
 from stockgap.operators.reconcile import LINE_KEYS
 
 
@@ -42,3 +43,14 @@ def top_k(df: DataFrame, partition: list[str], order: list, k: int, rank_col: st
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def with_day_before(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add ``prev_<value>``, the value of the same ``keys`` one calendar day earlier, and ``change``.
+
+    ``df`` has one row per ``keys`` and snapshot_day. Both are null without a row on the day before.
+    """
+    by_day = Window.partitionBy(*keys).orderBy("snapshot_day")
+    follows = F.lag("snapshot_day").over(by_day) == F.date_sub("snapshot_day", 1)
+    return (df.withColumn(f"prev_{value}", F.when(follows, F.lag(value).over(by_day)))
+            .withColumn("change", (F.col(value) - F.col(f"prev_{value}")).cast(QTY)))

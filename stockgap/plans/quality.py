@@ -24,6 +24,7 @@ from stockgap.functions.columns import (
     utc_hour,
 )
 from stockgap.operators.joins import bounded_broadcast, join_lookup
+from stockgap.operators.outcomes import with_day_before
 from stockgap.operators.reconcile import (
     USABLE_REQUIRED,
     Reconciliation,
@@ -281,10 +282,7 @@ def stock_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = typed_stock(Feeds(spark, tables_dir).stock, rules).where(F.col("area").isNotNull())
     daily = mapped.groupBy("snapshot_day", "material", "area").agg(
         F.coalesce(F.sum("avail"), F.lit(0)).cast(QTY).alias("avail"))
-    prev = daily.select(F.date_add("snapshot_day", 1).alias("snapshot_day"), "material", "area",
-                        F.col("avail").alias("prev_avail"))
-    return (daily.join(prev, ["snapshot_day", "material", "area"], "left")
-            .withColumn("change", (F.col("avail") - F.col("prev_avail")).cast(QTY)))
+    return with_day_before(daily, ["material", "area"], "avail")
 
 
 def delivery_stores(demand: DataFrame) -> DataFrame:

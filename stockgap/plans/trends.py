@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockgap.functions.columns import QTY
-from stockgap.operators.outcomes import top_k
+from stockgap.operators.outcomes import top_k, with_day_before
 from stockgap.operators.report import area_summary, net_by_area, with_share
 from stockgap.plans.attribution import shortfall_root_cause
 from stockgap.plans.daily import allocation, failures
@@ -27,10 +27,7 @@ def day_number(col: str = "snapshot_day") -> Column:
 def area_report_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area summary row with the net of the same area and type the day before."""
     report = area_summary(allocation(spark, tables_dir)).select("snapshot_day", "dlv_type", "area", "net")
-    prev = report.select(F.date_add("snapshot_day", 1).alias("snapshot_day"), "dlv_type", "area",
-                         F.col("net").alias("prev_net"))
-    return (report.join(prev, ["snapshot_day", "dlv_type", "area"], "left")
-            .withColumn("change", (F.col("net") - F.col("prev_net")).cast(QTY)))
+    return with_day_before(report, ["dlv_type", "area"], "net")
 
 
 def area_report_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:

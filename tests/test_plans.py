@@ -47,6 +47,12 @@ def test_stock_scan_reads_only_stock_columns(spark):
     assert schemas and all("taken_at" not in line for line in schemas)
 
 
+@pytest.mark.parametrize("job,column", [(trends.area_report_trend, "dlv_qty"), (quality.stock_day_over_day, "avail_raw")])
+def test_the_day_before_needs_no_second_scan(spark, job, column):
+    text = plan_text(job(spark, tables("sf0.001"))).split("Subqueries")[0]
+    assert len([line for line in text.splitlines() if line.startswith("ReadSchema") and column in line]) == 1
+
+
 def test_top_k_limits_before_the_shuffle(spark):
     text = plan_text(lines.top_short_materials(spark, tables("sf0.001")))
     assert "WindowGroupLimit" in text
