@@ -91,13 +91,13 @@ def restated_areas(demand: DataFrame, despatch: DataFrame, exclusions: DataFrame
     allocation = allocate(shortfall_spans(lines), area_stock, rules, versions=("begins", "ends"))
     cell = ["snapshot_day", "dlv_type", "area"]
     moved = _changes(allocation, cell, {"net": F.col("net")})
-    # Every area of a day takes part in each of its versions; there are a few dozen areas at most.
-    still = (moved.select(*cell).distinct().join(known_days(demand, despatch), "snapshot_day")
-             .select(*cell, "known_day", F.lit(0).cast(QTY).alias("net")))
+    # Every area of a day takes part in each of its versions; an area has one change per version at most.
+    areas = moved.groupBy(*cell).agg(F.collect_list(F.struct("known_day", "net")).alias("changes"))
+    so_far = F.filter("changes", lambda c: c["known_day"] <= F.col("known_day"))
+    total = F.aggregate(so_far, F.lit(0).cast(QTY), lambda net, c: (net + c["net"]).cast(QTY))
+    shown = (areas.join(known_days(demand, despatch), "snapshot_day")
+             .select(*cell, "known_day", F.greatest(total, F.lit(0)).cast(QTY).alias("net")))
     by_day = Window.partitionBy(*cell).orderBy("known_day")
-    total = F.sum("net").over(by_day)
-    shown = (moved.unionByName(still).groupBy(*cell, "known_day").agg(F.sum("net").alias("net"))
-             .withColumn("net", F.greatest(total, F.lit(0)).cast(QTY)))
     before = F.lag("net").over(by_day)
     return (shown.withColumn("change", (F.col("net") - before).cast(QTY))
             .where((F.col("net") > 0) | (F.col("change") < 0))
