@@ -189,6 +189,17 @@ def test_learned_quality_and_toxicity(docs, spark):
     assert [r["score"] >= 0.5 for r in toxicity.score(hidden, model, ["doc_id"]).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_toxic_words_are_learned_from_few_labels(spark):
+    """Made-up documents; four of the thirty labelled ones hold a made-up insult."""
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, ENGLISH, 20) + (" dunderhead" if i % 8 == 0 else ""), int(i % 8 == 0)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    toxicity.ensure_checkpoint_dir(spark)
+    model = toxicity.train(docs, docs.select("doc_id", "toxic").where("doc_id < 30"))
+    scored = toxicity.score(docs.where("doc_id >= 30"), model, ["toxic"]).collect()
+    assert min(r["score"] for r in scored if r["toxic"]) > max(r["score"] for r in scored if not r["toxic"])
+
+
 def test_quality_shows_in_whole_words(spark):
     # Made-up words: both kinds end alike, so only the whole word tells them apart.
     rng = random.Random(9)
