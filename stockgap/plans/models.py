@@ -7,7 +7,7 @@ parameters (six centroids, a few coefficients) ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockgap.operators.outcomes import line_outcomes
 from stockgap.plans.daily import failures, reconciliation
 from stockgap.rules import DEFAULT_REPORTED_TYPES
-from stockgap.session import ensure_checkpoint_dir
+from stockgap.session import ensure_checkpoint_dir, work_folder
 from stockgap.sources.tables import Feeds
 
 CLUSTER_FEATURES = ["f_failed", "f_short", "f_zlfs"]
@@ -195,6 +195,18 @@ FIT_DAYS = 7
 MODEL_FEATURES = ["material_rate", "material_seen", "ship_to_rate", "ship_to_seen", "qty", "is_zlfs"]
 
 
+def fit_failure_model(rows: DataFrame) -> LogisticRegressionModel:
+    """Logistic regression of ``label`` on the vector ``_x``.
+
+    The model is saved and loaded again: a freshly fitted one holds a training summary,
+    and with it the session, which cannot be sent to tasks once a query was observed.
+    """
+    path = work_folder(rows.sparkSession, "failure_model")
+    lr = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.001, maxIter=100)
+    lr.fit(rows.withColumn("_y", F.col("label").cast("double"))).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def line_failure_classifier(spark: SparkSession, tables_dir: str, fit_days: int = FIT_DAYS) -> DataFrame:
     """Probability that each line of the last seven days is not fully despatched.
 
@@ -214,8 +226,7 @@ def line_failure_classifier(spark: SparkSession, tables_dir: str, fit_days: int
     fit_rows = _encode(train.where(F.col("snapshot_day") >= fit_start),
                        train.where(F.col("snapshot_day") < fit_start))
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="_x")
-    lr = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=0.001, maxIter=100)
-    model = lr.fit(assembler.transform(fit_rows.withColumn("_y", F.col("label").cast("double"))))
+    model = fit_failure_model(assembler.transform(fit_rows))
     test = _encode(lines.where(F.col("snapshot_day") >= test_start), train)
     scored = model.transform(assembler.transform(test))
     return scored.select("snapshot_day", "delivery", "item_no",

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from stockgap.plans import daily_sql, models
 from tests.compare import duck_connection
@@ -89,3 +92,13 @@ def test_classifier_ranks_at_least_as_well_as_material_share(spark):
     baseline = test.material.map(share).fillna(overall).to_numpy()
     label = test.label.to_numpy().astype(bool)
     assert _auc(test.p_fail.to_numpy(), label) >= _auc(baseline, label) - 0.02
+
+
+def test_failure_model_scores_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 5}
+    lines = spark.range(40).select(F.col("id").cast("double").alias("x"), (F.col("id") >= 20).alias("label"))
+    rows = VectorAssembler(inputCols=["x"], outputCol="_x").transform(lines)
+    scored = models.fit_failure_model(rows).transform(rows).collect()
+    assert all((r["prediction"] == 1.0) == r["label"] for r in scored)
