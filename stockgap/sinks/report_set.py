@@ -1,12 +1,12 @@
-"""A day's report files, each counted while it is written.
+"""A day's report files, each with its number of rows and its units.
 
 Every file is a folder ``<output>/snapshot_day=<day>/scope=<scope>`` of CSV parts that
 hold the report in order when read by name; small ones have a single part. A
 scope is a delivery type, or ``all``. Files without rows get a header, and a rerun
 replaces every file of its days.
 
-Rows and units of each file are observed by the write itself, so no result is
-computed or read a second time for the manifest.
+Rows and units are added up per file in one aggregate beside the write, which needs
+few columns and costs the same per row whatever the number of files.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILE_KEYS = ["snapshot_day", "scope"]
@@ -27,24 +27,14 @@ def write_files(rows: DataFrame, path: str, order: list, units: str, days: list[
     """Write one CSV file per day and scope and return (day, scope, rows, units) of each.
 
     ``rows`` has snapshot_day, scope and the report's columns; ``units`` names the
-    column to add up, nulls as zero. The counts are kept per file, so give a month or
-    so of days at a time.
+    column to add up, nulls as zero.
     """
-    files = [(day, scope) for day in days for scope in scopes]
-    position = (F.array_position(F.array(*map(F.lit, days)), F.col("snapshot_day")) - 1) * len(scopes) + \
-        F.array_position(F.array(*map(F.lit, scopes)), F.col("scope")) - 1
-    counts = []
-    for number in range(len(files)):
-        here = F.col("_file") == number
-        counts += [F.count_if(here).alias(f"rows_{number}"),
-                   F.sum(F.when(here, F.col(units).cast("decimal(18,3)"))).alias(f"units_{number}")]
-    seen = Observation()
     ranged = rows.repartitionByRange(*FILE_KEYS, *order).sortWithinPartitions(*FILE_KEYS, *order)
-    (ranged.withColumn("_file", position.cast("int")).observe(seen, *counts).drop("_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).options(**CSV_OPTIONS)
+    (ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).options(**CSV_OPTIONS)
      .partitionBy(*FILE_KEYS).csv(path))
-    found = seen.get
-    manifest = [(*file, found[f"rows_{k}"], found[f"units_{k}"] or Decimal(0)) for k, file in enumerate(files)]
+    counted = rows.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)), F.sum(F.col(units).cast("decimal(18,3)"))).collect()
+    found = {(day, scope): (n_rows, total or Decimal(0)) for day, scope, n_rows, total in counted}
+    manifest = [(day, scope, *found.get((day, scope), (0, Decimal(0)))) for day in days for scope in scopes]
     empty = [(day, scope) for day, scope, n_rows, _ in manifest if not n_rows]
     if empty:
         names = [F.lit(name).alias(name) for name in rows.columns if name not in FILE_KEYS]

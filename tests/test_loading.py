@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockgap.plans import daily, exports, loading, loading_sql, report_set, report_set_sql
 from stockgap.sinks.loads import LoadedTables, load_days
+from stockgap.sinks.report_set import write_files
 from stockgap.sources.tables import Feeds
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
 from tests.conftest import tables
@@ -125,3 +126,17 @@ def test_history_command_reports_failed_days(spark, scratch, capsys):
     assert "failed: 2026-12-03" in capsys.readouterr().err
     days = {str(r[0]) for r in spark.read.option("header", True).csv(f"{scratch}/areas").select("snapshot_day").distinct().collect()}
     assert {"2026-12-01", "2026-12-02", "2026-11-02"} <= days and "2026-12-03" not in days
+
+
+def test_counting_a_files_rows_costs_the_same_for_many_files(spark, scratch, monkeypatch):
+    """A metric per file would be brought up to date for every row that is written."""
+    metrics = []
+    frame = type(spark.range(1))
+    observe = frame.observe
+    monkeypatch.setattr(frame, "observe", lambda df, seen, *each: metrics.extend(each) or observe(df, seen, *each))
+    days = [dt.date(2026, 11, d) for d in (2, 3, 4)]
+    rows = spark.createDataFrame([(days[0], "all", "a", 2), (days[0], "all", "b", None), (days[2], "all", "a", -5)],
+                                 "snapshot_day date, scope string, material string, diff long")
+    written = write_files(rows, f"{scratch}/out", ["material"], "diff", days, ["all"])
+    assert written == [(days[0], "all", 2, 2), (days[1], "all", 0, 0), (days[2], "all", 1, -5)]
+    assert not metrics
