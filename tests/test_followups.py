@@ -164,3 +164,14 @@ def test_root_cause_trend_on_the_golden_example(spark, scratch):
     expected = [(DAY, "ZLFA", "stock_in_area", 4, 34, 100 * 34 / 42), (DAY, "ZLFA", "reported_late", 1, 8, 100 * 8 / 42),
                 (DAY, "ZLFS", "stock_in_area", 1, 7, 87.5), (DAY, "ZLFS", "no_stock", 1, 1, 12.5)]
     assert_same_rows(spark_rows(got), expected, "root cause trend")
+
+
+def test_duplicate_postings_are_grouped_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quality, "POSTINGS_PER_PART", 2)
+    # Documents 1 and 2 post the same; document 3 is exported twice.
+    despatch = [(D1, doc, 1, 5, "A", -4, at(D1, 9)) for doc in (1, 2)] + [(D1, 3, 1, 6, "B", -1, at(D1, 9))] * 2
+    folder = write_tables(spark, scratch, despatch=despatch)
+    found = quality.collapsed_duplicate_postings(spark, folder)
+    assert [tuple(r) for r in found.collect()] == [(D1, 5, "A", -4, 2, 2, 4)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and plan.split("RepartitionByExpression")[1].split("\n")[0].rstrip().endswith(", 3")
