@@ -103,12 +103,11 @@ def start_recompute_stream(
     unioned = reduce(DataFrame.unionByName, tagged)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # The batch is read anew for each feed: kept in memory, the rows of one file block take many times its size.
         # At most one pair per day and bucket.
         touched = [tuple(r) for r in batch.select("snapshot_day", BUCKET).distinct().collect()]
         for name in names:
             land_batch(batch.where(F.col("_feed") == name).select(f"_{name}.*", BUCKET), f"{work_dir}/bronze/{name}", batch_id)
-        batch.unpersist()
         if not touched:
             return
         landed = {}

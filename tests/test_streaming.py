@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from stockgap.operators.reconcile import reconcile
 from stockgap.operators.stock import area_stock
 from stockgap.plans import quality
-from stockgap.sources.tables import Feeds, table_path
+from stockgap.sources.tables import DEMAND_SCHEMA, DESPATCH_SCHEMA, Feeds, table_path
 from stockgap.streaming import jobs, recompute
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables
@@ -68,6 +69,21 @@ def test_reconcile_stream_split_and_restart(spark, scratch):
     assert_same_rows(spark_rows(jobs.read_failures(spark, sink)), spark_rows(expected), "stream_reconcile")
 
 
+def test_a_batch_is_not_kept_in_memory(spark, scratch, monkeypatch):
+    """One short line, one sent line and their posting; none of the landed rows may be cached."""
+    day, now = dt.date(2026, 11, 2), dt.datetime(2026, 11, 2, 9)
+    spark.createDataFrame([(day, 1, 10, "ZLFA", 5, "m1", 4, now), (day, 1, 20, "ZLFA", 5, "m2", 3, now)],
+                          DEMAND_SCHEMA).write.parquet(f"{scratch}/demand")
+    spark.createDataFrame([(day, 7, 1, 1, "m2", -3, now)], DESPATCH_SCHEMA).write.parquet(f"{scratch}/despatch")
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df) or df)
+    none = spark.createDataFrame([], "entry string")
+    jobs.start_reconcile_stream(spark, f"{scratch}/demand", f"{scratch}/despatch", none, f"{scratch}/work", f"{scratch}/sink",
+                                buckets=2).awaitTermination()
+    assert [tuple(r) for r in jobs.read_failures(spark, f"{scratch}/sink").collect()] == [(day, "ZLFA", "m1", 4)]
+    assert not cached
+
+
 def test_area_stock_stream_split(spark, scratch):
     src = tables(TABLES)
     stock_dir = f"{scratch}/in/stock"
